@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.windows import Window, series_window
 
-W = series_window(["symbol"])
-WHOLE = Window.partitionBy("symbol")
+
+def _by_date():
+    return series_window(["symbol"])
+
+
+def _whole():
+    return Window.partitionBy("symbol")
 
 
 def _scale(c: str) -> F.Column:
     """Population deviation over the symbol's rows; 1 when the column is constant."""
     x = F.col(c)
-    constant = F.min(x).over(WHOLE) == F.max(x).over(WHOLE)
-    return F.when(constant, F.lit(1.0)).otherwise(F.stddev_pop(x).over(WHOLE))
+    constant = F.min(x).over(_whole()) == F.max(x).over(_whole())
+    return F.when(constant, F.lit(1.0)).otherwise(F.stddev_pop(x).over(_whole()))
 
 
 def scaler_stats(rows: DataFrame, cols: list[str]) -> DataFrame:
@@ -38,7 +43,7 @@ def standardize(rows: DataFrame, cols: list[str], suffix: str = "") -> DataFrame
     out = rows
     for c in cols:
         x = F.col(c).cast("double")
-        out = out.withColumn(c + suffix, (x - F.avg(x).over(WHOLE)) / _scale(c))
+        out = out.withColumn(c + suffix, (x - F.avg(x).over(_whole())) / _scale(c))
     return out
 
 
@@ -53,8 +58,8 @@ def sliding_windows(rows: DataFrame, features: list[str], label: str, n: int) ->
     dates dropped earlier.
     """
     vec = F.array(*[F.col(c).cast("double") for c in features])
-    frame = W.rowsBetween(-n, -1)
-    df = rows.withColumn("_i", F.row_number().over(W) - 1)
+    frame = _by_date().rowsBetween(-n, -1)
+    df = rows.withColumn("_i", F.row_number().over(_by_date()) - 1)
     df = df.withColumn("x", F.flatten(F.collect_list(vec).over(frame)))
     return df.where(F.col("_i") >= n).select("symbol", "date", "x", F.col(label).cast("double").alias("y"))
 
@@ -62,17 +67,17 @@ def sliding_windows(rows: DataFrame, features: list[str], label: str, n: int) ->
 def last_window(rows: DataFrame, features: list[str], n: int) -> DataFrame:
     """Each symbol's last ``n`` rows, flattened oldest first, and the date of the last one."""
     vec = F.array(*[F.col(c).cast("double") for c in features])
-    df = rows.withColumn("_i", F.row_number().over(W) - 1)
-    df = df.withColumn("_n", F.count(F.lit(1)).over(WHOLE))
-    df = df.withColumn("x", F.flatten(F.collect_list(vec).over(W.rowsBetween(-(n - 1), 0))))
+    df = rows.withColumn("_i", F.row_number().over(_by_date()) - 1)
+    df = df.withColumn("_n", F.count(F.lit(1)).over(_whole()))
+    df = df.withColumn("x", F.flatten(F.collect_list(vec).over(_by_date().rowsBetween(-(n - 1), 0))))
     return df.where((F.col("_i") == F.col("_n") - 1) & (F.col("_n") >= n)) \
         .select("symbol", F.col("date").alias("end_date"), "x")
 
 
 def chronological_split(rows: DataFrame, n: int, train_fraction: float = 0.8) -> DataFrame:
     """Rank each symbol's windows by date; the first ``floor(fraction * count)`` are training rows."""
-    df = rows.withColumn("_i", F.row_number().over(W) - 1)
-    df = df.withColumn("_n", F.count(F.lit(1)).over(WHOLE))
+    df = rows.withColumn("_i", F.row_number().over(_by_date()) - 1)
+    df = df.withColumn("_n", F.count(F.lit(1)).over(_whole()))
     df = df.where(F.col("_i") >= n)
     k = (F.col("_i") - n + 1).cast("int")
     c = (F.col("_n") - n).cast("int")

@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from tickwise.operators import indicators as ind
 from tickwise.operators.windows import Window, ffill, series_window
 
-W = series_window(["symbol"])
-WHOLE = Window.partitionBy("symbol")
+
+def _by_date():
+    return series_window(["symbol"])
+
+
+def _whole():
+    return Window.partitionBy("symbol")
 
 RETURN_PRICE_FEATURES = ["rsi", "gap", "dow", "macd", "momentum_5"]
 RETURN_INDEX_FEATURES = ["kospi", "sp500", "vix", "sox_semi"]
@@ -32,18 +37,18 @@ def _complete(df: DataFrame, cols: list[str], min_rows: int) -> DataFrame:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     kept = df.where(cond)
-    kept = kept.withColumn("_rows", F.count(F.lit(1)).over(WHOLE))
+    kept = kept.withColumn("_rows", F.count(F.lit(1)).over(_whole()))
     return kept.where(F.col("_rows") >= min_rows).drop("_rows")
 
 
 def return_price_features(bars: DataFrame) -> DataFrame:
     """rsi (recursive), gap (plain), dow, macd, momentum_5 and the forward-return target."""
-    df = ind.with_forward_return(bars, W)
-    df = ind.with_rsi_recursive(df, W)
-    df = ind.with_overnight_gap(df, W).withColumnRenamed("gap_plain", "gap")
+    df = ind.with_forward_return(bars, _by_date())
+    df = ind.with_rsi_recursive(df, _by_date())
+    df = ind.with_overnight_gap(df, _by_date()).withColumnRenamed("gap_plain", "gap")
     df = ind.with_weekday(df)
-    df = ind.with_macd(df, W)
-    df = ind.with_momentum(df, W)
+    df = ind.with_macd(df, _by_date())
+    df = ind.with_momentum(df, _by_date())
     return df.select("symbol", "date", *RETURN_PRICE_FEATURES, "target")
 
 
@@ -57,7 +62,7 @@ def return_ensemble_features(bars: DataFrame, market: DataFrame, min_rows: int =
     price = return_price_features(bars)
     joined = price.join(F.broadcast(market.select("date", *RETURN_INDEX_FEATURES)), "date", "left")
     cols = RETURN_FEATURES + ["target"]
-    filled = joined.select("symbol", "date", *[ffill(F.col(c), W).alias(c) for c in cols])
+    filled = joined.select("symbol", "date", *[ffill(F.col(c), _by_date()).alias(c) for c in cols])
     return _complete(filled, cols, min_rows).select("symbol", "date", *RETURN_FEATURES, "target")
 
 
@@ -70,15 +75,15 @@ def return_features_without_index(bars: DataFrame, min_rows: int = MIN_ROWS["v1"
 
 def direction_rows(bars: DataFrame) -> DataFrame:
     """All routed rows with the eight direction features and the intraday label."""
-    df = ind.with_intraday_label(bars, W)
-    df = ind.with_sma(df, W)
-    df = ind.with_macd(df, W)
-    df = ind.with_momentum(df, W)
-    df = ind.with_overnight_gap(df, W).withColumnRenamed("gap_guarded", "gap")
+    df = ind.with_intraday_label(bars, _by_date())
+    df = ind.with_sma(df, _by_date())
+    df = ind.with_macd(df, _by_date())
+    df = ind.with_momentum(df, _by_date())
+    df = ind.with_overnight_gap(df, _by_date()).withColumnRenamed("gap_guarded", "gap")
     df = ind.with_weekday(df)
-    df = ind.with_bollinger(df, W)
-    df = ind.with_obv(df, W)
-    df = ind.with_volume_oscillator(df, W)
+    df = ind.with_bollinger(df, _by_date())
+    df = ind.with_obv(df, _by_date())
+    df = ind.with_volume_oscillator(df, _by_date())
     return df.select("symbol", "date", "close", *DIRECTION_FEATURES, "intraday_ret", "cls")
 
 
@@ -94,11 +99,11 @@ def with_spike_screen(bars: DataFrame, tail: int = 15) -> DataFrame:
     Adds ``spike``, ``_i`` (row position), ``_n`` (rows of the symbol), ``spikes`` and
     ``last_spike_date``; a symbol passes the screen when ``spikes > 0``.
     """
-    df = ind.with_volume_spike(bars, W)
-    df = ind.ensure_index(df, W).withColumn("_n", F.count(F.lit(1)).over(WHOLE))
+    df = ind.with_volume_spike(bars, _by_date())
+    df = ind.ensure_index(df, _by_date()).withColumn("_n", F.count(F.lit(1)).over(_whole()))
     in_tail = F.col("_i") >= F.col("_n") - tail
-    df = df.withColumn("spikes", F.sum(F.when(in_tail, F.col("spike")).otherwise(0)).over(WHOLE))
-    last = F.max(F.when(in_tail & (F.col("spike") == 1), F.col("date"))).over(WHOLE)
+    df = df.withColumn("spikes", F.sum(F.when(in_tail, F.col("spike")).otherwise(0)).over(_whole()))
+    last = F.max(F.when(in_tail & (F.col("spike") == 1), F.col("date"))).over(_whole())
     return df.withColumn("last_spike_date", last)
 
 
@@ -112,10 +117,10 @@ def pullback_rows(bars: DataFrame) -> DataFrame:
     """Rows of screened symbols with rsi (adjusted), macd, dist, spike and target."""
     df = with_spike_screen(bars)
     df = df.where(F.col("spikes") > 0)
-    df = ind.with_rsi_adjusted(df, W)
-    df = ind.with_macd(df, W)
-    df = ind.with_distance_from_high(df, W)
-    df = ind.with_forward_return(df, W)
+    df = ind.with_rsi_adjusted(df, _by_date())
+    df = ind.with_macd(df, _by_date())
+    df = ind.with_distance_from_high(df, _by_date())
+    df = ind.with_forward_return(df, _by_date())
     return df
 
 
@@ -126,7 +131,7 @@ def pullback_features(bars: DataFrame, min_rows: int = MIN_ROWS["v3"]) -> DataFr
 
 def pullback_watch(bars: DataFrame, low: float = -8.0, high: float = -3.0) -> DataFrame:
     """Screened symbols on their last row: distance below the ten-row high and the band flag."""
-    df = ind.with_distance_from_high(with_spike_screen(bars), W)
+    df = ind.with_distance_from_high(with_spike_screen(bars), _by_date())
     last = df.where((F.col("_i") == F.col("_n") - 1) & (F.col("spikes") > 0))
     band = F.coalesce(F.col("dist").between(low, high), F.lit(False))
     return last.select("symbol", F.col("date").alias("last_date"), F.col("close").alias("last_close"),

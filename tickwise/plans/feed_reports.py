@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import finite_or_null, local_date
 from tickwise.sources import feeds
-from tickwise.sources.bars import clean_bars, session_date
+from tickwise.sources.bars import CLEAN_BARS_SQL, clean_bars, session_date
 
 PRICES = ["open", "high", "low", "close"]
 
@@ -147,3 +147,70 @@ def index_revisions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_close_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return vendor_close_reconciliation(clean_bars(feeds.bar_feed(spark, root)))
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------
+
+LATE_LANDING_FETCHES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bar_feed),
+f AS (
+  SELECT fetch_id, MIN(vendor) AS vendor, MIN(symbol) AS symbol, COUNT(*) AS rows,
+         MIN(fetched_at) AS fetched_at, MIN(landed_at) AS first_landed
+  FROM d GROUP BY fetch_id
+)
+SELECT *, CAST(floor((epoch_us(first_landed) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM f WHERE floor((epoch_us(first_landed) - epoch_us(fetched_at)) / 1000000) > 86400
+"""
+
+FETCH_LOAD_BY_SYMBOL_SQL = """
+WITH d AS (SELECT *, CAST(timezone(COALESCE(tz, 'UTC'), bar_ts) AS DATE) AS date FROM bar_feed)
+SELECT vendor, symbol, COUNT(DISTINCT fetch_id) AS fetches, COUNT(*) AS rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM bar_feed b
+                              WHERE b.vendor = d.vendor AND b.symbol = d.symbol)) AS distinct_rows,
+       COUNT(DISTINCT date) AS bars,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM bar_feed b
+                              WHERE b.vendor = d.vendor AND b.symbol = d.symbol)) - COUNT(DISTINCT date)
+         AS redundant,
+       MIN(date) AS first_date, MAX(date) AS last_date
+FROM d GROUP BY vendor, symbol
+"""
+
+BAR_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bar_feed)
+SELECT fetch_id, vendor, symbol, bar_ts, fetched_at,
+  CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+            OR isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) THEN 'missing_price'
+       WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'nonpositive_price'
+       WHEN volume IS NULL THEN 'missing_volume'
+       WHEN volume < 0 THEN 'negative_volume'
+       WHEN high < low THEN 'inverted_range'
+       WHEN open > high OR open < low OR close > high OR close < low THEN 'outside_range'
+  END AS reason
+FROM d WHERE reason IS NOT NULL
+"""
+
+INDEX_REVISIONS_SQL = """
+WITH d AS (
+  SELECT index_code, CAST(timezone(tz, bar_ts) AS DATE) AS date, close, fetched_at
+  FROM index_feed WHERE close IS NOT NULL AND NOT isnan(close)
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY index_code, date ORDER BY fetched_at, close DESC) AS a,
+            ROW_NUMBER() OVER (PARTITION BY index_code, date ORDER BY fetched_at DESC, close DESC) AS b
+  FROM d
+)
+SELECT index_code, date,
+       MAX(close) FILTER (WHERE a = 1) AS first_close,
+       MAX(close) FILTER (WHERE b = 1) AS final_close,
+       COUNT(DISTINCT fetched_at) AS fetches
+FROM ranked GROUP BY ALL
+HAVING MAX(close) FILTER (WHERE a = 1) <> MAX(close) FILTER (WHERE b = 1)
+"""
+
+VENDOR_CLOSE_RECONCILIATION_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+g AS (SELECT regexp_replace(symbol, '\\.(KS|KQ)$', '') AS code, date, close FROM clean WHERE vendor = 'global'),
+l AS (SELECT symbol AS code, date, close FROM clean WHERE vendor = 'kr_local')
+SELECT code, date, g.close AS global_close, l.close AS local_close,
+       COALESCE(g.close = l.close, false) AS matches, abs(g.close - l.close) AS abs_diff
+FROM g JOIN l USING (code, date)
+"""

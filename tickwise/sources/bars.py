@@ -31,11 +31,14 @@ def session_date(feed: DataFrame) -> DataFrame:
 def latest_fetch(feed: DataFrame, keep_fetch_id: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (vendor, symbol, date) with the values of its latest fetch.
 
-    Prices that are null, NaN, zero or negative become null; rows are kept.
+    The latest fetch has the greatest ``fetched_at``, then ``fetch_id``; when one fetch
+    holds two sessions that fall on the same date (a missing zone), the later
+    ``bar_ts`` wins. Prices that are null, NaN, zero or negative become null; rows are kept.
     ``carry`` names further feed columns to take from the chosen row.
     """
-    payload = F.struct(*[F.col(c) for c in PRICE_COLUMNS], "volume", "fetched_at", "fetch_id", *carry)
-    rank = F.struct("fetched_at", "fetch_id")
+    payload = F.struct(*[F.col(c) for c in PRICE_COLUMNS], "volume", "fetched_at", "fetch_id",
+                       "bar_ts", *carry)
+    rank = F.struct("fetched_at", "fetch_id", "bar_ts")
     picked = (session_date(feed)
               .groupBy("vendor", "symbol", "date")
               .agg(F.max_by(payload, rank).alias("b")))
@@ -43,7 +46,7 @@ def latest_fetch(feed: DataFrame, keep_fetch_id: bool = False, carry: tuple[str,
     cols += [positive_price(F.col(f"b.{c}")).alias(c) for c in PRICE_COLUMNS]
     cols += [F.col("b.volume").alias("volume"), F.col("b.fetched_at").alias("fetched_at")]
     if keep_fetch_id:
-        cols.append(F.col("b.fetch_id").alias("fetch_id"))
+        cols += [F.col("b.fetch_id").alias("fetch_id"), F.col("b.bar_ts").alias("bar_ts")]
     cols += [F.col(f"b.{c}").alias(c) for c in carry]
     return picked.select(*cols)
 
@@ -107,7 +110,7 @@ def routed(bars: DataFrame, as_of=DEFAULT_AS_OF, kr_days: int = 400, other_month
 
 # ---- stored bars table ---------------------------------------------------------------
 
-STORED_COLUMNS = BAR_COLUMNS + ("fetch_id",)
+STORED_COLUMNS = BAR_COLUMNS + ("fetch_id", "bar_ts")
 
 
 def write_bars(bars: DataFrame, path: str) -> None:
@@ -118,14 +121,14 @@ def write_bars(bars: DataFrame, path: str) -> None:
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    schema = schemas.BARS.add("fetch_id", "long")
+    schema = schemas.STORED_BARS
     return spark.read.schema(schema).parquet(path).select(*STORED_COLUMNS)
 
 
 def newest(rows: DataFrame) -> DataFrame:
-    """Per (vendor, symbol, date) keep the row with the greatest (fetched_at, fetch_id)."""
+    """Per (vendor, symbol, date) keep the row with the greatest (fetched_at, fetch_id, bar_ts)."""
     payload = F.struct(*[F.col(c) for c in STORED_COLUMNS])
-    rank = F.struct("fetched_at", "fetch_id")
+    rank = F.struct("fetched_at", "fetch_id", "bar_ts")
     picked = rows.groupBy("vendor", "symbol", "date").agg(F.max_by(payload, rank).alias("b"))
     return picked.select(*[F.col(f"b.{c}").alias(c) for c in STORED_COLUMNS])
 
@@ -164,3 +167,55 @@ def bars_lookback_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, month
 
 def routed_bars_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return routed(clean_bars_job(spark, root), as_of)
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------
+
+CLEAN_BARS_SQL = """
+WITH dated AS (
+  SELECT *, CAST(timezone(COALESCE(tz, 'UTC'), bar_ts) AS DATE) AS date FROM bar_feed
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY vendor, symbol, date
+                               ORDER BY fetched_at DESC, fetch_id DESC, bar_ts DESC) AS rn
+  FROM dated
+)
+SELECT vendor, symbol, date,
+       CASE WHEN isnan(open) OR open <= 0 THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) OR high <= 0 THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) OR low <= 0 THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) OR close <= 0 THEN NULL ELSE close END AS close,
+       volume, fetched_at
+FROM ranked WHERE rn = 1
+"""
+
+BARS_LOOKBACK_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+sliced AS (
+  SELECT * FROM clean
+  WHERE vendor = 'global' AND date BETWEEN DATE '2026-12-31' - INTERVAL 36 MONTH AND DATE '2026-12-31'
+)
+SELECT symbol, date, open, high, low, close, volume FROM sliced
+WHERE symbol IN (SELECT symbol FROM sliced GROUP BY symbol HAVING COUNT(*) >= 50)
+"""
+
+ROUTED_BARS_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+named AS (
+  SELECT *, replace(CASE WHEN regexp_full_match(symbol, '[0-9]+') THEN symbol || '.KS' ELSE symbol END,
+                    '.KS', '') AS sym
+  FROM clean
+),
+picked AS (
+  SELECT sym AS symbol, regexp_full_match(sym, '[0-9]+') AS is_korean, date, open, close, volume
+  FROM named
+  WHERE (vendor = 'kr_local' AND regexp_full_match(sym, '[0-9]+')
+         AND date BETWEEN DATE '2026-12-31' - INTERVAL 400 DAY AND DATE '2026-12-31')
+     OR (vendor = 'global' AND NOT regexp_full_match(sym, '[0-9]+')
+         AND date BETWEEN DATE '2026-12-31' - INTERVAL 12 MONTH AND DATE '2026-12-31')
+)
+SELECT * FROM picked
+WHERE symbol IN (SELECT symbol FROM picked GROUP BY symbol HAVING COUNT(*) >= 100)
+"""
+
+POINT_IN_TIME_BARS_SQL = CLEAN_BARS_SQL.replace(
+    "FROM bar_feed", "FROM bar_feed WHERE landed_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00'")

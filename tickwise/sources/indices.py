@@ -75,3 +75,38 @@ def write_index_closes(closes: DataFrame, path: str) -> None:
 
 __all__ = ["INDEX_NAMES", "PANEL_ORDER", "index_closes", "index_panel", "index_lookback",
            "index_closes_job", "index_panel_job", "index_lookback_job", "write_index_closes"]
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------
+
+INDEX_CLOSES_SQL = """
+WITH named AS (
+  SELECT CASE index_code WHEN '^KS11' THEN 'KOSPI' WHEN '^GSPC' THEN 'SP500'
+              WHEN 'KRW=X' THEN 'EXCHANGE_RATE' WHEN '^VIX' THEN 'VIX' WHEN '^SOX' THEN 'SOX_SEMI' END
+           AS index_name,
+         CAST(timezone(tz, bar_ts) AS DATE) AS date,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close, fetched_at
+  FROM index_feed WHERE index_code IN ('^KS11', '^GSPC', 'KRW=X', '^VIX', '^SOX')
+), latest AS (
+  SELECT index_name, date, MAX(fetched_at) AS fetched_at FROM named GROUP BY ALL
+)
+SELECT n.index_name, n.date, MAX(n.close) AS close
+FROM named n JOIN latest l USING (index_name, date, fetched_at)
+GROUP BY ALL
+"""
+
+INDEX_PANEL_SQL = f"""
+WITH c AS ({INDEX_CLOSES_SQL})
+SELECT date,
+       MAX(close) FILTER (WHERE index_name = 'KOSPI') AS kospi,
+       MAX(close) FILTER (WHERE index_name = 'SP500') AS sp500,
+       MAX(close) FILTER (WHERE index_name = 'EXCHANGE_RATE') AS exchange_rate,
+       MAX(close) FILTER (WHERE index_name = 'VIX') AS vix,
+       MAX(close) FILTER (WHERE index_name = 'SOX_SEMI') AS sox_semi
+FROM c GROUP BY date
+"""
+
+INDEX_LOOKBACK_SQL = f"""
+WITH c AS ({INDEX_CLOSES_SQL})
+SELECT * FROM c WHERE date BETWEEN DATE '2026-12-31' - INTERVAL 36 MONTH AND DATE '2026-12-31'
+"""

@@ -64,3 +64,10 @@ FEEDS = {
     "bot_runs": BOT_RUNS,
     "ticker_lists": TICKER_LISTS,
 }
+
+# The stored bars table also keeps the winning fetch and session start, so that later
+# merges can apply the same latest-fetch rule.
+STORED_BARS = T.StructType(BARS.fields + [
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("bar_ts", T.TimestampType()),
+])
