@@ -54,6 +54,13 @@ class Folder:
             return src.routed(self.bars(), self.as_of, min_bars=s.min_bars)
         return src.lookback(self.bars(), self.as_of, s.months, s.min_bars)
 
+    def lookback_unfiltered(self, version: str) -> DataFrame:
+        """The strategy's bar window before the minimum-history gate."""
+        s = STRATEGIES[version]
+        if version == "v2":
+            return src.routed(self.bars(), self.as_of, min_bars=0)
+        return src.lookback(self.bars(), self.as_of, s.months, 0)
+
     def market(self) -> DataFrame:
         return market_returns(index_lookback(self.index_closes(), self.as_of, STRATEGIES["v1"].months))
 
