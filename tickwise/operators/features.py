@@ -12,15 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
-from tickwise.operators.windows import Window, ffill, series_window
+from tickwise.operators.windows import Series, add, ffill
 
-
-def _by_date():
-    return series_window(["symbol"])
-
-
-def _whole():
-    return Window.partitionBy("symbol")
+S = Series(["symbol"])
 
 RETURN_PRICE_FEATURES = ["rsi", "gap", "dow", "macd", "momentum_5"]
 RETURN_INDEX_FEATURES = ["kospi", "sp500", "vix", "sox_semi"]
@@ -33,22 +27,19 @@ MIN_ROWS = {"v1": 16, "v2": 16, "v3": 50}
 
 def _complete(df: DataFrame, cols: list[str], min_rows: int) -> DataFrame:
     """Rows where every column is present, for symbols with at least ``min_rows`` of them."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    kept = df.where(cond)
-    kept = kept.withColumn("_rows", F.count(F.lit(1)).over(_whole()))
-    return kept.where(F.col("_rows") >= min_rows).drop("_rows")
+    kept = df.where(" AND ".join(f"{c} IS NOT NULL" for c in cols))
+    kept = add(kept, {"_rows": f"count(1) {S.whole()}"})
+    return kept.where(f"_rows >= {min_rows}").drop("_rows")
 
 
 def return_price_features(bars: DataFrame) -> DataFrame:
     """rsi (recursive), gap (plain), dow, macd, momentum_5 and the forward-return target."""
-    df = ind.with_forward_return(bars, _by_date())
-    df = ind.with_rsi_recursive(df, _by_date())
-    df = ind.with_overnight_gap(df, _by_date()).withColumnRenamed("gap_plain", "gap")
+    df = ind.with_forward_return(bars, S)
+    df = ind.with_rsi_recursive(df, S)
+    df = ind.with_overnight_gap(df, S).withColumnRenamed("gap_plain", "gap")
     df = ind.with_weekday(df)
-    df = ind.with_macd(df, _by_date())
-    df = ind.with_momentum(df, _by_date())
+    df = ind.with_macd(df, S)
+    df = ind.with_momentum(df, S)
     return df.select("symbol", "date", *RETURN_PRICE_FEATURES, "target")
 
 
@@ -62,7 +53,7 @@ def return_ensemble_features(bars: DataFrame, market: DataFrame, min_rows: int =
     price = return_price_features(bars)
     joined = price.join(F.broadcast(market.select("date", *RETURN_INDEX_FEATURES)), "date", "left")
     cols = RETURN_FEATURES + ["target"]
-    filled = joined.select("symbol", "date", *[ffill(F.col(c), _by_date()).alias(c) for c in cols])
+    filled = add(joined, {c: ffill(c, S) for c in cols}).select("symbol", "date", *cols)
     return _complete(filled, cols, min_rows).select("symbol", "date", *RETURN_FEATURES, "target")
 
 
@@ -75,15 +66,15 @@ def return_features_without_index(bars: DataFrame, min_rows: int = MIN_ROWS["v1"
 
 def direction_rows(bars: DataFrame) -> DataFrame:
     """All routed rows with the eight direction features and the intraday label."""
-    df = ind.with_intraday_label(bars, _by_date())
-    df = ind.with_sma(df, _by_date())
-    df = ind.with_macd(df, _by_date())
-    df = ind.with_momentum(df, _by_date())
-    df = ind.with_overnight_gap(df, _by_date()).withColumnRenamed("gap_guarded", "gap")
+    df = ind.with_intraday_label(bars, S)
+    df = ind.with_sma(df, S)
+    df = ind.with_macd(df, S)
+    df = ind.with_momentum(df, S)
+    df = ind.with_overnight_gap(df, S).withColumnRenamed("gap_guarded", "gap")
     df = ind.with_weekday(df)
-    df = ind.with_bollinger(df, _by_date())
-    df = ind.with_obv(df, _by_date())
-    df = ind.with_volume_oscillator(df, _by_date())
+    df = ind.with_bollinger(df, S)
+    df = ind.with_obv(df, S)
+    df = ind.with_volume_oscillator(df, S)
     return df.select("symbol", "date", "close", *DIRECTION_FEATURES, "intraday_ret", "cls")
 
 
@@ -99,28 +90,29 @@ def with_spike_screen(bars: DataFrame, tail: int = 15) -> DataFrame:
     Adds ``spike``, ``_i`` (row position), ``_n`` (rows of the symbol), ``spikes`` and
     ``last_spike_date``; a symbol passes the screen when ``spikes > 0``.
     """
-    df = ind.with_volume_spike(bars, _by_date())
-    df = ind.ensure_index(df, _by_date()).withColumn("_n", F.count(F.lit(1)).over(_whole()))
-    in_tail = F.col("_i") >= F.col("_n") - tail
-    df = df.withColumn("spikes", F.sum(F.when(in_tail, F.col("spike")).otherwise(0)).over(_whole()))
-    last = F.max(F.when(in_tail & (F.col("spike") == 1), F.col("date"))).over(_whole())
-    return df.withColumn("last_spike_date", last)
+    df = ind.ensure_index(ind.with_volume_spike(bars, S), S)
+    df = add(df, {"_n": f"count(1) {S.whole()}"})
+    in_tail = f"_i >= _n - {tail}"
+    return add(df, {
+        "spikes": f"sum(CASE WHEN {in_tail} THEN spike ELSE 0 END) {S.whole()}",
+        "last_spike_date": f"max(CASE WHEN {in_tail} AND spike = 1 THEN date END) {S.whole()}",
+    })
 
 
 def spike_screen(bars: DataFrame) -> DataFrame:
     screened = with_spike_screen(bars)
-    return (screened.where((F.col("_i") == F.col("_n") - 1) & (F.col("spikes") > 0))
-            .select("symbol", F.col("spikes").cast("int"), "last_spike_date"))
+    return (screened.where("_i = _n - 1 AND spikes > 0")
+            .selectExpr("symbol", "CAST(spikes AS INT) AS spikes", "last_spike_date"))
 
 
 def pullback_rows(bars: DataFrame) -> DataFrame:
     """Rows of screened symbols with rsi (adjusted), macd, dist, spike and target."""
     df = with_spike_screen(bars)
-    df = df.where(F.col("spikes") > 0)
-    df = ind.with_rsi_adjusted(df, _by_date())
-    df = ind.with_macd(df, _by_date())
-    df = ind.with_distance_from_high(df, _by_date())
-    df = ind.with_forward_return(df, _by_date())
+    df = df.where("spikes > 0")
+    df = ind.with_rsi_adjusted(df, S)
+    df = ind.with_macd(df, S)
+    df = ind.with_distance_from_high(df, S)
+    df = ind.with_forward_return(df, S)
     return df
 
 
@@ -131,8 +123,7 @@ def pullback_features(bars: DataFrame, min_rows: int = MIN_ROWS["v3"]) -> DataFr
 
 def pullback_watch(bars: DataFrame, low: float = -8.0, high: float = -3.0) -> DataFrame:
     """Screened symbols on their last row: distance below the ten-row high and the band flag."""
-    df = ind.with_distance_from_high(with_spike_screen(bars), _by_date())
-    last = df.where((F.col("_i") == F.col("_n") - 1) & (F.col("spikes") > 0))
-    band = F.coalesce(F.col("dist").between(low, high), F.lit(False))
-    return last.select("symbol", F.col("date").alias("last_date"), F.col("close").alias("last_close"),
-                       "dist", band.alias("in_pullback"))
+    df = ind.with_distance_from_high(with_spike_screen(bars), S)
+    last = df.where("_i = _n - 1 AND spikes > 0")
+    return last.selectExpr("symbol", "date AS last_date", "close AS last_close", "dist",
+                           f"coalesce(dist BETWEEN {low!r} AND {high!r}, false) AS in_pullback")

@@ -1,19 +1,18 @@
 """Technical indicators and labels over ordered bar series.
 
 Each function adds columns to a DataFrame holding one or more series, given the
-series window ``w`` (partitioned by the series key, ordered by date). Offsets count
-rows of the series, not calendar days. All indicators that share ``w`` are computed
-after a single exchange and sort on the series key.
+series ``s`` (partition keys and date order). Offsets count rows of the series, not
+calendar days. All indicators that share ``s`` run after a single exchange and sort on
+the series key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tickwise.functions.columns import EPS, gain, loss, safe_div, weekday
-from tickwise.operators.windows import (MAX_SERIES_ROWS, ffill, full_frame, running,
-                                        with_ewm_adjusted, with_ewm_recursive, with_row_index)
+from tickwise.functions.columns import EPS
+from tickwise.operators.windows import (MAX_SERIES_ROWS, Series, add, ewm_adjusted_sql, ffill,
+                                        full_frame, with_ewm_recursive, with_row_index)
 
 INDEX = "_i"
 
@@ -22,142 +21,124 @@ def span_alpha(span: float) -> float:
     return 2.0 / (span + 1.0)
 
 
-def ensure_index(df: DataFrame, w: WindowSpec) -> DataFrame:
-    return df if INDEX in df.columns else with_row_index(df, w, INDEX)
+def ensure_index(df: DataFrame, s: Series) -> DataFrame:
+    return df if INDEX in df.columns else with_row_index(df, s, INDEX)
 
 
-def with_carried_close(df: DataFrame, w: WindowSpec, name: str = "_p") -> DataFrame:
+def with_carried_close(df: DataFrame, s: Series, name: str = "_p") -> DataFrame:
     """Close carried forward over nulls within the series (leading nulls stay)."""
-    return df if name in df.columns else df.withColumn(name, ffill(F.col("close"), w))
+    return df if name in df.columns else add(df, {name: ffill("close", s)})
 
 
-def with_daily_return(df: DataFrame, w: WindowSpec) -> DataFrame:
+def with_daily_return(df: DataFrame, s: Series) -> DataFrame:
     """``ret_1``: one-row fractional change of the carried close."""
-    df = with_carried_close(df, w)
-    p = F.col("_p")
-    return df.withColumn("ret_1", safe_div(p, F.lag(p, 1).over(w)) - 1)
+    df = with_carried_close(df, s)
+    return add(df, {"ret_1": f"try_divide(_p, lag(_p, 1) {s.ordered()}) - 1"})
 
 
-def with_momentum(df: DataFrame, w: WindowSpec, k: int = 5, name: str = "momentum_5") -> DataFrame:
+def with_momentum(df: DataFrame, s: Series, k: int = 5, name: str = "momentum_5") -> DataFrame:
     """``k``-row change of the carried close, in percent."""
-    df = with_carried_close(df, w)
-    p = F.col("_p")
-    return df.withColumn(name, 100 * (safe_div(p, F.lag(p, k).over(w)) - 1))
+    df = with_carried_close(df, s)
+    return add(df, {name: f"100 * (try_divide(_p, lag(_p, {k}) {s.ordered()}) - 1)"})
 
 
-def with_forward_return(df: DataFrame, w: WindowSpec, name: str = "target") -> DataFrame:
+def with_forward_return(df: DataFrame, s: Series, name: str = "target") -> DataFrame:
     """Next-row close-to-close return in percent; null on the last row."""
-    df = with_carried_close(df, w)
-    p = F.col("_p")
-    return df.withColumn(name, 100 * (safe_div(F.lead(p, 1).over(w), p) - 1))
+    df = with_carried_close(df, s)
+    return add(df, {name: f"100 * (try_divide(lead(_p, 1) {s.ordered()}, _p) - 1)"})
 
 
-def with_intraday_label(df: DataFrame, w: WindowSpec) -> DataFrame:
+def with_intraday_label(df: DataFrame, s: Series) -> DataFrame:
     """Next row's open-to-close return in percent, and its class (1 up, else 0)."""
-    o = F.lead("open", 1).over(w)
-    c = F.lead("close", 1).over(w)
-    df = df.withColumn("intraday_ret", 100 * safe_div(c - o, o + F.lit(EPS)))
-    return df.withColumn("cls", F.when(F.col("intraday_ret") > 0, 1).otherwise(0).cast("int"))
+    o, c = f"lead(open, 1) {s.ordered()}", f"lead(close, 1) {s.ordered()}"
+    df = add(df, {"intraday_ret": f"100 * try_divide({c} - {o}, {o} + {EPS!r})"})
+    return add(df, {"cls": "CAST(CASE WHEN intraday_ret > 0 THEN 1 ELSE 0 END AS INT)"})
 
 
-def with_overnight_gap(df: DataFrame, w: WindowSpec) -> DataFrame:
+def with_overnight_gap(df: DataFrame, s: Series) -> DataFrame:
     """Gap from the previous row's close (not carried) to today's open, in percent."""
-    prev = F.lag("close", 1).over(w)
-    df = df.withColumn("_prev_close", prev)
-    pc = F.col("_prev_close")
-    df = df.withColumn("gap_plain", 100 * (safe_div(F.col("open"), pc) - 1))
-    df = df.withColumn("gap_guarded", 100 * (safe_div(F.col("open"), pc + F.lit(EPS)) - 1))
-    return df.drop("_prev_close")
+    prev = f"lag(close, 1) {s.ordered()}"
+    return add(df, {"gap_plain": f"100 * (try_divide(open, {prev}) - 1)",
+                    "gap_guarded": f"100 * (try_divide(open, {prev} + {EPS!r}) - 1)"})
 
 
 def with_weekday(df: DataFrame) -> DataFrame:
-    return df.withColumn("dow", weekday("date"))
+    """``dow``: day of the week with Monday 0."""
+    return add(df, {"dow": "CAST(weekday(date) AS INT)"})
 
 
-def with_sma(df: DataFrame, w: WindowSpec, n: int = 20, name: str = "sma_20") -> DataFrame:
-    return df.withColumn(name, full_frame(F.col("close"), n, w))
+def with_sma(df: DataFrame, s: Series, n: int = 20, name: str = "sma_20") -> DataFrame:
+    return add(df, {name: full_frame("close", n, s)})
 
 
-def with_bollinger(df: DataFrame, w: WindowSpec, n: int = 20, k: float = 2.0) -> DataFrame:
+def with_bollinger(df: DataFrame, s: Series, n: int = 20, k: float = 2.0) -> DataFrame:
     """Bands at ``k`` sample deviations over ``n`` rows, and the close's unclamped position."""
-    df = df.withColumn("mid", full_frame(F.col("close"), n, w))
-    df = df.withColumn("_sd", full_frame(F.col("close"), n, w, F.stddev_samp))
-    df = df.withColumn("upper", F.col("mid") + k * F.col("_sd"))
-    df = df.withColumn("lower", F.col("mid") - k * F.col("_sd"))
-    band = F.col("upper") - F.col("lower") + F.lit(EPS)
-    df = df.withColumn("pct_b", safe_div(F.col("close") - F.col("lower"), band))
+    df = add(df, {"mid": full_frame("close", n, s), "_sd": full_frame("close", n, s, "stddev_samp")})
+    df = add(df, {"upper": f"mid + {k!r} * _sd", "lower": f"mid - {k!r} * _sd"})
+    df = add(df, {"pct_b": f"try_divide(close - lower, upper - lower + {EPS!r})"})
     return df.drop("_sd")
 
 
-def with_macd(df: DataFrame, w: WindowSpec, fast: int = 12, slow: int = 26,
+def with_macd(df: DataFrame, s: Series, fast: int = 12, slow: int = 26,
               max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
     """Adjusted exponential average of the close, span ``fast`` minus span ``slow``."""
-    df = ensure_index(df, w)
-    df = with_ewm_adjusted(df, "close", span_alpha(fast), "_ema_fast", w, INDEX, max_rows)
-    df = with_ewm_adjusted(df, "close", span_alpha(slow), "_ema_slow", w, INDEX, max_rows)
-    return df.withColumn("macd", F.col("_ema_fast") - F.col("_ema_slow")).drop("_ema_fast", "_ema_slow")
+    df = ensure_index(df, s)
+    fast_sql = ewm_adjusted_sql("close", span_alpha(fast), s, INDEX, max_rows)
+    slow_sql = ewm_adjusted_sql("close", span_alpha(slow), s, INDEX, max_rows)
+    return add(df, {"macd": f"({fast_sql}) - ({slow_sql})"})
 
 
-def with_gains(df: DataFrame, w: WindowSpec) -> DataFrame:
+def with_gains(df: DataFrame, s: Series) -> DataFrame:
+    """``_gain`` and ``_loss``: positive and negative parts of the close's change; null stays null."""
     if "_gain" in df.columns:
         return df
-    df = df.withColumn("_d", F.col("close") - F.lag("close", 1).over(w))
-    return df.withColumn("_gain", gain("_d")).withColumn("_loss", loss("_d")).drop("_d")
+    d = f"(close - lag(close, 1) {s.ordered()})"
+    return add(df, {"_gain": f"CASE WHEN {d} IS NOT NULL THEN greatest({d}, 0.0) END",
+                    "_loss": f"CASE WHEN {d} IS NOT NULL THEN greatest(-{d}, 0.0) END"})
 
 
-def with_rsi_recursive(df: DataFrame, w: WindowSpec, n: int = 14, name: str = "rsi",
+def with_rsi_recursive(df: DataFrame, s: Series, n: int = 14, name: str = "rsi",
                        max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
     """RSI from recursively smoothed gains and losses (alpha ``1/n``)."""
-    df = ensure_index(with_gains(df, w), w)
-    a = 1.0 / n
-    df = with_ewm_recursive(df, "_gain", a, "_g", w, INDEX, max_rows)
-    df = with_ewm_recursive(df, "_loss", a, "_l", w, INDEX, max_rows)
-    g, lo = F.col("_g"), F.col("_l")
-    rsi = (F.when((lo == 0) & (g > 0), F.lit(100.0))
-           .when(lo > 0, 100 - 100 / (1 + g / lo)))
-    return df.withColumn(name, rsi).drop("_g", "_l")
+    df = ensure_index(with_gains(df, s), s)
+    df = with_ewm_recursive(df, {"_g": "_gain", "_l": "_loss"}, 1.0 / n, s, INDEX, max_rows)
+    rsi = "CASE WHEN _l = 0 AND _g > 0 THEN 100.0 WHEN _l > 0 THEN 100 - 100 / (1 + _g / _l) END"
+    return add(df, {name: rsi}).drop("_g", "_l")
 
 
-def with_rsi_adjusted(df: DataFrame, w: WindowSpec, n: int = 14, name: str = "rsi",
+def with_rsi_adjusted(df: DataFrame, s: Series, n: int = 14, name: str = "rsi",
                       max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
     """RSI from adjusted exponential averages of gains and losses, guarded by a small epsilon."""
-    df = ensure_index(with_gains(df, w), w)
-    a = 1.0 / n
-    df = with_ewm_adjusted(df, "_gain", a, "_g", w, INDEX, max_rows)
-    df = with_ewm_adjusted(df, "_loss", a, "_l", w, INDEX, max_rows)
-    g, lo = F.col("_g"), F.col("_l")
-    return df.withColumn(name, 100 - 100 / (1 + g / (lo + F.lit(EPS)))).drop("_g", "_l")
+    df = ensure_index(with_gains(df, s), s)
+    g = ewm_adjusted_sql("_gain", 1.0 / n, s, INDEX, max_rows)
+    lo = ewm_adjusted_sql("_loss", 1.0 / n, s, INDEX, max_rows)
+    return add(df, {name: f"100 - 100 / (1 + ({g}) / (({lo}) + {EPS!r}))"})
 
 
-def with_obv(df: DataFrame, w: WindowSpec, k: int = 5) -> DataFrame:
+def with_obv(df: DataFrame, s: Series, k: int = 5) -> DataFrame:
     """Running on-balance volume and its ``k``-row percent change."""
-    move = F.signum(F.col("close") - F.lag("close", 1).over(w))
-    term = F.coalesce(move * F.col("volume"), F.lit(0.0))
-    df = df.withColumn("obv", F.sum(term).over(running(w)).cast("double"))
-    df = df.withColumn("_obv_base", F.lag("obv", k).over(w))
-    b, cur = F.col("_obv_base"), F.col("obv")
-    roc = (F.when(b.isNull(), F.lit(None).cast("double"))
-           .when(b != 0, 100 * (safe_div(cur, b) - 1))
-           .when(cur != 0, F.lit(0.0)))
-    return df.withColumn("obv_roc", roc).drop("_obv_base")
-
-
-def with_volume_oscillator(df: DataFrame, w: WindowSpec, fast: int = 5, slow: int = 20) -> DataFrame:
-    vol = F.col("volume").cast("double")
-    df = df.withColumn("ma5", full_frame(vol, fast, w))
-    df = df.withColumn("ma20", full_frame(vol, slow, w))
-    return df.withColumn("vol_osc", 100 * safe_div(F.col("ma5") - F.col("ma20"),
-                                                   F.col("ma20") + F.lit(EPS)))
-
-
-def with_volume_spike(df: DataFrame, w: WindowSpec, n: int = 60, factor: float = 2.0) -> DataFrame:
+    term = f"coalesce(signum(close - lag(close, 1) {s.ordered()}) * volume, 0.0)"
+    df = add(df, {"obv": f"CAST(sum({term}) {s.running()} AS DOUBLE)"})
+    b = f"lag(obv, {k}) {s.ordered()}"
+    roc = (f"CASE WHEN {b} IS NULL THEN CAST(NULL AS DOUBLE) "
+           f"WHEN {b} <> 0 THEN 100 * (try_divide(obv, {b}) - 1) "
+           f"WHEN obv <> 0 THEN 0.0 END")
+    return add(df, {"obv_roc": roc})
+
+
+def with_volume_oscillator(df: DataFrame, s: Series, fast: int = 5, slow: int = 20) -> DataFrame:
+    vol = "CAST(volume AS DOUBLE)"
+    df = add(df, {"ma5": full_frame(vol, fast, s), "ma20": full_frame(vol, slow, s)})
+    return add(df, {"vol_osc": f"100 * try_divide(ma5 - ma20, ma20 + {EPS!r})"})
+
+
+def with_volume_spike(df: DataFrame, s: Series, n: int = 60, factor: float = 2.0) -> DataFrame:
     """1 when volume is strictly above ``factor`` times its ``n``-row mean; 0 otherwise."""
-    df = df.withColumn("ma60", full_frame(F.col("volume").cast("double"), n, w))
-    spike = F.when(F.col("volume") > factor * F.col("ma60"), 1).otherwise(0).cast("int")
-    return df.withColumn("spike", spike)
+    df = add(df, {"ma60": full_frame("CAST(volume AS DOUBLE)", n, s)})
+    return add(df, {"spike": f"CAST(CASE WHEN volume > {factor!r} * ma60 THEN 1 ELSE 0 END AS INT)"})
 
 
-def with_distance_from_high(df: DataFrame, w: WindowSpec, n: int = 10) -> DataFrame:
+def with_distance_from_high(df: DataFrame, s: Series, n: int = 10) -> DataFrame:
     """Percent distance of the close below its ``n``-row highest close."""
-    df = df.withColumn("high10", full_frame(F.col("close"), n, w, F.max))
-    return df.withColumn("dist", 100 * (safe_div(F.col("close"), F.col("high10")) - 1))
+    df = add(df, {"high10": full_frame("close", n, s, "max")})
+    return add(df, {"dist": "100 * (try_divide(close, high10) - 1)"})

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import safe_div
-from tickwise.operators.windows import Window, ffill, series_window
+from tickwise.operators.windows import Series, Window, add, ffill
 from tickwise.sources.bars import DEFAULT_AS_OF
 from tickwise.sources.indices import PANEL_ORDER, index_panel
 
@@ -28,11 +27,9 @@ def market_returns(closes: DataFrame, names: list[str] | None = None) -> DataFra
     """
     names = names or PANEL_ORDER
     long = panel_long(index_panel(closes, names), names)
-    w = series_window(["index_name"])
-    p = ffill(F.col("close"), w)
-    long = long.withColumn("_p", p)
-    ret = F.coalesce(safe_div(F.col("_p"), F.lag("_p", 1).over(w)) - 1, F.lit(0.0))
-    long = long.withColumn("r", ret)
+    s = Series(["index_name"])
+    long = add(long, {"_p": ffill("close", s)})
+    long = add(long, {"r": f"coalesce(try_divide(_p, lag(_p, 1) {s.ordered()}) - 1, 0.0)"})
     wide = long.groupBy("date").pivot("index_name", names).agg(F.first("r"))
     return wide.select("date", *[F.col(n).alias(n.lower()) for n in names])
 

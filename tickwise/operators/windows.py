@@ -2,8 +2,9 @@
 
 Every frame counts rows, not days. Rolling statistics are null until their frame is
 full, exponential averages run over the whole series with no truncated frame, and all
-of it is expressed as Spark window aggregates so that one exchange and one sort per
-series key serve every indicator.
+of it is expressed as Spark SQL window aggregates so that one exchange and one sort per
+series key serve every indicator. Expressions are written as SQL text and added a stage
+at a time, which keeps plan construction cheap however many indicators a job needs.
 
 Exponential averages are computed in closed form from running sums. The weight of
 row ``i`` in an average at row ``t`` is ``w^(t-i)``; written as ``exp(e_i - e_t)`` with
@@ -20,81 +21,110 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-ANCHOR_SPAN = 500.0
-MAX_SERIES_ROWS = 10_000
+ANCHOR_SPAN = 650.0
+# About 24 years of daily sessions per series.
+MAX_SERIES_ROWS = 6_000
 
 
-def series_window(keys: Sequence[str], order: str = "date") -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order)
+class Series:
+    """Partition keys and order column of a set of series, rendered as SQL window clauses."""
+
+    def __init__(self, keys: Sequence[str], order: str = "date"):
+        self.keys = list(keys)
+        self.order = order
+
+    def _spec(self, frame: str = "") -> str:
+        part = f"PARTITION BY {', '.join(self.keys)} ORDER BY {self.order}"
+        return f"OVER ({part}{' ' + frame if frame else ''})"
 
+    def ordered(self) -> str:
+        return self._spec()
 
-def running(w: WindowSpec) -> WindowSpec:
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def running(self) -> str:
+        return self._spec("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
 
+    def before(self) -> str:
+        return self._spec("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
-def before(w: WindowSpec) -> WindowSpec:
-    return w.rowsBetween(Window.unboundedPreceding, -1)
+    def trailing(self, n: int) -> str:
+        return self._spec(f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW")
 
+    def rows(self, start: int, end: int) -> str:
+        lo = f"{-start} PRECEDING" if start < 0 else ("CURRENT ROW" if start == 0 else f"{start} FOLLOWING")
+        hi = f"{-end} PRECEDING" if end < 0 else ("CURRENT ROW" if end == 0 else f"{end} FOLLOWING")
+        return self._spec(f"ROWS BETWEEN {lo} AND {hi}")
 
-def trailing(w: WindowSpec, n: int) -> WindowSpec:
-    return w.rowsBetween(-(n - 1), Window.currentRow)
+    def whole(self) -> str:
+        return f"OVER (PARTITION BY {', '.join(self.keys)})"
 
 
-def full_frame(x: Column, n: int, w: WindowSpec, agg=F.avg) -> Column:
+def add(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add or replace columns given as SQL expressions, in one projection."""
+    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def series_window(keys: Sequence[str], order: str = "date") -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order)
+
+
+def full_frame(x: str, n: int, s: Series, agg: str = "avg") -> str:
     """``agg`` over the current and ``n-1`` previous rows, null unless all ``n`` are non-null."""
-    frame = trailing(w, n)
-    return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
+    frame = s.trailing(n)
+    return f"CASE WHEN count({x}) {frame} = {n} THEN {agg}({x}) {frame} END"
 
 
-def ffill(x: Column, w: WindowSpec) -> Column:
+def ffill(x: str, s: Series) -> str:
     """Last non-null value so far; leading nulls stay null."""
-    return F.last(x, ignorenulls=True).over(running(w))
+    return f"last({x}, true) {s.running()}"
 
 
-def with_row_index(df: DataFrame, w: WindowSpec, name: str = "_i") -> DataFrame:
+def with_row_index(df: DataFrame, s: Series, name: str = "_i") -> DataFrame:
     """0-based position of each row in its series."""
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+    return add(df, {name: f"CAST(row_number() {s.ordered()} - 1 AS BIGINT)"})
 
 
 def _anchor_count(rate: float, max_rows: int) -> int:
     return max(1, math.ceil(rate * max_rows / ANCHOR_SPAN))
 
 
-def _pick_anchor(block: Column, per_anchor: list[Column], what: str) -> Column:
-    expr = F.raise_error(F.lit(f"series longer than the {what} limit; raise max_rows"))
-    for k in reversed(range(len(per_anchor))):
-        expr = F.when(block == k, per_anchor[k]).otherwise(expr)
-    return F.when(block.isNull(), F.lit(None).cast("double")).otherwise(expr)
+def _pick_anchor(block: str, per_anchor: list[str], what: str) -> str:
+    if len(per_anchor) == 1:
+        return f"CASE WHEN {block} = 0 THEN {per_anchor[0]} " \
+               f"ELSE raise_error('series longer than the {what} limit; raise max_rows') END"
+    cases = " ".join(f"WHEN {block} = {k} THEN {v}" for k, v in enumerate(per_anchor))
+    return f"CASE {cases} ELSE raise_error('series longer than the {what} limit; raise max_rows') END"
 
 
-def with_ewm_adjusted(df: DataFrame, x: str, alpha: float, out: str, w: WindowSpec,
-                      index: str = "_i", max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+def ewm_adjusted_sql(x: str, alpha: float, s: Series, index: str = "_i",
+                     max_rows: int = MAX_SERIES_ROWS) -> str:
     """Adjusted exponential average: ``sum w^(t-i) x_i / sum w^(t-i)`` over non-null rows.
 
     ``index`` is the row position (null rows count). Null before the first non-null
     value; a null row repeats the previous average.
     """
     rate = -math.log1p(-alpha)
-    anchors = _anchor_count(rate, max_rows)
-    xv = F.col(x)
-    e = F.col(index).cast("double") * F.lit(rate)
-    present = xv.isNotNull()
+    e = f"(CAST({index} AS DOUBLE) * {rate!r})"
     ratios = []
-    for k in range(anchors):
-        weight = F.exp(e - F.lit(k * ANCHOR_SPAN))
-        num = F.sum(F.when(present, xv * weight)).over(running(w))
-        den = F.sum(F.when(present, weight)).over(running(w))
-        ratios.append(num / den)
-    block = F.floor(e / F.lit(ANCHOR_SPAN))
-    return df.withColumn(out, _pick_anchor(block, ratios, "exponential average"))
+    for k in range(_anchor_count(rate, max_rows)):
+        weight = f"exp({e} - {k * ANCHOR_SPAN!r})"
+        num = f"sum(CASE WHEN {x} IS NOT NULL THEN {x} * {weight} END) {s.running()}"
+        den = f"sum(CASE WHEN {x} IS NOT NULL THEN {weight} END) {s.running()}"
+        ratios.append(f"({num}) / ({den})")
+    return _pick_anchor(f"floor({e} / {ANCHOR_SPAN!r})", ratios, "exponential average")
+
+
+def with_ewm_adjusted(df: DataFrame, x: str, alpha: float, out: str, s: Series,
+                      index: str = "_i", max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+    return add(df, {out: ewm_adjusted_sql(x, alpha, s, index, max_rows)})
 
 
-def with_ewm_recursive(df: DataFrame, x: str, alpha: float, out: str, w: WindowSpec,
+def with_ewm_recursive(df: DataFrame, xs: dict[str, str], alpha: float, s: Series,
                        index: str = "_i", max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
-    """Recursive exponential smoothing seeded with the first non-null value.
+    """Recursive exponential smoothing seeded with the first non-null value, for each
+    ``out: x`` pair of ``xs``.
 
     At a non-null ``x`` that follows the previous non-null value by ``g`` rows:
     ``y = (w^g y_prev + a x) / (w^g + a)``; on a null row ``y`` keeps its value.
@@ -104,26 +134,22 @@ def with_ewm_recursive(df: DataFrame, x: str, alpha: float, out: str, w: WindowS
     """
     rate = -math.log1p(-alpha)
     anchors = _anchor_count(rate, max_rows)
-    xv = F.col(x)
-    present = xv.isNotNull()
-    prev = f"_{out}_prev"
-    q = f"_{out}_q"
-    coef = f"_{out}_c"
-    df = df.withColumn(prev, F.last(F.when(present, F.col(index)), ignorenulls=True).over(before(w)))
-    gap = (F.col(index) - F.col(prev)).cast("double")
-    w_g = F.exp(-gap * F.lit(rate))
-    step = F.when(present & F.col(prev).isNotNull(), F.log(w_g + F.lit(alpha)) + gap * F.lit(rate))
-    df = df.withColumn(
-        coef,
-        F.when(present & F.col(prev).isNull(), F.lit(1.0))
-        .when(present, F.lit(alpha) / (w_g + F.lit(alpha))),
-    )
-    df = df.withColumn(q, F.coalesce(F.sum(step).over(running(w)), F.lit(0.0)))
-    qv = F.col(q)
-    values = []
-    for k in range(anchors):
-        anchor = F.lit(k * ANCHOR_SPAN)
-        total = F.sum(F.when(present, F.col(coef) * xv * F.exp(qv - anchor))).over(running(w))
-        values.append(total * F.exp(anchor - qv))
-    block = F.floor(qv / F.lit(ANCHOR_SPAN))
-    return df.withColumn(out, _pick_anchor(block, values, "recursive average")).drop(prev, q, coef)
+    stage1, stage2, stage3, temps = {}, {}, {}, []
+    for out, x in xs.items():
+        prev, q, coef = f"_{out}_prev", f"_{out}_q", f"_{out}_c"
+        temps += [prev, q, coef]
+        stage1[prev] = f"last(CASE WHEN {x} IS NOT NULL THEN {index} END, true) {s.before()}"
+        gap = f"CAST({index} - {prev} AS DOUBLE)"
+        w_g = f"exp(-{gap} * {rate!r})"
+        stage2[coef] = (f"CASE WHEN {x} IS NOT NULL AND {prev} IS NULL THEN 1.0 "
+                        f"WHEN {x} IS NOT NULL THEN {alpha!r} / ({w_g} + {alpha!r}) END")
+        step = f"CASE WHEN {x} IS NOT NULL AND {prev} IS NOT NULL THEN ln({w_g} + {alpha!r}) + {gap} * {rate!r} END"
+        stage2[q] = f"coalesce(sum({step}) {s.running()}, 0.0)"
+        values = []
+        for k in range(anchors):
+            a = k * ANCHOR_SPAN
+            total = f"sum(CASE WHEN {x} IS NOT NULL THEN {coef} * {x} * exp({q} - {a!r}) END) {s.running()}"
+            values.append(f"({total}) * exp({a!r} - {q})")
+        stage3[out] = _pick_anchor(f"floor({q} / {ANCHOR_SPAN!r})", values, "recursive average")
+    df = add(add(add(df, stage1), stage2), stage3)
+    return df.drop(*temps)

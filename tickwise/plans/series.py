@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
-from tickwise.operators.windows import series_window
+from tickwise.operators.windows import Series
 from tickwise.sources.bars import CLEAN_BARS_SQL, clean_bars_job
 
 SERIES_KEY = ["vendor", "symbol"]
 
-
-def _by_date():
-    return series_window(SERIES_KEY)
+SERIES = Series(SERIES_KEY)
 
 
 def _bars(spark: SparkSession, root: str) -> DataFrame:
@@ -30,59 +28,59 @@ def _out(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def daily_returns_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_daily_return(_bars(spark, root), _by_date()), "ret_1")
+    return _out(ind.with_daily_return(_bars(spark, root), SERIES), "ret_1")
 
 
 def momentum_5_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_momentum(_bars(spark, root), _by_date()), "momentum_5")
+    return _out(ind.with_momentum(_bars(spark, root), SERIES), "momentum_5")
 
 
 def forward_return_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_forward_return(_bars(spark, root), _by_date()), "target")
+    return _out(ind.with_forward_return(_bars(spark, root), SERIES), "target")
 
 
 def intraday_label_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_intraday_label(_bars(spark, root), _by_date()), "intraday_ret", "cls")
+    return _out(ind.with_intraday_label(_bars(spark, root), SERIES), "intraday_ret", "cls")
 
 
 def sma_20_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_sma(_bars(spark, root), _by_date()), "sma_20")
+    return _out(ind.with_sma(_bars(spark, root), SERIES), "sma_20")
 
 
 def bollinger_20_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_bollinger(_bars(spark, root), _by_date()), "mid", "upper", "lower", "pct_b")
+    return _out(ind.with_bollinger(_bars(spark, root), SERIES), "mid", "upper", "lower", "pct_b")
 
 
 def macd_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_macd(_bars(spark, root), _by_date()), "macd")
+    return _out(ind.with_macd(_bars(spark, root), SERIES), "macd")
 
 
 def rsi_recursive_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_rsi_recursive(_bars(spark, root), _by_date()), "rsi")
+    return _out(ind.with_rsi_recursive(_bars(spark, root), SERIES), "rsi")
 
 
 def rsi_adjusted_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_rsi_adjusted(_bars(spark, root), _by_date()), "rsi")
+    return _out(ind.with_rsi_adjusted(_bars(spark, root), SERIES), "rsi")
 
 
 def overnight_gap_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_overnight_gap(_bars(spark, root), _by_date()), "gap_plain", "gap_guarded")
+    return _out(ind.with_overnight_gap(_bars(spark, root), SERIES), "gap_plain", "gap_guarded")
 
 
 def on_balance_volume_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_obv(_bars(spark, root), _by_date()), "obv", "obv_roc")
+    return _out(ind.with_obv(_bars(spark, root), SERIES), "obv", "obv_roc")
 
 
 def volume_oscillator_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_volume_oscillator(_bars(spark, root), _by_date()), "ma5", "ma20", "vol_osc")
+    return _out(ind.with_volume_oscillator(_bars(spark, root), SERIES), "ma5", "ma20", "vol_osc")
 
 
 def volume_spike_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_volume_spike(_bars(spark, root), _by_date()), "ma60", "spike")
+    return _out(ind.with_volume_spike(_bars(spark, root), SERIES), "ma60", "spike")
 
 
 def distance_from_high_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_distance_from_high(_bars(spark, root), _by_date()), "high10", "dist")
+    return _out(ind.with_distance_from_high(_bars(spark, root), SERIES), "high10", "dist")
 
 
 def latest_bar_values_job(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tickwise.operators import dataset as ds
 from tickwise.operators import features as fx
 from tickwise.operators import scoring as sc
 from tickwise.operators.training import train_members
-from tickwise.operators.windows import Window
+from tickwise.operators.windows import add
 from tickwise.plans.datasets import STRATEGIES, Folder
 
 FORECAST_COLUMNS = ["version", "symbol", "last_close", "expected_return", "pred_price", "confidence"]
@@ -85,19 +85,12 @@ def direction_members(folder: Folder, epochs: int | None = None) -> DataFrame:
     s = STRATEGIES["v2"]
     rows = cut_lineage(fx.direction_rows(folder.lookback("v2")))
     feats = fx.DIRECTION_FEATURES
-    complete = F.lit(True)
-    for c in feats:
-        complete = complete & F.col(c).isNotNull()
-    rows = rows.where(complete).withColumn("_train", F.col("intraday_ret").isNotNull())
-    whole = Window.partitionBy("symbol")
-    rows = rows.withColumn("_kept", F.count(F.when(F.col("_train"), 1)).over(whole))
-    rows = rows.where(F.col("_kept") >= s.min_rows)
-    for c in feats:
-        x = F.when(F.col("_train"), F.col(c).cast("double"))
-        scale = F.when(F.min(x).over(whole) == F.max(x).over(whole), F.lit(1.0)) \
-            .otherwise(F.stddev_pop(x).over(whole))
-        rows = rows.withColumn(c, (F.col(c) - F.avg(x).over(whole)) / scale)
-    train = ds.sliding_windows(rows.where(F.col("_train")), feats, "cls", s.window)
+    rows = rows.where(" AND ".join(f"{c} IS NOT NULL" for c in feats))
+    rows = rows.withColumn("_train", F.col("intraday_ret").isNotNull())
+    rows = add(rows, {"_kept": f"count(CASE WHEN _train THEN 1 END) {ds.S.whole()}"})
+    rows = rows.where(f"_kept >= {s.min_rows}")
+    rows = ds.standardize(rows, feats, where="_train")
+    train = ds.sliding_windows(rows.where("_train"), feats, "cls", s.window)
     query = ds.last_window(rows, feats, s.window)
     members = train_members(train, query, lstm.DIRECTION_CLASSIFIER, 3, s.window, len(feats),
                             seed=2, epochs=epochs)

@@ -13,9 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import (all_digits, local_date, normalize_ticker,
-                                        positive_price, ticker_symbol)
-from tickwise.operators.windows import Window
+from tickwise.functions.columns import all_digits, normalize_ticker, ticker_symbol
 from tickwise.sources import feeds, schemas
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -23,9 +21,18 @@ BAR_COLUMNS = ("vendor", "symbol", "date", "open", "high", "low", "close", "volu
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
+def sql_local_date(ts: str, tz: str) -> str:
+    """SQL for the calendar date of instant ``ts`` in zone ``tz``, whatever the session zone."""
+    return f"date_from_unix_date(CAST(floor(unix_micros(from_utc_timestamp({ts}, {tz})) / 86400000000) AS INT))"
+
+
 def session_date(feed: DataFrame) -> DataFrame:
     """Add ``date``: the calendar date of ``bar_ts`` in the bar's zone (UTC when unset)."""
-    return feed.withColumn("date", local_date("bar_ts", F.coalesce(F.col("tz"), F.lit("UTC"))))
+    return feed.withColumn("date", F.expr(sql_local_date("bar_ts", "coalesce(tz, 'UTC')")))
+
+
+def _usable(c: str) -> str:
+    return f"CASE WHEN NOT isnan(b.{c}) AND b.{c} > 0 THEN b.{c} END AS {c}"
 
 
 def latest_fetch(feed: DataFrame, keep_fetch_id: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -33,22 +40,20 @@ def latest_fetch(feed: DataFrame, keep_fetch_id: bool = False, carry: tuple[str,
 
     The latest fetch has the greatest ``fetched_at``, then ``fetch_id``; when one fetch
     holds two sessions that fall on the same date (a missing zone), the later
-    ``bar_ts`` wins. Prices that are null, NaN, zero or negative become null; rows are kept.
-    ``carry`` names further feed columns to take from the chosen row.
+    ``bar_ts`` wins. Prices that are null, NaN, zero or negative become null; rows are
+    kept. ``carry`` names further feed columns to take from the chosen row.
     """
-    payload = F.struct(*[F.col(c) for c in PRICE_COLUMNS], "volume", "fetched_at", "fetch_id",
-                       "bar_ts", *carry)
-    rank = F.struct("fetched_at", "fetch_id", "bar_ts")
+    fields = list(PRICE_COLUMNS) + ["volume", "fetched_at", "fetch_id", "bar_ts", *carry]
+    payload = "struct(" + ", ".join(fields) + ")"
     picked = (session_date(feed)
               .groupBy("vendor", "symbol", "date")
-              .agg(F.max_by(payload, rank).alias("b")))
-    cols = [F.col("vendor"), F.col("symbol"), F.col("date")]
-    cols += [positive_price(F.col(f"b.{c}")).alias(c) for c in PRICE_COLUMNS]
-    cols += [F.col("b.volume").alias("volume"), F.col("b.fetched_at").alias("fetched_at")]
+              .agg(F.expr(f"max_by({payload}, struct(fetched_at, fetch_id, bar_ts))").alias("b")))
+    cols = ["vendor", "symbol", "date"] + [_usable(c) for c in PRICE_COLUMNS]
+    cols += ["b.volume AS volume", "b.fetched_at AS fetched_at"]
     if keep_fetch_id:
-        cols += [F.col("b.fetch_id").alias("fetch_id"), F.col("b.bar_ts").alias("bar_ts")]
-    cols += [F.col(f"b.{c}").alias(c) for c in carry]
-    return picked.select(*cols)
+        cols += ["b.fetch_id AS fetch_id", "b.bar_ts AS bar_ts"]
+    cols += [f"b.{c} AS {c}" for c in carry]
+    return picked.selectExpr(*cols)
 
 
 def clean_bars(feed: DataFrame) -> DataFrame:
@@ -60,23 +65,23 @@ def point_in_time(feed: DataFrame, cutoff) -> DataFrame:
     return latest_fetch(feed.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp")))
 
 
-def in_lookback(date_col: str, as_of, months: int | None = None, days: int | None = None):
-    """``start <= date <= as_of`` with start ``as_of`` minus whole months or days."""
-    end = F.lit(as_of).cast("date")
-    start = F.add_months(end, -months) if months is not None else F.date_sub(end, days)
-    return (F.col(date_col) >= start) & (F.col(date_col) <= end)
+def in_lookback(date_col: str, as_of, months: int | None = None, days: int | None = None) -> str:
+    """SQL for ``start <= date <= as_of`` with start ``as_of`` minus whole months or days."""
+    end = f"DATE'{as_of}'"
+    start = f"add_months({end}, -{months})" if months is not None else f"date_sub({end}, {days})"
+    return f"({date_col} >= {start} AND {date_col} <= {end})"
 
 
 def with_min_history(bars: DataFrame, keys: list[str], min_bars: int, name: str = "_n") -> DataFrame:
     """Keep series with at least ``min_bars`` rows (nulls included)."""
-    counted = bars.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return counted.where(F.col(name) >= min_bars).drop(name)
+    counted = bars.withColumn(name, F.expr(f"count(1) OVER (PARTITION BY {', '.join(keys)})"))
+    return counted.where(f"{name} >= {min_bars}").drop(name)
 
 
 def lookback(bars: DataFrame, as_of=DEFAULT_AS_OF, months: int = 36, min_bars: int = 50,
              vendor: str = "global") -> DataFrame:
     """One vendor's bars over a trailing number of months, dropping short histories."""
-    sliced = bars.where((F.col("vendor") == vendor) & in_lookback("date", as_of, months=months))
+    sliced = bars.where(f"vendor = '{vendor}' AND {in_lookback('date', as_of, months=months)}")
     kept = with_min_history(sliced, ["symbol"], min_bars)
     return kept.select("symbol", "date", "open", "high", "low", "close", "volume")
 
@@ -96,13 +101,11 @@ def routed(bars: DataFrame, as_of=DEFAULT_AS_OF, kr_days: int = 400, other_month
     Korean codes read the local vendor's bars over ``kr_days`` days; every other
     symbol reads the global vendor's bars over ``other_months`` months.
     """
-    named = bars.select("*", normalize_ticker("symbol").alias("_ticker"))
-    named = named.withColumn("_sym", ticker_symbol("_ticker"))
-    named = named.withColumn("is_korean", all_digits("_sym"))
-    korean = named.where((F.col("vendor") == "kr_local") & F.col("is_korean")
-                         & in_lookback("date", as_of, days=kr_days))
-    other = named.where((F.col("vendor") == "global") & ~F.col("is_korean")
-                        & in_lookback("date", as_of, months=other_months))
+    ticker = "CASE WHEN symbol RLIKE '^[0-9]+$' THEN concat(symbol, '.KS') ELSE symbol END"
+    named = bars.withColumn("_sym", F.expr(f"replace({ticker}, '.KS', '')"))
+    named = named.withColumn("is_korean", F.expr("coalesce(_sym RLIKE '^[0-9]+$', false)"))
+    korean = named.where(f"vendor = 'kr_local' AND is_korean AND {in_lookback('date', as_of, days=kr_days)}")
+    other = named.where(f"vendor = 'global' AND NOT is_korean AND {in_lookback('date', as_of, months=other_months)}")
     both = korean.unionByName(other).withColumn("symbol", F.col("_sym"))
     kept = with_min_history(both, ["symbol"], min_bars)
     return kept.select("symbol", "is_korean", "date", "open", "close", "volume")

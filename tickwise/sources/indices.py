@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import finite_or_null, local_date
 from tickwise.sources import feeds
-from tickwise.sources.bars import DEFAULT_AS_OF, in_lookback
+from tickwise.sources.bars import DEFAULT_AS_OF, sql_local_date, in_lookback
 
 # Vendor index codes and the feature names the strategies use, in feature order.
 INDEX_NAMES = {
@@ -31,21 +30,22 @@ def index_name(code: str) -> F.Column:
 
 def index_closes(feed: DataFrame) -> DataFrame:
     """One close per (index_name, date): the latest fetch wins, a real close over a missing one."""
-    rows = (feed.where(F.col("index_code").isin(list(INDEX_NAMES)))
-            .select(index_name("index_code").alias("index_name"),
-                    local_date("bar_ts", "tz").alias("date"),
-                    finite_or_null("close").alias("close"),
-                    "fetched_at"))
-    rank = F.struct("fetched_at", F.col("close").isNotNull(), "close")
-    return (rows.groupBy("index_name", "date")
-            .agg(F.max_by("close", rank).alias("close"))
-            .select("index_name", "date", "close"))
+    codes = ", ".join(f"'{c}'" for c in INDEX_NAMES)
+    names = " ".join(f"WHEN '{c}' THEN '{n}'" for c, n in INDEX_NAMES.items())
+    rows = feed.where(f"index_code IN ({codes})").selectExpr(
+        f"CASE index_code {names} END AS index_name",
+        f"{sql_local_date('bar_ts', 'tz')} AS date",
+        "CASE WHEN NOT isnan(close) THEN close END AS close",
+        "fetched_at")
+    best = "max_by(close, struct(fetched_at, close IS NOT NULL, close))"
+    return rows.groupBy("index_name", "date").agg(F.expr(best).alias("close"))
 
 
 def index_lookback(closes: DataFrame, as_of=DEFAULT_AS_OF, months: int = 36,
                    names: list[str] | None = None) -> DataFrame:
     names = names or PANEL_ORDER
-    return closes.where(F.col("index_name").isin(names) & in_lookback("date", as_of, months=months))
+    listed = ", ".join(f"'{n}'" for n in names)
+    return closes.where(f"index_name IN ({listed}) AND {in_lookback('date', as_of, months=months)}")
 
 
 def index_panel(closes: DataFrame, names: list[str] | None = None) -> DataFrame:
