@@ -37,16 +37,40 @@ STRATEGIES = {
 
 
 class Folder:
-    """The raw tables of one data folder and the clean tables derived from them."""
+    """The raw tables of one data folder and the clean tables derived from them.
 
-    def __init__(self, spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF):
+    ``cutoff`` restricts the feeds to what was known at an instant (bars landed and
+    index closes fetched by then); ``universe`` (``ticker, symbol`` rows) restricts the
+    bars to the listed tickers and their local-vendor codes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF, cutoff=None,
+                 universe: DataFrame | None = None):
         self.spark, self.root, self.as_of = spark, root, as_of
+        self.cutoff, self.universe = cutoff, universe
+        self._bars = None
+        self._closes = None
 
     def bars(self) -> DataFrame:
-        return src.clean_bars(feeds.bar_feed(self.spark, self.root))
+        if self._bars is None:
+            feed = feeds.bar_feed(self.spark, self.root)
+            if self.cutoff is not None:
+                feed = feed.where(F.col("landed_at") <= F.lit(self.cutoff).cast("timestamp"))
+            if self.universe is not None:
+                # One run's list: at most a few hundred tickers.
+                listed = F.broadcast(self.universe.selectExpr("ticker AS symbol").unionByName(
+                    self.universe.selectExpr("symbol")).distinct())
+                feed = feed.join(listed, "symbol", "left_semi")
+            self._bars = src.clean_bars(feed)
+        return self._bars
 
     def index_closes(self) -> DataFrame:
-        return index_closes(feeds.index_feed(self.spark, self.root))
+        if self._closes is None:
+            feed = feeds.index_feed(self.spark, self.root)
+            if self.cutoff is not None:
+                feed = feed.where(F.col("fetched_at") <= F.lit(self.cutoff).cast("timestamp"))
+            self._closes = index_closes(feed)
+        return self._closes
 
     def lookback(self, version: str) -> DataFrame:
         s = STRATEGIES[version]
