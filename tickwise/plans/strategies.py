@@ -138,8 +138,7 @@ def attention_regressor_members_job(spark: SparkSession, root: str) -> DataFrame
 
 def forecast_return_ensemble(folder: Folder, epochs: int | None = None) -> DataFrame:
     members = attention_members(folder, epochs)
-    ok = members.groupBy("symbol").agg(F.count("prediction").alias("_ok"))
-    good = members.join(ok.where(F.col("_ok") == 5), "symbol", "left_semi")
+    good = add(members, {"_ok": "count(prediction) OVER (PARTITION BY symbol)"}).where("_ok = 5")
     bars = folder.lookback("v1").select("symbol", "date", "close")
     scored = sc.return_ensemble_scores(good, sc.last_close(bars))
     return scored.select(F.lit("v1").alias("version"), "symbol", "last_close", "expected_return",
