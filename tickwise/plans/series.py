@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
 from tickwise.operators.windows import Series
-from tickwise.sources.bars import CLEAN_BARS_SQL, clean_bars_job
+from tickwise.sources.bars import CLEAN_BARS_SQL, clean_series
 
 SERIES_KEY = ["vendor", "symbol"]
 
 SERIES = Series(SERIES_KEY)
 
 
-def _bars(spark: SparkSession, root: str) -> DataFrame:
-    return clean_bars_job(spark, root)
+def _bars(spark: SparkSession, root: str, *values: str) -> DataFrame:
+    return clean_series(spark, root, *values)
 
 
 def _out(df: DataFrame, *cols: str) -> DataFrame:
@@ -28,65 +28,65 @@ def _out(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def daily_returns_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_daily_return(_bars(spark, root), SERIES), "ret_1")
+    return _out(ind.with_daily_return(_bars(spark, root, "close"), SERIES), "ret_1")
 
 
 def momentum_5_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_momentum(_bars(spark, root), SERIES), "momentum_5")
+    return _out(ind.with_momentum(_bars(spark, root, "close"), SERIES), "momentum_5")
 
 
 def forward_return_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_forward_return(_bars(spark, root), SERIES), "target")
+    return _out(ind.with_forward_return(_bars(spark, root, "close"), SERIES), "target")
 
 
 def intraday_label_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_intraday_label(_bars(spark, root), SERIES), "intraday_ret", "cls")
+    return _out(ind.with_intraday_label(_bars(spark, root, "open", "close"), SERIES), "intraday_ret", "cls")
 
 
 def sma_20_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_sma(_bars(spark, root), SERIES), "sma_20")
+    return _out(ind.with_sma(_bars(spark, root, "close"), SERIES), "sma_20")
 
 
 def bollinger_20_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_bollinger(_bars(spark, root), SERIES), "mid", "upper", "lower", "pct_b")
+    return _out(ind.with_bollinger(_bars(spark, root, "close"), SERIES), "mid", "upper", "lower", "pct_b")
 
 
 def macd_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_macd(_bars(spark, root), SERIES), "macd")
+    return _out(ind.with_macd(_bars(spark, root, "close"), SERIES), "macd")
 
 
 def rsi_recursive_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_rsi_recursive(_bars(spark, root), SERIES), "rsi")
+    return _out(ind.with_rsi_recursive(_bars(spark, root, "close"), SERIES), "rsi")
 
 
 def rsi_adjusted_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_rsi_adjusted(_bars(spark, root), SERIES), "rsi")
+    return _out(ind.with_rsi_adjusted(_bars(spark, root, "close"), SERIES), "rsi")
 
 
 def overnight_gap_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_overnight_gap(_bars(spark, root), SERIES), "gap_plain", "gap_guarded")
+    return _out(ind.with_overnight_gap(_bars(spark, root, "open", "close"), SERIES), "gap_plain", "gap_guarded")
 
 
 def on_balance_volume_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_obv(_bars(spark, root), SERIES), "obv", "obv_roc")
+    return _out(ind.with_obv(_bars(spark, root, "close", "volume"), SERIES), "obv", "obv_roc")
 
 
 def volume_oscillator_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_volume_oscillator(_bars(spark, root), SERIES), "ma5", "ma20", "vol_osc")
+    return _out(ind.with_volume_oscillator(_bars(spark, root, "volume"), SERIES), "ma5", "ma20", "vol_osc")
 
 
 def volume_spike_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_volume_spike(_bars(spark, root), SERIES), "ma60", "spike")
+    return _out(ind.with_volume_spike(_bars(spark, root, "volume"), SERIES), "ma60", "spike")
 
 
 def distance_from_high_job(spark: SparkSession, root: str) -> DataFrame:
-    return _out(ind.with_distance_from_high(_bars(spark, root), SERIES), "high10", "dist")
+    return _out(ind.with_distance_from_high(_bars(spark, root, "close"), SERIES), "high10", "dist")
 
 
 def latest_bar_values_job(spark: SparkSession, root: str) -> DataFrame:
     """Last bar's date, close and volume per series, and its number of dates."""
     last = F.struct("close", "volume")
-    agg = (_bars(spark, root).groupBy(*SERIES_KEY)
+    agg = (_bars(spark, root, "close", "volume").groupBy(*SERIES_KEY)
            .agg(F.max("date").alias("last_date"), F.max_by(last, "date").alias("b"),
                 F.count(F.lit(1)).alias("rows")))
     return agg.select(*SERIES_KEY, "last_date", F.col("b.close").alias("last_close"),

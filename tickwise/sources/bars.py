@@ -35,29 +35,31 @@ def _usable(c: str) -> str:
     return f"CASE WHEN NOT isnan(b.{c}) AND b.{c} > 0 THEN b.{c} END AS {c}"
 
 
-def latest_fetch(feed: DataFrame, keep_fetch_id: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+def latest_fetch(feed: DataFrame, keep_fetch_id: bool = False, carry: tuple[str, ...] = (),
+                 values: tuple[str, ...] = PRICE_COLUMNS + ("volume",)) -> DataFrame:
     """One row per (vendor, symbol, date) with the values of its latest fetch.
 
     The latest fetch has the greatest ``fetched_at``, then ``fetch_id``; when one fetch
     holds two sessions that fall on the same date (a missing zone), the later
     ``bar_ts`` wins. Prices that are null, NaN, zero or negative become null; rows are
-    kept. ``carry`` names further feed columns to take from the chosen row.
+    kept. ``carry`` names further feed columns to take from the chosen row; ``values``
+    limits the bar values kept, so that the scan reads only those columns.
     """
-    fields = list(PRICE_COLUMNS) + ["volume", "fetched_at", "fetch_id", "bar_ts", *carry]
+    fields = list(values) + ["fetched_at", "fetch_id", "bar_ts", *carry]
     payload = "struct(" + ", ".join(fields) + ")"
     picked = (session_date(feed)
               .groupBy("vendor", "symbol", "date")
               .agg(F.expr(f"max_by({payload}, struct(fetched_at, fetch_id, bar_ts))").alias("b")))
-    cols = ["vendor", "symbol", "date"] + [_usable(c) for c in PRICE_COLUMNS]
-    cols += ["b.volume AS volume", "b.fetched_at AS fetched_at"]
+    cols = ["vendor", "symbol", "date"] + [_usable(c) if c in PRICE_COLUMNS else f"b.{c} AS {c}" for c in values]
+    cols += ["b.fetched_at AS fetched_at"]
     if keep_fetch_id:
         cols += ["b.fetch_id AS fetch_id", "b.bar_ts AS bar_ts"]
     cols += [f"b.{c} AS {c}" for c in carry]
     return picked.selectExpr(*cols)
 
 
-def clean_bars(feed: DataFrame) -> DataFrame:
-    return latest_fetch(feed)
+def clean_bars(feed: DataFrame, values: tuple[str, ...] = PRICE_COLUMNS + ("volume",)) -> DataFrame:
+    return latest_fetch(feed, values=values)
 
 
 def point_in_time(feed: DataFrame, cutoff) -> DataFrame:
@@ -158,6 +160,11 @@ def clean_bars_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_bars(feeds.bar_feed(spark, root))
 
 
+def clean_series(spark: SparkSession, root: str, *values: str) -> DataFrame:
+    """Clean bars holding only the named values (besides the keys), for narrow scans."""
+    return clean_bars(feeds.bar_feed(spark, root), values=values)
+
+
 def point_in_time_bars_job(spark: SparkSession, root: str,
                            cutoff: str = "2025-06-30 00:00:00") -> DataFrame:
     return point_in_time(feeds.bar_feed(spark, root), cutoff)
