@@ -17,7 +17,7 @@ from tickwise.operators import scoring as sc
 from tickwise.operators.market import market_regime, market_returns
 from tickwise.sources import bars as src
 from tickwise.sources import feeds
-from tickwise.sources.indices import index_closes, index_lookback
+from tickwise.sources.indices import INDEX_CLOSES_SQL, index_closes, index_lookback
 
 
 @dataclass(frozen=True)
@@ -240,3 +240,101 @@ def stand_in_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_payload_job(spark: SparkSession, root: str) -> DataFrame:
     return sc.payloads(stand_in_forecasts(spark, root))
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------
+
+_LOOKBACK_24 = src.BARS_LOOKBACK_SQL.replace("INTERVAL 36 MONTH", "INTERVAL 24 MONTH").replace(">= 50", ">= 60")
+
+_SCREEN = f"""
+WITH lb AS ({_LOOKBACK_24}),
+s AS (
+  SELECT *, ROW_NUMBER() OVER w - 1 AS i, COUNT(*) OVER (PARTITION BY symbol) AS n,
+         CASE WHEN COUNT(volume) OVER r = 60 THEN AVG(CAST(volume AS DOUBLE)) OVER r END AS ma60,
+         CASE WHEN COUNT(close) OVER t = 10 THEN MAX(close) OVER t END AS high10
+  FROM lb
+  WINDOW w AS (PARTITION BY symbol ORDER BY date),
+         r AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW),
+         t AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+),
+f AS (SELECT *, CASE WHEN volume > 2 * ma60 THEN 1 ELSE 0 END AS spike FROM s),
+g AS (
+  SELECT symbol, SUM(spike) FILTER (WHERE i >= n - 15) AS spikes,
+         MAX(date) FILTER (WHERE i >= n - 15 AND spike = 1) AS last_spike_date
+  FROM f GROUP BY symbol
+)
+"""
+
+SPIKE_SCREEN_SQL = _SCREEN + "SELECT symbol, CAST(spikes AS INT) AS spikes, last_spike_date FROM g WHERE spikes > 0"
+
+PULLBACK_WATCH_SQL = _SCREEN + """
+SELECT f.symbol, f.date AS last_date, f.close AS last_close, 100 * (f.close / f.high10 - 1) AS dist,
+       COALESCE(100 * (f.close / f.high10 - 1) BETWEEN -8 AND -3, false) AS in_pullback
+FROM f JOIN g USING (symbol) WHERE g.spikes > 0 AND f.i = f.n - 1
+"""
+
+MARKET_RETURNS_SQL = f"""
+WITH c AS ({INDEX_CLOSES_SQL}),
+cal AS (SELECT DISTINCT date FROM c),
+names AS (SELECT unnest(['KOSPI', 'SP500', 'EXCHANGE_RATE', 'VIX', 'SOX_SEMI']) AS index_name),
+grid AS (SELECT index_name, date, c.close FROM cal CROSS JOIN names LEFT JOIN c USING (index_name, date)),
+p AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY index_name ORDER BY date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p FROM grid),
+r AS (SELECT index_name, date,
+             COALESCE(p / lag(p) OVER (PARTITION BY index_name ORDER BY date) - 1, 0) AS r FROM p)
+SELECT date,
+       MAX(r) FILTER (WHERE index_name = 'KOSPI') AS kospi,
+       MAX(r) FILTER (WHERE index_name = 'SP500') AS sp500,
+       MAX(r) FILTER (WHERE index_name = 'EXCHANGE_RATE') AS exchange_rate,
+       MAX(r) FILTER (WHERE index_name = 'VIX') AS vix,
+       MAX(r) FILTER (WHERE index_name = 'SOX_SEMI') AS sox_semi
+FROM r GROUP BY date
+"""
+
+MARKET_REGIME_SQL = f"""
+WITH c AS ({INDEX_CLOSES_SQL}),
+w AS (SELECT * FROM c WHERE index_name IN ('KOSPI', 'SP500')
+        AND date > DATE '2026-12-31' - INTERVAL 3 MONTH AND date <= DATE '2026-12-31'),
+cal AS (SELECT DISTINCT date FROM w),
+names AS (SELECT unnest(['KOSPI', 'SP500']) AS index_name),
+grid AS (SELECT index_name, date, w.close FROM cal CROSS JOIN names LEFT JOIN w USING (index_name, date)),
+tail AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY index_name ORDER BY date DESC) AS k FROM grid),
+s AS (
+  SELECT index_name, MAX(close) FILTER (WHERE k = 1) AS last,
+         CASE WHEN COUNT(*) = 20 AND COUNT(close) = 20 THEN AVG(close) END AS ma
+  FROM tail WHERE k <= 20 GROUP BY index_name
+)
+SELECT CASE index_name WHEN 'KOSPI' THEN 'KR' ELSE 'US' END AS market,
+       COALESCE(NOT (last < ma), true) AS trend_ok
+FROM s
+"""
+
+_STAND_IN = f"""
+WITH clean AS ({src.CLEAN_BARS_SQL}),
+s AS (
+  SELECT symbol, 100 * (close / lag(close) OVER w - 1) AS ret,
+         ROW_NUMBER() OVER w AS i, COUNT(*) OVER (PARTITION BY symbol) AS n
+  FROM clean WHERE vendor = 'global'
+  WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+m AS (SELECT DISTINCT symbol, CAST(unnest(range(5)) AS INT) AS member FROM s),
+members AS (
+  SELECT m.symbol, m.member, s.ret AS prediction
+  FROM m LEFT JOIN s ON s.symbol = m.symbol AND s.i = s.n - m.member
+)
+"""
+
+STAND_IN_MEMBERS_SQL = _STAND_IN + """
+SELECT symbol, member, prediction,
+       CASE WHEN prediction IS NOT NULL THEN least(greatest(0.5 + prediction / 20, 0.0), 1.0) END AS prob
+FROM members
+"""
+
+RETURN_ENSEMBLE_SCORES_SQL = _STAND_IN + f""",
+closes AS (SELECT symbol, arg_max_null(close, date) AS last_close FROM clean WHERE vendor = 'global' GROUP BY symbol),
+agg AS (SELECT symbol, COUNT(prediction) AS k, AVG(prediction) AS expected_return,
+               STDDEV_POP(prediction) AS spread FROM members GROUP BY symbol)
+SELECT symbol, last_close, expected_return, spread, last_close * (1 + expected_return / 100) AS pred_price,
+       least(greatest(95 - 10 * spread, 50.0), 99.0) AS confidence
+FROM agg JOIN closes USING (symbol) WHERE k = 5 AND last_close IS NOT NULL
+"""
