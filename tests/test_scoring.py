@@ -9,6 +9,7 @@ from tickwise.operators import scoring as sc
 
 
 def test_spread_confidence(spark):
+    # made-up member predictions and closes
     rows = []
     for sym, preds in [("A", [1, 1, 1, 1, 1]), ("B", [0, 0, 2, 2, 1]), ("C", [0, 0, 0, 50, 50])]:
         rows += [(sym, m, float(p)) for m, p in enumerate(preds)]
@@ -51,6 +52,7 @@ def test_price_and_score_text(spark):
 
 
 def test_payload_keys_collide_and_skip_nan(spark):
+    # made-up forecasts; two spellings of one code share a key
     rows = [("v1", "005930", 70000.0, 1.0, 90.0), ("v1", "005930.KS", 71000.0, 2.0, 80.0),
             ("v1", "AAPL", float("nan"), 1.0, 90.0), ("v2", "035720.KQ", 12.5, 0.5, 60.0)]
     df = spark.createDataFrame(rows, "version string, symbol string, pred_price double, "
