@@ -214,3 +214,22 @@ SELECT code, date, g.close AS global_close, l.close AS local_close,
        COALESCE(g.close = l.close, false) AS matches, abs(g.close - l.close) AS abs_diff
 FROM g JOIN l USING (code, date)
 """
+
+PROVISIONAL_BARS_SQL = """
+WITH d AS (SELECT *, CAST(timezone(COALESCE(tz, 'UTC'), bar_ts) AS DATE) AS date FROM bar_feed),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY vendor, symbol, date
+                               ORDER BY fetched_at DESC, fetch_id DESC, bar_ts DESC) AS rn
+  FROM d
+),
+c AS (
+  SELECT vendor, symbol, date, fetched_at,
+         CASE WHEN vendor = 'kr_local' OR tz = 'Asia/Seoul'
+                THEN timezone('Asia/Seoul', date + INTERVAL 15 HOUR + INTERVAL 30 MINUTE)
+              WHEN tz = 'America/New_York' THEN timezone('America/New_York', date + INTERVAL 16 HOUR) END AS close_at
+  FROM r WHERE rn = 1
+)
+SELECT vendor, symbol, date, fetched_at,
+       CAST(floor((epoch_us(close_at) - epoch_us(fetched_at)) / 60000000) AS BIGINT) AS minutes_early
+FROM c WHERE fetched_at < close_at
+"""
