@@ -167,3 +167,72 @@ def test_direction_features(spark, tables):
     want = per_symbol(routed(bars), direction_rows)
     cols = ["sma_20", "macd", "momentum_5", "gap", "dow", "pct_b", "obv_roc", "vol_osc", "intraday_ret", "cls"]
     compare(datasets.features_direction_job(spark, root), want, cols)
+
+
+def _scaled(rows, cols):
+    out = rows.copy()
+    for c in cols:
+        g = rows.groupby("symbol")[c]
+        mean = g.transform("mean")
+        std = g.transform(lambda x: x.std(ddof=0))
+        const = g.transform("min") == g.transform("max")
+        out[c] = (rows[c] - mean) / std.where(~const, 1.0)
+    return out
+
+
+def test_scaler_stats_and_standardized_rows(spark, tables):
+    root, bars, _ = tables
+    rows = per_symbol(lookback(bars, months=24, min_bars=60), pullback_rows)
+    cols = ["rsi", "macd", "dist", "spike", "target"]
+    got = datasets.scaler_stats_job(spark, root).toPandas()
+    for c in cols:
+        g = rows.groupby("symbol")[c]
+        want = pd.DataFrame({"mean": g.mean(), "scale": g.std(ddof=0).where(g.min() != g.max(), 1.0)})
+        mine = got[got.column == c].set_index("symbol").sort_index()
+        assert list(mine.index) == list(want.index)
+        assert np.allclose(mine["mean"], want["mean"], rtol=1e-9) and np.allclose(mine["scale"], want["scale"], rtol=1e-9)
+    z = _scaled(rows, cols).rename(columns={c: c + "_z" for c in cols})
+    compare(datasets.standardized_features_job(spark, root), z, [c + "_z" for c in cols])
+
+
+def test_training_windows_and_split(spark, tables):
+    root, bars, closes = tables
+    rows = per_symbol(lookback(bars, months=24, min_bars=60), pullback_rows)
+    z = _scaled(rows, ["rsi", "macd", "dist", "spike", "target"]).sort_values(["symbol", "date"])
+    want = {}
+    for sym, g in z.groupby("symbol"):
+        feats = g[["rsi", "macd", "dist", "spike"]].to_numpy()
+        for i in range(10, len(g)):
+            want[(sym, g.date.iloc[i])] = (feats[i - 10:i].ravel(), g.target.iloc[i])
+    got = datasets.training_sequences_job(spark, root).collect()
+    assert len(got) == len(want)
+    for r in got:
+        x, y = want[(r.symbol, pd.Timestamp(r.date))]
+        assert np.allclose(r.x, x, rtol=1e-7, atol=1e-9) and abs(r.y - y) < 1e-7
+
+    market = market_returns(closes, 36)
+    ret = per_symbol(lookback(bars, months=36, min_bars=50), lambda g: return_rows(g, market))
+    split = {(r.symbol, pd.Timestamp(r.date)): (r.k, r.c, r.is_train)
+             for r in datasets.chronological_split_job(spark, root).collect()}
+    expected = {}
+    for sym, g in ret.sort_values("date").groupby("symbol"):
+        c = len(g) - 15
+        for i in range(15, len(g)):
+            k = i - 14
+            expected[(sym, g.date.iloc[i])] = (k, c, k <= int(0.8 * c))
+    assert split == expected
+
+
+def test_class_mean_return(spark, tables):
+    root, bars, _ = tables
+    rows = per_symbol(routed(bars), direction_rows)
+    got = datasets.class_mean_return_job(spark, root).toPandas().set_index("symbol").sort_index()
+    up = rows[rows.cls == 1].groupby("symbol").intraday_ret
+    down = rows[rows.cls == 0].groupby("symbol").intraday_ret
+    want = pd.DataFrame(index=sorted(rows.symbol.unique()))
+    want["up_mean"], want["down_mean"] = up.mean(), down.mean()
+    want["up_rows"], want["down_rows"] = up.size(), down.size()
+    want = want.fillna({"up_rows": 0, "down_rows": 0})
+    assert list(got.index) == list(want.index)
+    for c in ["up_mean", "down_mean", "up_rows", "down_rows"]:
+        assert np.allclose(got[c].astype(float), want[c].astype(float), equal_nan=True), c
