@@ -51,19 +51,29 @@ class Folder:
         self._bars = None
         self._closes = None
 
+    def feed(self) -> DataFrame:
+        feed = feeds.bar_feed(self.spark, self.root)
+        if self.cutoff is not None:
+            feed = feed.where(F.col("landed_at") <= F.lit(self.cutoff).cast("timestamp"))
+        if self.universe is not None:
+            # One run's list: at most a few hundred tickers.
+            listed = F.broadcast(self.universe.selectExpr("ticker AS symbol").unionByName(
+                self.universe.selectExpr("symbol")).distinct())
+            feed = feed.join(listed, "symbol", "left_semi")
+        return feed
+
     def bars(self) -> DataFrame:
         if self._bars is None:
-            feed = feeds.bar_feed(self.spark, self.root)
-            if self.cutoff is not None:
-                feed = feed.where(F.col("landed_at") <= F.lit(self.cutoff).cast("timestamp"))
-            if self.universe is not None:
-                # One run's list: at most a few hundred tickers.
-                listed = F.broadcast(self.universe.selectExpr("ticker AS symbol").unionByName(
-                    self.universe.selectExpr("symbol")).distinct())
-                feed = feed.join(listed, "symbol", "left_semi")
-            self._bars = src.clean_bars(feed)
+            self._bars = src.clean_bars(self.feed())
         return self._bars
 
+    def window_bars(self, version: str) -> DataFrame:
+        """Clean bars of the feed rows that can fall in the strategy's window."""
+        s = STRATEGIES[version]
+        if version == "v2":
+            return src.clean_bars(src.feed_window(self.feed(), self.as_of, days=src.ROUTED_SPAN_DAYS))
+        return src.clean_bars(src.feed_window(self.feed(), self.as_of, months=s.months))
+
     def index_closes(self) -> DataFrame:
         if self._closes is None:
             feed = feeds.index_feed(self.spark, self.root)
@@ -75,15 +85,15 @@ class Folder:
     def lookback(self, version: str) -> DataFrame:
         s = STRATEGIES[version]
         if version == "v2":
-            return src.routed(self.bars(), self.as_of, min_bars=s.min_bars)
-        return src.lookback(self.bars(), self.as_of, s.months, s.min_bars)
+            return src.routed(self.window_bars("v2"), self.as_of, min_bars=s.min_bars)
+        return src.lookback(self.window_bars(version), self.as_of, s.months, s.min_bars)
 
     def lookback_unfiltered(self, version: str) -> DataFrame:
         """The strategy's bar window before the minimum-history gate."""
         s = STRATEGIES[version]
         if version == "v2":
-            return src.routed(self.bars(), self.as_of, min_bars=0)
-        return src.lookback(self.bars(), self.as_of, s.months, 0)
+            return src.routed(self.window_bars("v2"), self.as_of, min_bars=0)
+        return src.lookback(self.window_bars(version), self.as_of, s.months, 0)
 
     def market(self) -> DataFrame:
         return market_returns(index_lookback(self.index_closes(), self.as_of, STRATEGIES["v1"].months))

@@ -74,6 +74,29 @@ def in_lookback(date_col: str, as_of, months: int | None = None, days: int | Non
     return f"({date_col} >= {start} AND {date_col} <= {end})"
 
 
+def _as_date(value) -> dt.date:
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)[:10])
+
+
+def feed_window(feed: DataFrame, as_of, months: int | None = None, days: int | None = None) -> DataFrame:
+    """Feed rows that can fall in a trailing window of session dates.
+
+    A session date lies within a day of its UTC start, so a literal ``bar_ts`` range one
+    day wider on each side keeps every row of the window and reaches the parquet scan,
+    which can then skip row groups outside it. The exact date cut comes later.
+    """
+    end = _as_date(as_of)
+    if months is not None:
+        y, m = divmod(end.year * 12 + end.month - 1 - months, 12)
+        start = dt.date(y, m + 1, 1)
+    else:
+        start = end - dt.timedelta(days=days)
+    lo = dt.datetime.combine(start - dt.timedelta(days=1), dt.time())
+    hi = dt.datetime.combine(end + dt.timedelta(days=2), dt.time())
+    return feed.where(f"bar_ts >= TIMESTAMP'{lo:%Y-%m-%d %H:%M:%S}+00:00' "
+                      f"AND bar_ts < TIMESTAMP'{hi:%Y-%m-%d %H:%M:%S}+00:00'")
+
+
 def with_min_history(bars: DataFrame, keys: list[str], min_bars: int, name: str = "_n") -> DataFrame:
     """Keep series with at least ``min_bars`` rows (nulls included)."""
     counted = bars.withColumn(name, F.expr(f"count(1) OVER (PARTITION BY {', '.join(keys)})"))
@@ -96,6 +119,10 @@ def universe_of_feed(bars: DataFrame) -> DataFrame:
                     all_digits(ticker_symbol("ticker")).alias("is_korean")))
 
 
+# The routed window covers 400 days for Korean codes and 12 months for the rest.
+ROUTED_SPAN_DAYS = 400
+
+
 def routed(bars: DataFrame, as_of=DEFAULT_AS_OF, kr_days: int = 400, other_months: int = 12,
            min_bars: int = 100) -> DataFrame:
     """Bars of the direction strategy.
@@ -172,11 +199,13 @@ def point_in_time_bars_job(spark: SparkSession, root: str,
 
 def bars_lookback_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months: int = 36,
                       min_bars: int = 50) -> DataFrame:
-    return lookback(clean_bars_job(spark, root), as_of, months, min_bars)
+    feed = feed_window(feeds.bar_feed(spark, root), as_of, months=months)
+    return lookback(clean_bars(feed), as_of, months, min_bars)
 
 
 def routed_bars_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return routed(clean_bars_job(spark, root), as_of)
+    feed = feed_window(feeds.bar_feed(spark, root), as_of, days=ROUTED_SPAN_DAYS)
+    return routed(clean_bars(feed), as_of)
 
 
 # ---- reference SQL (DuckDB) ----------------------------------------------------------
