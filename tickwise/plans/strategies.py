@@ -63,8 +63,8 @@ def last_state_regressor_job(spark: SparkSession, root: str) -> DataFrame:
     return members.where(F.col("error").isNull()).select("symbol", "prediction")
 
 
-def forecast_pullback(folder: Folder, epochs: int | None = None) -> DataFrame:
-    members = last_state_members(folder, epochs).where(F.col("error").isNull())
+def forecast_pullback(folder: Folder, epochs: int | None = None, members: DataFrame | None = None) -> DataFrame:
+    members = (members if members is not None else last_state_members(folder, epochs)).where(F.col("error").isNull())
     watch = fx.pullback_watch(folder.lookback("v3"))
     scored = sc.pullback_scores(watch, members.select("symbol", "prediction"), folder.regime())
     return scored.select(F.lit("v3").alias("version"), "symbol", "last_close", "expected_return",
@@ -99,8 +99,8 @@ def direction_classifier_members_job(spark: SparkSession, root: str) -> DataFram
     return members.where(F.col("error").isNull()).select("symbol", "member", "prob")
 
 
-def forecast_direction(folder: Folder, epochs: int | None = None) -> DataFrame:
-    members = direction_members(folder, epochs).where(F.col("error").isNull())
+def forecast_direction(folder: Folder, epochs: int | None = None, members: DataFrame | None = None) -> DataFrame:
+    members = (members if members is not None else direction_members(folder, epochs)).where(F.col("error").isNull())
     routed = folder.lookback("v2").select("symbol", "date", "close")
     scored = sc.direction_scores(members, sc.last_close(routed),
                                  sc.class_mean_return(folder.direction_features()))
@@ -133,8 +133,9 @@ def attention_regressor_members_job(spark: SparkSession, root: str) -> DataFrame
     return members.where(F.col("error").isNull()).select("symbol", "member", "prediction")
 
 
-def forecast_return_ensemble(folder: Folder, epochs: int | None = None) -> DataFrame:
-    members = attention_members(folder, epochs)
+def forecast_return_ensemble(folder: Folder, epochs: int | None = None,
+                             members: DataFrame | None = None) -> DataFrame:
+    members = members if members is not None else attention_members(folder, epochs)
     good = add(members, {"_ok": "count(prediction) OVER (PARTITION BY symbol)"}).where("_ok = 5")
     bars = folder.lookback("v1").select("symbol", "date", "close")
     scored = sc.return_ensemble_scores(good, sc.last_close(bars))
@@ -187,3 +188,50 @@ def _routed_universe(bars: DataFrame) -> DataFrame:
 def symbol_status_job(spark: SparkSession, root: str) -> DataFrame:
     return symbol_status(Folder(spark, root))
 
+
+
+# ---- a full strategy run -------------------------------------------------------------
+
+MEMBERS = {"v1": attention_members, "v2": direction_members, "v3": last_state_members}
+FORECASTS = {"v1": forecast_return_ensemble, "v2": forecast_direction, "v3": forecast_pullback}
+
+
+def skip_reasons(folder: Folder, version: str, members: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Every symbol of the strategy's universe: 'ok', or the first reason it has no forecast.
+
+    Reasons before training come from ``symbol_status``; after it, a failed or
+    non-finite model, or a forecast left out for a missing price, is reported too.
+    """
+    before = symbol_status(folder).where(F.col("version") == version)
+    failed = members.where(F.col("error").isNotNull()).groupBy("symbol").agg(F.min("error").alias("_err"))
+    scored = forecasts.select("symbol", F.lit(True).alias("_scored"))
+    st = before.join(failed, "symbol", "left").join(scored, "symbol", "left")
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(F.col("_err").isNotNull(), F.col("_err"))
+              .when(F.col("_scored").isNull(), F.lit("no_forecast")))
+    st = st.withColumn("reason", reason)
+    return st.select("version", "symbol", "bars",
+                     F.when(F.col("reason").isNull(), "ok").otherwise("skipped").alias("status"), "reason")
+
+
+def run_strategy(folder: Folder, version: str, out_dir: str, epochs: int | None = None) -> DataFrame:
+    """Train, score and publish one strategy under ``out_dir``.
+
+    Member predictions are written first and read back, so training runs once and
+    later stages never recompute it. Forecasts and skip reasons replace only the
+    partitions of this version and ``as_of``; the payload of the version is rewritten.
+    """
+    from tickwise.plans import publish
+    spark = folder.spark
+    members_path = f"{out_dir.rstrip('/')}/members/version={version}/as_of={folder.as_of}"
+    MEMBERS[version](folder, epochs).write.mode("overwrite").parquet(members_path)
+    members = spark.read.parquet(members_path)
+    forecasts = FORECASTS[version](folder, epochs, members=members)
+    forecasts_path = f"{out_dir.rstrip('/')}/forecasts"
+    publish.write_forecasts(forecasts, forecasts_path, folder.as_of)
+    written = spark.read.parquet(forecasts_path).where(
+        (F.col("version") == version) & (F.col("as_of") == F.lit(str(folder.as_of)).cast("date")))
+    publish.write_status(skip_reasons(folder, version, members, written), f"{out_dir.rstrip('/')}/status",
+                         folder.as_of)
+    publish.write_payloads(written, f"{out_dir.rstrip('/')}/payloads")
+    return written
