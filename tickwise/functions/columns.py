@@ -54,12 +54,6 @@ def finite_or_null(x: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def positive_price(x: str | Column) -> Column:
-    """A usable price: null, NaN, zero and negative values become null."""
-    c = col(x)
-    return F.when(~F.isnan(c) & (c > 0), c)
-
-
 def all_digits(s: str | Column) -> Column:
     """True when the text is non-empty and made only of ASCII digits."""
     return F.coalesce(col(s).rlike(DIGITS), F.lit(False))
@@ -82,21 +76,6 @@ def korean_market(t: str | Column) -> Column:
     return F.when(all_digits(c) | c.contains(".KS"), F.lit("KR")).otherwise(F.lit("US"))
 
 
-def gain(d: str | Column) -> Column:
-    c = col(d)
-    return F.when(c.isNotNull(), F.greatest(c, F.lit(0.0)))
-
-
-def loss(d: str | Column) -> Column:
-    c = col(d)
-    return F.when(c.isNotNull(), F.greatest(-c, F.lit(0.0)))
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """Division that yields null instead of failing on a zero divisor."""
-    return F.try_divide(num, den)
-
-
 def clamp(x: Column, lo: float, hi: float) -> Column:
     """Clamp to [lo, hi]; null and NaN stay null instead of becoming a bound."""
     return F.when(x.isNotNull() & ~F.isnan(x), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))

@@ -10,6 +10,7 @@ from tickwise.plans import strategies as st
 from tickwise.plans.datasets import Folder
 from tickwise.plans.runs import run_day_gate, run_universe
 from tickwise.sources import feeds
+from tickwise.sources.bars import sql_local_date
 
 FORECASTS = {
     "v1": st.forecast_return_ensemble,
@@ -36,13 +37,15 @@ def scheduled_forecast_run(spark: SparkSession, root: str, run_id: int | None =
     runs = feeds.bot_runs(spark, root)
     lists = feeds.ticker_lists(spark, root)
     chosen = runs.where(F.col("run_id") == run_id) if run_id is not None else latest_scheduled_run(runs)
-    run = run_day_gate(chosen).first()
+    run = run_day_gate(chosen).withColumn("d", F.expr(sql_local_date("started_at", "'UTC'"))).first()
     schema = "run_id bigint, version string, started_at timestamp, symbols bigint, payload string"
     if run is None:
         return spark.createDataFrame([], schema)
     universe = run_universe(runs.where(F.col("run_id") == run["run_id"]), lists)
-    as_of = run["started_at"].date()
-    folder = Folder(spark, root, as_of=as_of, cutoff=run["started_at"], universe=universe)
+    # The start instant as text with its offset, so the cutoff does not depend on any zone.
+    started = runs.where(F.col("run_id") == run["run_id"]).select(
+        F.date_format("started_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("t")).first()["t"]
+    folder = Folder(spark, root, as_of=run["d"], cutoff=started, universe=universe)
     forecasts = FORECASTS[run["version"]](folder, epochs)
     # v1 and v3 name symbols by global ticker, v2 by the normalized symbol.
     key = "symbol" if run["version"] == "v2" else "ticker"
@@ -52,7 +55,7 @@ def scheduled_forecast_run(spark: SparkSession, root: str, run_id: int | None =
     counts = forecasts.groupBy("version").agg(F.count(F.lit(1)).alias("symbols"))
     return docs.join(counts, "version").select(
         F.lit(run["run_id"]).cast("bigint").alias("run_id"), "version",
-        F.lit(run["started_at"]).cast("timestamp").alias("started_at"), "symbols", "payload")
+        F.lit(started).cast("timestamp").alias("started_at"), "symbols", "payload")
 
 
 def scheduled_forecast_run_job(spark: SparkSession, root: str) -> DataFrame:

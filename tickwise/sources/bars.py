@@ -193,7 +193,7 @@ def clean_series(spark: SparkSession, root: str, *values: str) -> DataFrame:
 
 
 def point_in_time_bars_job(spark: SparkSession, root: str,
-                           cutoff: str = "2025-06-30 00:00:00") -> DataFrame:
+                           cutoff: str = "2025-06-30 00:00:00+00:00") -> DataFrame:
     return point_in_time(feeds.bar_feed(spark, root), cutoff)
 
 
