@@ -233,3 +233,45 @@ SELECT vendor, symbol, date, fetched_at,
        CAST(floor((epoch_us(close_at) - epoch_us(fetched_at)) / 60000000) AS BIGINT) AS minutes_early
 FROM c WHERE fetched_at < close_at
 """
+
+
+def market_of_series() -> str:
+    """SQL for a series' market: KR for the local vendor and for .KS/.KQ listings, else US."""
+    return "CASE WHEN vendor = 'kr_local' OR symbol RLIKE '[.](KS|KQ)$' THEN 'KR' ELSE 'US' END"
+
+
+def stale_series(bars: DataFrame) -> DataFrame:
+    """Series whose latest bar trails the latest session of their market.
+
+    The market calendar is the set of session dates any series of that market has. A
+    series' lag is the number of calendar sessions after its last bar, read from the
+    calendar ranked newest first, so no series is paired with the calendar.
+    """
+    keyed = bars.select("vendor", "symbol", "date").withColumn("market", F.expr(market_of_series()))
+    last = keyed.groupBy("vendor", "symbol", "market").agg(F.max("date").alias("last_date"))
+    calendar = keyed.select("market", "date").distinct()
+    ranked = calendar.withColumn("_behind", F.expr("row_number() OVER (PARTITION BY market ORDER BY date DESC) - 1"))
+    newest = calendar.groupBy("market").agg(F.max("date").alias("market_last_date"))
+    out = (last.join(ranked.withColumnRenamed("date", "last_date"), ["market", "last_date"])
+           .join(newest, "market"))
+    return out.where("_behind > 0").selectExpr(
+        "vendor", "symbol", "market", "last_date", "market_last_date", "CAST(_behind AS BIGINT) AS sessions_behind")
+
+
+def stale_series_job(spark: SparkSession, root: str) -> DataFrame:
+    return stale_series(clean_bars(feeds.bar_feed(spark, root), values=("close",)))
+
+
+STALE_SERIES_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+k AS (SELECT vendor, symbol, date,
+             CASE WHEN vendor = 'kr_local' OR regexp_matches(symbol, '[.](KS|KQ)$') THEN 'KR' ELSE 'US' END AS market
+      FROM clean),
+last AS (SELECT vendor, symbol, market, MAX(date) AS last_date FROM k GROUP BY ALL),
+cal AS (SELECT DISTINCT market, date FROM k)
+SELECT l.vendor, l.symbol, l.market, l.last_date,
+       (SELECT MAX(date) FROM cal c WHERE c.market = l.market) AS market_last_date,
+       (SELECT COUNT(*) FROM cal c WHERE c.market = l.market AND c.date > l.last_date) AS sessions_behind
+FROM last l
+WHERE (SELECT COUNT(*) FROM cal c WHERE c.market = l.market AND c.date > l.last_date) > 0
+"""
