@@ -3,6 +3,8 @@ import tempfile
 
 import pytest
 
+from tests.oracle import duck
+from tests.pandas_reference import load_tables
 from tickwise.session import build_session, ensure_checkpoint_dir
 
 
@@ -18,3 +20,11 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    """(root, clean bars, index closes) of a data set, read with the reference SQL."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    bars, closes = load_tables(duck(root))
+    return root, bars, closes
