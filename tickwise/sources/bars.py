@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,22 +166,35 @@ def newest(rows: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"b.{c}").alias(c) for c in STORED_COLUMNS])
 
 
-def upsert_bars(spark: SparkSession, path: str, candidates: DataFrame, exists: bool) -> None:
+def stored_bars(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored bars table at ``path``, or None when nothing is stored there yet."""
+    try:
+        return read_bars(spark, path).select(*STORED_COLUMNS)
+    except AnalysisException:
+        return None
+
+
+def upsert_bars(spark: SparkSession, path: str, candidates: DataFrame, work_dir: str) -> None:
     """Merge candidate bars into the stored table: a newer fetch replaces, an older is ignored.
 
-    Only the date partitions the candidates touch are read and rewritten. The merged
-    rows are checkpointed first, since the write replaces the partitions being read.
+    Only the date partitions the candidates touch are read and rewritten. Those dates
+    are bounded by the calendar (one per session day), so they come to the driver and
+    prune the stored partitions at file listing. The merged rows are staged in
+    ``work_dir/staging`` (shared storage, rewritten by each merge) because a job cannot
+    overwrite the files it reads.
     """
     candidates = candidates.select(*STORED_COLUMNS)
-    if exists:
-        # One row per session date: bounded by the calendar, not by the data volume.
-        touched = F.broadcast(candidates.select("date").distinct())
-        stored = read_bars(spark, path).join(touched, "date", "left_semi")
-        merged = newest(stored.unionByName(candidates))
+    touched = [r["date"] for r in candidates.select("date").distinct().collect()]
+    if not touched:
+        return
+    stored = stored_bars(spark, path)
+    if stored is not None:
+        merged = newest(stored.where(F.col("date").isin(touched)).unionByName(candidates))
     else:
         merged = newest(candidates)
-    merged = merged.checkpoint(eager=True)
-    write_bars(merged, path)
+    staging = f"{work_dir.rstrip('/')}/staging"
+    merged.write.mode("overwrite").parquet(staging)
+    write_bars(spark.read.schema(schemas.STORED_BARS).parquet(staging), path)
 
 
 def clean_bars_job(spark: SparkSession, root: str) -> DataFrame:

@@ -11,50 +11,16 @@ late rows are never dropped. Only the date partitions a batch touches are rewrit
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.sources import schemas
-from tickwise.sources.bars import BAR_COLUMNS, latest_fetch, newest, read_bars, write_bars
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
+from tickwise.sources.bars import BAR_COLUMNS, latest_fetch, read_bars, upsert_bars
 
 
 def merge_into_bars(spark: SparkSession, rows: DataFrame, bars_path: str, work_dir: str) -> None:
-    """Merge raw feed rows into the stored bars table at ``bars_path``.
-
-    The merged partitions are staged under ``work_dir`` (shared storage) before they
-    replace the stored ones, since a job cannot overwrite files it is reading; the
-    staging folder is removed afterwards.
-    """
-    candidates = latest_fetch(rows, keep_fetch_id=True)
-    if path_exists(spark, bars_path):
-        # The touched dates are bounded by the calendar (one value per session day), so
-        # they come to the driver and prune the stored partitions at file listing.
-        touched = [r["date"] for r in candidates.select("date").distinct().collect()]
-        if not touched:
-            return
-        stored = read_bars(spark, bars_path).where(F.col("date").isin(touched))
-        merged = newest(stored.unionByName(candidates))
-    else:
-        merged = newest(candidates)
-    staging = f"{work_dir.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staging)
-    write_bars(spark.read.schema(schemas.STORED_BARS).parquet(staging), bars_path)
-    fs, hpath = _fs(spark, staging)
-    fs.delete(hpath, True)
+    """Merge raw feed rows into the stored bars table at ``bars_path``."""
+    upsert_bars(spark, bars_path, latest_fetch(rows, keep_fetch_id=True), work_dir)
 
 
 def start_bar_merge(spark: SparkSession, feed_dir: str, bars_path: str, checkpoint_path: str,
