@@ -127,3 +127,42 @@ def load_tables(con):
     closes = con.execute(INDEX_CLOSES_SQL).fetchdf()
     closes["date"] = pd.to_datetime(closes["date"])
     return bars, closes
+
+
+def return_rows_without_index(g):
+    """The return ensemble's rows when no index data exists: no join, no carrying."""
+    p = g.close.ffill()
+    g["target"] = 100 * (p.shift(-1) / p - 1)
+    up, down = gains(g.close)
+    G, L = up.ewm(alpha=1 / 14, adjust=False).mean(), down.ewm(alpha=1 / 14, adjust=False).mean()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        g["rsi"] = 100 - 100 / (1 + G / L)
+    g.loc[(G == 0) & (L == 0), "rsi"] = np.nan
+    g["gap"] = 100 * (g.open / g.close.shift(1) - 1)
+    g["dow"] = g.date.dt.weekday
+    g["macd"] = macd(g.close)
+    g["momentum_5"] = 100 * (p / p.shift(5) - 1)
+    g = g.dropna(subset=["rsi", "gap", "dow", "macd", "momentum_5", "target"])
+    return g if len(g) >= 16 else g.iloc[0:0]
+
+
+def scaled(rows, cols):
+    """Each column standardized per symbol: population deviation, 1 when constant."""
+    out = rows.copy()
+    for c in cols:
+        g = rows.groupby("symbol")[c]
+        mean = g.transform("mean")
+        std = g.transform(lambda x: x.std(ddof=0))
+        const = g.transform("min") == g.transform("max")
+        out[c] = (rows[c] - mean) / std.where(~const, 1.0)
+    return out
+
+
+def windows(rows, features, label, n):
+    """{(symbol, date): (x, y)} for each row i >= n: rows i-n..i-1 flattened, row i's label."""
+    out = {}
+    for sym, g in rows.sort_values(["symbol", "date"]).groupby("symbol"):
+        feats = g[features].to_numpy(dtype=float)
+        for i in range(n, len(g)):
+            out[(sym, g.date.iloc[i])] = (feats[i - n:i].ravel(), float(g[label].iloc[i]))
+    return out

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from tests.pandas_reference import (direction_rows, lookback, market_returns, per_symbol, pullback_rows,
-                                    return_rows, routed)
+                                    return_rows, return_rows_without_index, routed, scaled, windows)
 from tickwise.plans import datasets
 
 
@@ -43,17 +43,6 @@ def test_direction_features(spark, tables):
     compare(datasets.features_direction_job(spark, root), want, cols)
 
 
-def _scaled(rows, cols):
-    out = rows.copy()
-    for c in cols:
-        g = rows.groupby("symbol")[c]
-        mean = g.transform("mean")
-        std = g.transform(lambda x: x.std(ddof=0))
-        const = g.transform("min") == g.transform("max")
-        out[c] = (rows[c] - mean) / std.where(~const, 1.0)
-    return out
-
-
 def test_scaler_stats_and_standardized_rows(spark, tables):
     root, bars, _ = tables
     rows = per_symbol(lookback(bars, months=24, min_bars=60), pullback_rows)
@@ -65,14 +54,14 @@ def test_scaler_stats_and_standardized_rows(spark, tables):
         mine = got[got.column == c].set_index("symbol").sort_index()
         assert list(mine.index) == list(want.index)
         assert np.allclose(mine["mean"], want["mean"], rtol=1e-9) and np.allclose(mine["scale"], want["scale"], rtol=1e-9)
-    z = _scaled(rows, cols).rename(columns={c: c + "_z" for c in cols})
+    z = scaled(rows, cols).rename(columns={c: c + "_z" for c in cols})
     compare(datasets.standardized_features_job(spark, root), z, [c + "_z" for c in cols])
 
 
 def test_training_windows_and_split(spark, tables):
     root, bars, closes = tables
     rows = per_symbol(lookback(bars, months=24, min_bars=60), pullback_rows)
-    z = _scaled(rows, ["rsi", "macd", "dist", "spike", "target"]).sort_values(["symbol", "date"])
+    z = scaled(rows, ["rsi", "macd", "dist", "spike", "target"]).sort_values(["symbol", "date"])
     want = {}
     for sym, g in z.groupby("symbol"):
         feats = g[["rsi", "macd", "dist", "spike"]].to_numpy()
@@ -110,3 +99,42 @@ def test_class_mean_return(spark, tables):
     assert list(got.index) == list(want.index)
     for c in ["up_mean", "down_mean", "up_rows", "down_rows"]:
         assert np.allclose(got[c].astype(float), want[c].astype(float), equal_nan=True), c
+
+
+def _same_windows(got_rows, want):
+    assert len(got_rows) == len(want)
+    for r in got_rows:
+        x, y = want[(r.symbol, pd.Timestamp(r.date))]
+        assert np.allclose(r.x, x, rtol=1e-7, atol=1e-9) and abs(r.y - y) < 1e-7
+
+
+def test_return_features_without_index(spark, tables):
+    root, bars, _ = tables
+    want = per_symbol(lookback(bars, months=36, min_bars=50), return_rows_without_index)
+    compare(datasets.features_return_no_index_job(spark, root), want,
+            ["rsi", "gap", "dow", "macd", "momentum_5", "target"])
+
+
+def test_ensemble_and_direction_sequences(spark, tables):
+    root, bars, closes = tables
+    market = market_returns(closes, 36)
+    ret = per_symbol(lookback(bars, months=36, min_bars=50), lambda g: return_rows(g, market))
+    feats = ["rsi", "gap", "dow", "macd", "momentum_5", "kospi", "sp500", "vix", "sox_semi"]
+    z = scaled(ret, feats + ["target"])
+    _same_windows(datasets.ensemble_sequences_job(spark, root).collect(), windows(z, feats, "target", 15))
+    dirs = per_symbol(routed(bars), direction_rows)
+    dfeats = ["sma_20", "macd", "momentum_5", "gap", "dow", "pct_b", "obv_roc", "vol_osc"]
+    zd = scaled(dirs, dfeats)
+    _same_windows(datasets.direction_sequences_job(spark, root).collect(), windows(zd, dfeats, "cls", 15))
+
+
+def test_inference_windows(spark, tables):
+    root, bars, _ = tables
+    rows = per_symbol(lookback(bars, months=24, min_bars=60), pullback_rows)
+    z = scaled(rows, ["rsi", "macd", "dist", "spike", "target"]).sort_values(["symbol", "date"])
+    got = {r.symbol: r for r in datasets.inference_windows_job(spark, root).collect()}
+    assert set(got) == set(z.symbol)
+    for sym, g in z.groupby("symbol"):
+        tail = g.tail(10)
+        assert pd.Timestamp(got[sym].end_date) == tail.date.iloc[-1]
+        assert np.allclose(got[sym].x, tail[["rsi", "macd", "dist", "spike"]].to_numpy().ravel(), rtol=1e-7, atol=1e-9)
