@@ -50,10 +50,11 @@ def scheduled_forecast_run(spark: SparkSession, root: str, run_id: int | None =
     # v1 and v3 name symbols by global ticker, v2 by the normalized symbol.
     key = "symbol" if run["version"] == "v2" else "ticker"
     listed = F.broadcast(universe.select(F.col(key).alias("symbol")).distinct())
-    forecasts = st.cut_lineage(forecasts.join(listed, "symbol", "left_semi"))
-    docs = sc.payloads(forecasts.select("version", "symbol", "pred_price", "expected_return", "confidence"))
-    counts = forecasts.groupBy("version").agg(F.count(F.lit(1)).alias("symbols"))
-    return docs.join(counts, "version").select(
+    forecasts = forecasts.join(listed, "symbol", "left_semi")
+    entries = sc.payload_entries(forecasts.select("version", "symbol", "pred_price", "expected_return", "confidence"))
+    docs = entries.groupBy("version").agg(sc.payload_document().alias("payload"),
+                                          F.count(F.lit(1)).alias("symbols"))
+    return docs.select(
         F.lit(run["run_id"]).cast("bigint").alias("run_id"), "version",
         F.lit(started).cast("timestamp").alias("started_at"), "symbols", "payload")
 

@@ -24,6 +24,7 @@ from tickwise.operators.training import train_members
 from tickwise.operators.windows import add
 from tickwise.plans.datasets import STRATEGIES, Folder
 
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint to the shared folder named by ``spark.checkpoint.dir`` when one is set."""
     if df.sparkSession.sparkContext.getCheckpointDir():
