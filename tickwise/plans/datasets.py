@@ -41,13 +41,18 @@ class Folder:
 
     ``cutoff`` restricts the feeds to what was known at an instant (bars landed and
     index closes fetched by then); ``universe`` (``ticker, symbol`` rows) restricts the
-    bars to the listed tickers and their local-vendor codes.
+    bars to the listed tickers and their local-vendor codes. With ``bars_path`` the
+    bars come from a stored, date-partitioned bars table (as the streaming merge keeps
+    it) instead of the raw feed, so a lookback prunes date partitions at listing and
+    skips the latest-fetch aggregation.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF, cutoff=None,
-                 universe: DataFrame | None = None):
+                 universe: DataFrame | None = None, bars_path: str | None = None):
+        if bars_path is not None and cutoff is not None:
+            raise ValueError("a stored bars table holds current bars only; use the feed for a cutoff")
         self.spark, self.root, self.as_of = spark, root, as_of
-        self.cutoff, self.universe = cutoff, universe
+        self.cutoff, self.universe, self.bars_path = cutoff, universe, bars_path
         self._bars = None
         self._closes = None
 
@@ -62,14 +67,26 @@ class Folder:
             feed = feed.join(listed, "symbol", "left_semi")
         return feed
 
+    def _stored(self) -> DataFrame:
+        bars = src.read_bars(self.spark, self.bars_path).select(*src.BAR_COLUMNS)
+        if self.universe is not None:
+            listed = F.broadcast(self.universe.selectExpr("ticker AS symbol").unionByName(
+                self.universe.selectExpr("symbol")).distinct())
+            bars = bars.join(listed, "symbol", "left_semi")
+        return bars
+
     def bars(self) -> DataFrame:
         if self._bars is None:
-            self._bars = src.clean_bars(self.feed())
+            self._bars = self._stored() if self.bars_path else src.clean_bars(self.feed())
         return self._bars
 
     def window_bars(self, version: str) -> DataFrame:
-        """Clean bars of the feed rows that can fall in the strategy's window."""
+        """Clean bars that can fall in the strategy's window."""
         s = STRATEGIES[version]
+        if self.bars_path:
+            start = src.window_start(self.as_of, days=src.ROUTED_SPAN_DAYS) if version == "v2" \
+                else src.window_start(self.as_of, months=s.months)
+            return self._stored().where(f"date >= DATE'{start}' AND date <= DATE'{self.as_of}'")
         if version == "v2":
             return src.clean_bars(src.feed_window(self.feed(), self.as_of, days=src.ROUTED_SPAN_DAYS))
         return src.clean_bars(src.feed_window(self.feed(), self.as_of, months=s.months))

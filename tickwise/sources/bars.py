@@ -79,6 +79,19 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)[:10])
 
 
+def window_start(as_of, months: int | None = None, days: int | None = None) -> dt.date:
+    """A date on or before the first session date of a trailing window ending at ``as_of``.
+
+    For months it is the first day of the month that many months back, which is never
+    after ``add_months``; the exact cut is applied to the session date later.
+    """
+    end = _as_date(as_of)
+    if months is not None:
+        y, m = divmod(end.year * 12 + end.month - 1 - months, 12)
+        return dt.date(y, m + 1, 1)
+    return end - dt.timedelta(days=days)
+
+
 def feed_window(feed: DataFrame, as_of, months: int | None = None, days: int | None = None) -> DataFrame:
     """Feed rows that can fall in a trailing window of session dates.
 
@@ -87,11 +100,7 @@ def feed_window(feed: DataFrame, as_of, months: int | None = None, days: int | N
     which can then skip row groups outside it. The exact date cut comes later.
     """
     end = _as_date(as_of)
-    if months is not None:
-        y, m = divmod(end.year * 12 + end.month - 1 - months, 12)
-        start = dt.date(y, m + 1, 1)
-    else:
-        start = end - dt.timedelta(days=days)
+    start = window_start(end, months=months, days=days)
     lo = dt.datetime.combine(start - dt.timedelta(days=1), dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=2), dt.time())
     return feed.where(f"bar_ts >= TIMESTAMP'{lo:%Y-%m-%d %H:%M:%S}+00:00' "
