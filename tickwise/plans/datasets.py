@@ -29,6 +29,9 @@ class Strategy:
     window: int
 
 
+# Largest ticker list joined by broadcast; longer lists take a shuffled semi-join.
+BROADCAST_LIST_ROWS = 100_000
+
 STRATEGIES = {
     "v1": Strategy("v1", 36, 50, 16, 15),
     "v2": Strategy("v2", 12, 100, 16, 15),
@@ -61,18 +64,19 @@ class Folder:
         if self.cutoff is not None:
             feed = feed.where(F.col("landed_at") <= F.lit(self.cutoff).cast("timestamp"))
         if self.universe is not None:
-            # One run's list: at most a few hundred tickers.
-            listed = F.broadcast(self.universe.selectExpr("ticker AS symbol").unionByName(
-                self.universe.selectExpr("symbol")).distinct())
-            feed = feed.join(listed, "symbol", "left_semi")
+            feed = feed.join(self._listed(), "symbol", "left_semi")
         return feed
 
+    def _listed(self) -> DataFrame:
+        """The run's tickers and codes; broadcast when the list is small, as lists are."""
+        listed = self.universe.selectExpr("ticker AS symbol").unionByName(
+            self.universe.selectExpr("symbol")).distinct()
+        return F.broadcast(listed) if listed.count() <= BROADCAST_LIST_ROWS else listed
+
     def _stored(self) -> DataFrame:
         bars = src.read_bars(self.spark, self.bars_path).select(*src.BAR_COLUMNS)
         if self.universe is not None:
-            listed = F.broadcast(self.universe.selectExpr("ticker AS symbol").unionByName(
-                self.universe.selectExpr("symbol")).distinct())
-            bars = bars.join(listed, "symbol", "left_semi")
+            bars = bars.join(self._listed(), "symbol", "left_semi")
         return bars
 
     def bars(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import scoring as sc
 from tickwise.plans import strategies as st
-from tickwise.plans.datasets import Folder
+from tickwise.plans.datasets import BROADCAST_LIST_ROWS, Folder
 from tickwise.plans.runs import run_day_gate, run_universe
 from tickwise.sources import feeds
 from tickwise.sources.bars import sql_local_date
@@ -49,7 +49,9 @@ def scheduled_forecast_run(spark: SparkSession, root: str, run_id: int | None =
     forecasts = FORECASTS[run["version"]](folder, epochs)
     # v1 and v3 name symbols by global ticker, v2 by the normalized symbol.
     key = "symbol" if run["version"] == "v2" else "ticker"
-    listed = F.broadcast(universe.select(F.col(key).alias("symbol")).distinct())
+    listed = universe.select(F.col(key).alias("symbol")).distinct()
+    if listed.count() <= BROADCAST_LIST_ROWS:
+        listed = F.broadcast(listed)
     forecasts = forecasts.join(listed, "symbol", "left_semi")
     entries = sc.payload_entries(forecasts.select("version", "symbol", "pred_price", "expected_return", "confidence"))
     docs = entries.groupBy("version").agg(sc.payload_document().alias("payload"),

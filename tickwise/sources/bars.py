@@ -175,6 +175,11 @@ def newest(rows: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"b.{c}").alias(c) for c in STORED_COLUMNS])
 
 
+# Most session dates listed literally for partition pruning (about 270 years of days);
+# a batch touching more dates joins against them instead.
+MAX_LISTED_DATES = 100_000
+
+
 def stored_bars(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored bars table at ``path``, or None when nothing is stored there yet."""
     try:
@@ -187,20 +192,24 @@ def upsert_bars(spark: SparkSession, path: str, candidates: DataFrame, work_dir:
     """Merge candidate bars into the stored table: a newer fetch replaces, an older is ignored.
 
     Only the date partitions the candidates touch are read and rewritten. Those dates
-    are bounded by the calendar (one per session day), so they come to the driver and
-    prune the stored partitions at file listing. The merged rows are staged in
+    are bounded by the calendar (one per session day), so up to ``MAX_LISTED_DATES`` of
+    them come to the driver and prune the stored partitions at file listing; beyond
+    that the stored table is semi-joined with them. The merged rows are staged in
     ``work_dir/staging`` (shared storage, rewritten by each merge) because a job cannot
     overwrite the files it reads.
     """
     candidates = candidates.select(*STORED_COLUMNS)
-    touched = [r["date"] for r in candidates.select("date").distinct().collect()]
+    dates = candidates.select("date").distinct()
+    touched = [r["date"] for r in dates.limit(MAX_LISTED_DATES + 1).collect()]
     if not touched:
         return
     stored = stored_bars(spark, path)
-    if stored is not None:
+    if stored is None:
+        merged = newest(candidates)
+    elif len(touched) <= MAX_LISTED_DATES:
         merged = newest(stored.where(F.col("date").isin(touched)).unionByName(candidates))
     else:
-        merged = newest(candidates)
+        merged = newest(stored.join(dates, "date", "left_semi").unionByName(candidates))
     staging = f"{work_dir.rstrip('/')}/staging"
     merged.write.mode("overwrite").parquet(staging)
     write_bars(spark.read.schema(schemas.STORED_BARS).parquet(staging), path)
