@@ -26,5 +26,7 @@ def data_root():
 def tables(request):
     """(root, clean bars, index closes) of a data set, read with the reference SQL."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} data set under TEST_DATA_DIR")
     bars, closes = load_tables(duck(root))
     return root, bars, closes
