@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.plans.runs import run_universe
+from tickwise.plans.runs import LIST_STATE_SQL, UNIVERSE_CTES_SQL, run_universe
 from tickwise.sources import feeds
 from tickwise.sources.bars import session_date, sql_local_date
 
@@ -141,9 +141,4 @@ GROUP BY q.run_id, q.symbol, q.version
 """
 
 
-def _reference_sql() -> str:
-    from tickwise.plans.runs import _LIST_STATE, _UNIVERSE_CTES
-    return _LIST_STATE + _UNIVERSE_CTES + UNIVERSE_BAR_COVERAGE_SQL_TAIL
-
-
-UNIVERSE_BAR_COVERAGE_SQL = _reference_sql()
+UNIVERSE_BAR_COVERAGE_SQL = LIST_STATE_SQL + UNIVERSE_CTES_SQL + UNIVERSE_BAR_COVERAGE_SQL_TAIL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import finite_or_null, local_date
 from tickwise.sources import feeds
-from tickwise.sources.bars import CLEAN_BARS_SQL, clean_bars, session_date
+from tickwise.sources.bars import CLEAN_BARS_SQL, clean_bars, latest_fetch, session_date, write_bars
 
 PRICES = ["open", "high", "low", "close"]
 
@@ -77,7 +77,6 @@ def bar_quarantine(feed: DataFrame) -> DataFrame:
 
 def write_quarantine(feed: DataFrame, quarantine_path: str, bars_path: str) -> None:
     """Write quarantined rows to their own table and the valid rows' clean bars to the bars table."""
-    from tickwise.sources.bars import latest_fetch, write_bars
     valid, bad = split_quarantine(feed)
     bad.write.mode("overwrite").parquet(quarantine_path)
     write_bars(latest_fetch(valid, keep_fetch_id=True), bars_path)
@@ -98,7 +97,6 @@ def provisional_bars(bars: DataFrame) -> DataFrame:
 
 
 def provisional_bars_job(spark: SparkSession, root: str) -> DataFrame:
-    from tickwise.sources.bars import latest_fetch
     bars = latest_fetch(feeds.bar_feed(spark, root), carry=("tz",)).withColumnRenamed("tz", "_tz")
     return provisional_bars(bars)
 
