@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from tickwise.plans import feed_reports as fr
 from tickwise.sources import bars as src
 from tickwise.sources import feeds
 from tickwise.sources.schemas import BAR_FEED
@@ -56,3 +57,15 @@ def test_unusable_prices_become_null(spark):
     rows = _feed(spark, [(1, 6, float("nan"), 5), (1, 7, 0.0, 5), (1, 8, -3.0, 5), (1, 9, 5.0, 5)])
     got = {r.date.day: r.close for r in src.clean_bars(rows).collect()}
     assert got == {6: None, 7: None, 8: None, 9: 5.0}
+
+
+def test_quarantine_sink_splits_rows(spark, data_root):
+    base = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp")
+    feed = feeds.bar_feed(spark, data_root)
+    fr.write_quarantine(feed, os.path.join(base, "quarantine"), os.path.join(base, "bars"))
+    bad = spark.read.parquet(os.path.join(base, "quarantine"))
+    assert bad.count() == fr.bar_quarantine(feed).count() > 0
+    valid, _ = fr.split_quarantine(feed)
+    stored = current_bars(spark, os.path.join(base, "bars"))
+    assert stored.exceptAll(src.clean_bars(valid)).count() == 0
+    assert stored.where("close IS NULL OR open IS NULL").count() == 0
