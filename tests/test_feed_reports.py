@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tickwise.plans.feed_reports import fetch_load_by_symbol, late_landing_fetches
+from tickwise.plans.feed_reports import fetch_load_by_symbol, late_landing_fetches, provisional_bars
 from tickwise.sources.schemas import BAR_FEED
 
 UTC = dt.timezone.utc
@@ -31,3 +31,15 @@ def test_load_counts_repeats_once_in_distinct_rows(spark):
     feed = _rows(spark, [(1, 5, 3), (2, 5, 1)])
     r = fetch_load_by_symbol(feed).first()
     assert (r.fetches, r.rows, r.distinct_rows, r.bars, r.redundant) == (2, 4, 2, 1, 1)
+
+
+def test_provisional_bars_count_whole_minutes_before_the_close(spark):
+    # made-up current bars: New York closes at 16:00 local (21:00 UTC in winter)
+    close_utc = dt.datetime(2024, 1, 8, 21, 0, tzinfo=UTC)
+    rows = [("global", "ABCD", dt.date(2024, 1, 8), close_utc - dt.timedelta(minutes=90, seconds=30),
+             "America/New_York"),
+            ("global", "EFGH", dt.date(2024, 1, 8), close_utc, "America/New_York"),
+            ("kr_local", "123456", dt.date(2024, 1, 8), dt.datetime(2024, 1, 8, 6, 29, tzinfo=UTC), None)]
+    bars = spark.createDataFrame(rows, "vendor string, symbol string, date date, fetched_at timestamp, _tz string")
+    got = {r.symbol: r.minutes_early for r in provisional_bars(bars).collect()}
+    assert got == {"ABCD": 90, "123456": 1}
