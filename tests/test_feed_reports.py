@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from tickwise.plans.feed_reports import fetch_load_by_symbol, late_landing_fetches, provisional_bars
+from tickwise.plans.feed_reports import (fetch_load_by_symbol, late_landing_fetches, provisional_bars,
+                                         vendor_close_reconciliation)
 from tickwise.sources.schemas import BAR_FEED
 
 UTC = dt.timezone.utc
@@ -43,3 +44,14 @@ def test_provisional_bars_count_whole_minutes_before_the_close(spark):
     bars = spark.createDataFrame(rows, "vendor string, symbol string, date date, fetched_at timestamp, _tz string")
     got = {r.symbol: r.minutes_early for r in provisional_bars(bars).collect()}
     assert got == {"ABCD": 90, "123456": 1}
+
+
+def test_vendor_reconciliation_codes_and_missing_closes(spark):
+    # made-up closes of two codes from both vendors
+    day = dt.date(2024, 1, 8)
+    rows = [("global", "123456.KS", day, 100.0), ("kr_local", "123456", day, 100.0),
+            ("global", "654321.KQ", day, None), ("kr_local", "654321", day, 50.0),
+            ("global", "ABCD", day, 10.0)]
+    bars = spark.createDataFrame(rows, "vendor string, symbol string, date date, close double")
+    got = {r.code: (r.matches, r.abs_diff) for r in vendor_close_reconciliation(bars).collect()}
+    assert got == {"123456": (True, 0.0), "654321": (False, None)}
