@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import near_copies, sharding
+from tickwise.llm import near_copies, packing, sentence_pieces, sharding
 from tickwise.llm.frames import table
 from tickwise.session import fresh_folder
 
@@ -23,3 +25,25 @@ def sharding_job(spark: SparkSession, root: str) -> DataFrame:
     return shards.select("doc_id", sharding.text_bytes(F.col("text")).alias("size"), F.crc32("text").alias("text_crc32"),
                          F.lit("key").alias("law"), "shard", "slot",
                          sharding.shard_of(F.col("doc_id"), 17).alias("grown_shard"))
+
+
+def packed_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents' tokens, placed in sequences of 1,024, with each piece's checksum."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return (packing.pack_pieces(pieces)
+            .select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
+
+
+def packing_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens."""
+    return packed_documents(table(spark, root, "documents"))
+
+
+def sentence_pieces_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids and the text they decode to, as digests."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = sentence_pieces.encode_and_decode(table(spark, root, "documents"), path)
+    return rows.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
