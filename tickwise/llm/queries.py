@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import near_copies, packing, sentence_pieces, sharding
+from tickwise.llm import near_copies, packing, quality, sentence_pieces, sharding, toxicity, vector_search
 from tickwise.llm.frames import table
+from tickwise.llm.labelled import held_out
 from tickwise.session import fresh_folder
 
 
@@ -47,3 +48,25 @@ def sentence_pieces_job(spark: SparkSession, root: str, tokenizers: str | None =
     return rows.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, from voters on words and patterns."""
+    docs = table(spark, root, "documents")
+    model = toxicity.fit_toxicity(docs, table(spark, root, "labels"))
+    return (docs.select("doc_id", held_out("doc_id").alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, from its statistics."""
+    docs = table(spark, root, "documents")
+    model = quality.fit_quality(docs, table(spark, root, "labels"))
+    return (docs.select("doc_id", held_out("doc_id").alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    found = vector_search.top_scores(table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
