@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import near_copies, packing, quality, sentence_pieces, sharding, toxicity, vector_search
-from tickwise.llm.frames import table
+from tickwise.llm import (licenses, near_copies, packing, personal_data, quality, sentence_pieces, sharding, toxicity,
+                          vector_search, winnowing)
+from tickwise.llm.frames import stored, table
 from tickwise.llm.labelled import held_out
 from tickwise.session import fresh_folder
 
@@ -70,3 +71,26 @@ def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     found = vector_search.top_scores(table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of the base kinds and the places of all spans."""
+    found = personal_data.personal_spans(table(spark, root, "documents"))
+    joined = "array_join(transform({0}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(F.expr(joined.format("base")), 256).alias("base_sha256"),
+                        F.expr(joined.format("spans")).alias("spans"))
+
+
+def fingerprint_job(spark: SparkSession, root: str) -> DataFrame:
+    """Winnowed fingerprints of every document and of its edited text, with their likeness."""
+    prints = winnowing.edited_fingerprints(table(spark, root, "documents"))
+    prints = stored(prints.withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited"), "winnowed")
+    return winnowing.with_likeness(prints).select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256", winnowing.as_text("fingerprint").alias("fingerprint"),
+        winnowing.as_text("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def license_job(spark: SparkSession, root: str) -> DataFrame:
+    """License notices found in all documents."""
+    return licenses.license_matches(table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
