@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing, in SQL functions only.
 
-Every ``gram`` characters in a row have a hash. Of each ``window`` hashes in a row the
-smallest is kept with its position, the rightmost on ties, so two texts that share
-``gram + window - 1`` characters in a row share a fingerprint hash.
+Every ``gram`` words in a row have a hash. Of each ``window`` hashes in a row the smallest
+is kept with its position, the rightmost on ties, so two texts that share
+``gram + window - 1`` words in a row share a fingerprint hash.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.frames import stored
 
-GRAM = 10
+GRAM = 4
 #: Hashes per window, a power of two.
-WINDOW = 64
+WINDOW = 8
 #: Bits of a window's key that hold the position, counted down so that the rightmost is smallest.
 PLACE_BITS = 30
 
@@ -22,26 +22,28 @@ PLACE_BITS = 30
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> Column:
     """SQL for the fingerprint of a text: ``array<struct<hash int, position int>>`` by position.
 
-    A shorter text than ``gram`` is one gram, an empty text has none; fewer hashes than a
-    window give the smallest. Positions count characters from 0.
+    Words are what stands between spaces, and positions count them from 0. Texts with fewer
+    words than ``gram``, the empty one included, are one gram; fewer hashes than a window
+    give the smallest.
     """
     last = (1 << PLACE_BITS) - 1
-    grams = f"if(char_length({text}) < {gram}, filter(array({text}), g -> g != ''), " \
-            f"regexp_extract_all({text}, '(?s)(?=(.{{{gram}}})).', 1))"
-    keys = f"transform({grams}, (g, i) -> shiftleft(shiftrightunsigned(xxhash64(g), 33), {PLACE_BITS}) + {last} - i)"
+    following = "".join(f", get(words, i + {n})" for n in range(1, gram))
+    keys = (f"transform(array(transform(split({text}, ' '), w -> xxhash64(w))), words -> slice(transform(words, (w, i) -> "
+            f"shiftleft(shiftrightunsigned(xxhash64(w{following}), 33), {PLACE_BITS}) + {last} - i), 1, "
+            f"greatest(size(words) - {gram - 1}, 1)))")
     # After steps of 1, 2, 4 ... each place holds the smallest key of the window that starts there.
     smallest, step = "keys", 1
     while step < window:
         smallest = f"transform(array({smallest}), m -> zip_with(m, slice(m, {step + 1}, size(m)), (a, b) -> least(a, b)))[0]"
         step *= 2
-    kept = f"array_distinct(slice({smallest}, 1, greatest(size(keys) - {window - 1}, least(size(keys), 1))))"
+    kept = f"array_distinct(slice({smallest}, 1, greatest(size(keys) - {window - 1}, 1)))"
     each = f"k -> named_struct('hash', cast(shiftright(k, {PLACE_BITS}) as int), 'position', cast({last} - (k & {last}) as int))"
-    return F.expr(f"transform(array({keys}), keys -> transform({kept}, {each}))[0]")
+    return F.expr(f"transform({keys}, keys -> transform({kept}, {each}))[0]")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of distinct hashes that two fingerprints have in common; 1 if both have none."""
-    return F.expr(f"coalesce(size(array_intersect({a}.hash, {b}.hash)) / nullif(size(array_union({a}.hash, {b}.hash)), 0), 1D)")
+    """Share of distinct hashes that two fingerprints have in common."""
+    return F.expr(f"size(array_intersect({a}.hash, {b}.hash)) / size(array_union({a}.hash, {b}.hash))")
 
 
 def as_text(fingerprint: str) -> Column:
