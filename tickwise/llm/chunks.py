@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Distinct chunks that a task remembers before it starts its table anew.
-TABLE_ROWS = 400_000
+TABLE_ROWS = 1_000_000
 
 
 class ChunkTable(dict):

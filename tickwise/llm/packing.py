@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ from tickwise.llm.frames import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
-#: White space with the text up to the next: byte-level tokens never reach across its start.
-SPACED_WORD = f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+#: White space with the letters, or else the text, that follow: byte-level tokens never reach across its ends.
+SPACED_WORD = rf"[{WHITE_SPACE}]*[^\W\d_]+(?!\w)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+#: How byte-level vocabularies split text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Documents that pass from Python to Spark at once.
 BATCH_DOCS = 512
 #: Pieces of one length that are ranked together.
@@ -42,6 +45,28 @@ def cut_pattern(spec: dict) -> str | None:
     return SPACED_WORD if byte_level and not spec.get("normalizer") and not spaced else None
 
 
+def encoder(text: str) -> Callable[[str], list[int]]:
+    """Encode by the tokenizer file ``text``.
+
+    Where a byte-level vocabulary numbers its tokens in merge order, tiktoken gives the same
+    ids from it several times faster; any other file goes to the tokenizers library.
+    """
+    spec = json.loads(text)
+    vocabulary, special = spec["model"].get("vocab"), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    merged = [vocabulary.get("".join(m if isinstance(m, list) else m.split(" ")), -1) for m in spec["model"].get("merges", [])]
+    if not cut_pattern(spec) or merged != sorted(merged) or min(merged, default=-1) < 0:
+        tokenizer = Tokenizer.from_str(text)
+        return lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids
+    # Vocabulary files write printable bytes as themselves and the others as characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return lambda chunk: (fast.encode(chunk, allowed_special="all") if any(t in chunk for t in special)
+                          else fast.encode_ordinary(chunk))
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 1024, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, start, length, doc_tokens, ids``: every document's tokens in pieces.
@@ -58,8 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 10
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        table = ChunkTable(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids, pattern)
+        table = ChunkTable(encoder(shared.value), pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_DOCS):
                 part = batch.slice(at, BATCH_DOCS)
