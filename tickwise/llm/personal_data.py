@@ -71,11 +71,12 @@ def with_spans(texts: DataFrame) -> DataFrame:
         texts = texts.withColumn(f"_{kind}", F.expr(f"transform({matches(pattern, holds, check)}, "
                                                     f"x -> named_struct('kind', '{kind}', 'start', x.start, 'end', x.end))"))
     votes = " + ".join(f"if({rule}, {1 << i}, 0)" for i, rule in enumerate(LABELERS))
-    free = "not exists(base, b -> b.start < x.end and x.start < b.end)"
+    free = "not exists(known, b -> b.start < x.end and x.start < b.end)"
     holds = "text rlike '[0-9][0-9 ().-]{5}|[=:]'"
     return (texts.withColumn("base", F.concat(*(f"_{kind}" for kind, *_ in BASE))).drop(*(f"_{kind}" for kind, *_ in BASE))
-            .withColumn("candidates", F.expr(f"transform({matches(CANDIDATE, holds, free)}, "
-                                             f"x -> named_struct('start', x.start, 'end', x.end, 'votes', {votes}))")))
+            .withColumn("candidates", F.expr(
+                f"transform(array(base), known -> transform({matches(CANDIDATE, holds, free)}, "
+                f"x -> named_struct('start', x.start, 'end', x.end, 'votes', {votes})))[0]")))
 
 
 def accepted_votes(counts: dict[int, int], turns: int = 50) -> list[int]:
