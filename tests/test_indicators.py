@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from tickwise.operators import indicators as ind
 from tickwise.operators.windows import Series, with_ewm_adjusted, with_ewm_recursive, with_row_index
@@ -50,35 +49,47 @@ def test_macd_rsi_obv_hand_case(spark):
 def test_exponential_averages_with_a_gap(spark):
     rows = [("A", dt.date(2024, 1, 1 + i), x) for i, x in enumerate([1.0, None, 3.0])]
     df = with_row_index(spark.createDataFrame(rows, "symbol string, date date, x double"), S)
-    df = with_ewm_adjusted(df, "x", 0.25, "adj", S)
+    df = with_ewm_adjusted(df, {"adj": ("x", 0.25)}, S)
     df = with_ewm_recursive(df, {"rec": "x"}, 0.25, S)
     close_to(column(df, "adj"), [1, 1, 2.28])
     close_to(column(df, "rec"), [1, 1, 1.615385])
 
 
-def test_long_series_matches_pandas_across_anchor_blocks(spark):
-    n = 5000
+def test_averages_of_long_series_match_pandas(spark):
+    # 15,000 rows, some missing, with one gap of 8,500 rows; longer than any block of the sums
+    n = 15_000
     rng = np.random.default_rng(1)
-    x = np.cumsum(rng.normal(size=n)) + 100
+    x = np.cumsum(rng.normal(size=n)) + 1000
     x[rng.random(n) < 0.05] = np.nan
-    dates = pd.date_range("1990-01-01", periods=n).date
+    x[3_000:11_500] = np.nan
+    dates = pd.date_range("1970-01-01", periods=n).date
     rows = [("L", d, None if math.isnan(v) else float(v)) for d, v in zip(dates, x)]
     df = with_row_index(spark.createDataFrame(rows, "symbol string, date date, x double"), S)
-    df = with_ewm_adjusted(df, "x", 2 / 13, "adj", S)
+    df = with_ewm_adjusted(df, {"fast": ("x", 2 / 13), "slow": ("x", 2 / 27)}, S)
     df = with_ewm_recursive(df, {"rec": "x"}, 1 / 14, S)
     got = df.orderBy("date").toPandas()
-    want_adj = pd.Series(x).ewm(span=12, adjust=True).mean().to_numpy()
-    want_rec = pd.Series(x).ewm(alpha=1 / 14, adjust=False).mean().to_numpy()
-    assert np.nanmax(np.abs(got["adj"].to_numpy() - want_adj) / np.abs(want_adj)) < 1e-12
-    assert np.nanmax(np.abs(got["rec"].to_numpy() - want_rec) / np.abs(want_rec)) < 1e-11
-
-
-def test_series_longer_than_the_limit_fails_loudly(spark):
-    # alpha 0.9 decays fast: one anchor block covers about 280 rows
-    rows = [("L", dt.date(2000, 1, 1) + dt.timedelta(days=i), 1.0) for i in range(400)]
-    df = with_row_index(spark.createDataFrame(rows, "symbol string, date date, x double"), S)
-    with pytest.raises(Exception):
-        with_ewm_adjusted(df, "x", 0.9, "adj", S, max_rows=5).collect()
+    series = pd.Series(x)
+    want = {"fast": series.ewm(span=12).mean(), "slow": series.ewm(span=26).mean(),
+            "rec": series.ewm(alpha=1 / 14, adjust=False).mean()}
+    for name, values in want.items():
+        np.testing.assert_allclose(got[name].to_numpy(dtype=float), values.to_numpy(), rtol=1e-11)
+
+
+def test_indicators_of_long_series_match_pandas(spark):
+    n = 15_000
+    close = pd.Series(np.cumsum(np.random.default_rng(2).normal(size=n)) + 1000)
+    rows = [("L", d, float(c)) for d, c in zip(pd.date_range("1970-01-01", periods=n).date, close)]
+    df = ind.with_macd(spark.createDataFrame(rows, "symbol string, date date, close double"), S)
+    df = ind.with_rsi_adjusted(ind.with_rsi_recursive(df, S, name="rsi_r"), S, name="rsi_a")
+    assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = df.orderBy("date").toPandas()
+    gain, loss = close.diff().clip(lower=0), (-close.diff()).clip(lower=0)
+    want = {"macd": close.ewm(span=12).mean() - close.ewm(span=26).mean()}
+    for name, adjust in (("rsi_r", False), ("rsi_a", True)):
+        g, lo = (v.ewm(alpha=1 / 14, adjust=adjust).mean() for v in (gain, loss))
+        want[name] = 100 - 100 / (1 + g / lo)
+    for name, values in want.items():
+        np.testing.assert_allclose(got[name].to_numpy(dtype=float), values.to_numpy(), rtol=1e-8, atol=1e-8)
 
 
 def test_rolling_frames_need_every_row(spark):

@@ -48,10 +48,6 @@ def standardize(rows: DataFrame, cols: list[str], suffix: str = "", where: str |
     return add(rows, exprs)
 
 
-def unstandardize(z: F.Column, mean: F.Column, scale: F.Column) -> F.Column:
-    return z * scale + mean
-
-
 def _vector(features: list[str]) -> str:
     return "array(" + ", ".join(f"CAST({c} AS DOUBLE)" for c in features) + ")"
 

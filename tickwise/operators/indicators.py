@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickwise.functions.columns import EPS
-from tickwise.operators.windows import (MAX_SERIES_ROWS, Series, add, ewm_adjusted_sql, ffill,
-                                        full_frame, with_ewm_recursive, with_row_index)
+from tickwise.operators.windows import (Series, add, ffill, full_frame, with_ewm_adjusted,
+                                        with_ewm_recursive, with_row_index)
 
 INDEX = "_i"
 
@@ -79,13 +79,11 @@ def with_bollinger(df: DataFrame, s: Series, n: int = 20, k: float = 2.0) -> Dat
     return df.drop("_sd")
 
 
-def with_macd(df: DataFrame, s: Series, fast: int = 12, slow: int = 26,
-              max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+def with_macd(df: DataFrame, s: Series, fast: int = 12, slow: int = 26) -> DataFrame:
     """Adjusted exponential average of the close, span ``fast`` minus span ``slow``."""
-    df = ensure_index(df, s)
-    fast_sql = ewm_adjusted_sql("close", span_alpha(fast), s, INDEX, max_rows)
-    slow_sql = ewm_adjusted_sql("close", span_alpha(slow), s, INDEX, max_rows)
-    return add(df, {"macd": f"({fast_sql}) - ({slow_sql})"})
+    averages = {"_fast": ("close", span_alpha(fast)), "_slow": ("close", span_alpha(slow))}
+    df = with_ewm_adjusted(ensure_index(df, s), averages, s, INDEX)
+    return add(df, {"macd": "_fast - _slow"}).drop("_fast", "_slow")
 
 
 def with_gains(df: DataFrame, s: Series) -> DataFrame:
@@ -97,22 +95,19 @@ def with_gains(df: DataFrame, s: Series) -> DataFrame:
                     "_loss": f"CASE WHEN {d} IS NOT NULL THEN greatest(-{d}, 0.0) END"})
 
 
-def with_rsi_recursive(df: DataFrame, s: Series, n: int = 14, name: str = "rsi",
-                       max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+def with_rsi_recursive(df: DataFrame, s: Series, n: int = 14, name: str = "rsi") -> DataFrame:
     """RSI from recursively smoothed gains and losses (alpha ``1/n``)."""
     df = ensure_index(with_gains(df, s), s)
-    df = with_ewm_recursive(df, {"_g": "_gain", "_l": "_loss"}, 1.0 / n, s, INDEX, max_rows)
+    df = with_ewm_recursive(df, {"_g": "_gain", "_l": "_loss"}, 1.0 / n, s, INDEX)
     rsi = "CASE WHEN _l = 0 AND _g > 0 THEN 100.0 WHEN _l > 0 THEN 100 - 100 / (1 + _g / _l) END"
     return add(df, {name: rsi}).drop("_g", "_l")
 
 
-def with_rsi_adjusted(df: DataFrame, s: Series, n: int = 14, name: str = "rsi",
-                      max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+def with_rsi_adjusted(df: DataFrame, s: Series, n: int = 14, name: str = "rsi") -> DataFrame:
     """RSI from adjusted exponential averages of gains and losses, guarded by a small epsilon."""
     df = ensure_index(with_gains(df, s), s)
-    g = ewm_adjusted_sql("_gain", 1.0 / n, s, INDEX, max_rows)
-    lo = ewm_adjusted_sql("_loss", 1.0 / n, s, INDEX, max_rows)
-    return add(df, {name: f"100 - 100 / (1 + ({g}) / (({lo}) + {EPS!r}))"})
+    df = with_ewm_adjusted(df, {"_g": ("_gain", 1.0 / n), "_l": ("_loss", 1.0 / n)}, s, INDEX)
+    return add(df, {name: f"100 - 100 / (1 + _g / (_l + {EPS!r}))"}).drop("_g", "_l")
 
 
 def with_obv(df: DataFrame, s: Series, k: int = 5) -> DataFrame:

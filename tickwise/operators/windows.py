@@ -7,13 +7,11 @@ series key serve every indicator. Expressions are written as SQL text and added
 at a time, which keeps plan construction cheap however many indicators a job needs.
 
 Exponential averages are computed in closed form from running sums. The weight of
-row ``i`` in an average at row ``t`` is ``w^(t-i)``; written as ``exp(e_i - e_t)`` with
-``e_i`` growing along the series, each running sum is taken relative to an anchor
-``A`` (``exp(e_i - A)``) so that it stays inside double range. Anchors sit every
-``ANCHOR_SPAN`` exponent units; a row uses the anchor just below its own exponent, so
-terms of its own block are at most ``e^ANCHOR_SPAN`` and older terms only shrink. The
-number of anchors follows from ``max_rows``, the longest series the job accepts; a
-longer series fails the job with a clear message rather than giving a wrong value.
+row ``i`` in an average at row ``t`` is ``w^(t-i)``, written as ``exp(e_i - e_t)`` with
+``e_i`` growing along the series. To stay inside double range a series is cut into blocks
+of at most ``BLOCK_SPAN`` exponent units, and each sum counts from the start of its block.
+A row needs its own block's running sum and the previous block's total; anything older
+weighs less than a double can tell apart. Series may be of any length.
 """
 
 from __future__ import annotations
@@ -21,12 +19,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ANCHOR_SPAN = 650.0
-# About 24 years of daily sessions per series.
-MAX_SERIES_ROWS = 6_000
+BLOCK_SPAN = 650.0
 
 
 class Series:
@@ -66,10 +62,6 @@ def add(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def series_window(keys: Sequence[str], order: str = "date") -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order)
-
-
 def full_frame(x: str, n: int, s: Series, agg: str = "avg") -> str:
     """``agg`` over the current and ``n-1`` previous rows, null unless all ``n`` are non-null."""
     frame = s.trailing(n)
@@ -86,45 +78,42 @@ def with_row_index(df: DataFrame, s: Series, name: str = "_i") -> DataFrame:
     return add(df, {name: f"CAST(row_number() {s.ordered()} - 1 AS BIGINT)"})
 
 
-def _anchor_count(rate: float, max_rows: int) -> int:
-    return max(1, math.ceil(rate * max_rows / ANCHOR_SPAN))
-
-
-def _pick_anchor(block: str, per_anchor: list[str], what: str) -> str:
-    if len(per_anchor) == 1:
-        return f"CASE WHEN {block} = 0 THEN {per_anchor[0]} " \
-               f"ELSE raise_error('series longer than the {what} limit; raise max_rows') END"
-    cases = " ".join(f"WHEN {block} = {k} THEN {v}" for k, v in enumerate(per_anchor))
-    return f"CASE {cases} ELSE raise_error('series longer than the {what} limit; raise max_rows') END"
+def _weighted_sum(value: str, exponent: str, block: str, block_span: float, s: Series) -> str:
+    """Sum of ``value * exp(exponent)`` up to each row, divided by ``exp`` of its block's start."""
+    keys = ", ".join(s.keys)
+    term = f"{value} * exp({exponent} - {block} * {block_span!r}D)"
+    return (f"(sum({term}) OVER (PARTITION BY {keys}, {block} ORDER BY {s.order} "
+            f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) + {math.exp(-block_span)!r}D * "
+            f"coalesce(sum({term}) OVER (PARTITION BY {keys} ORDER BY {block} "
+            f"RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING), 0.0))")
 
 
-def ewm_adjusted_sql(x: str, alpha: float, s: Series, index: str = "_i",
-                     max_rows: int = MAX_SERIES_ROWS) -> str:
-    """Adjusted exponential average: ``sum w^(t-i) x_i / sum w^(t-i)`` over non-null rows.
+def with_ewm_adjusted(df: DataFrame, averages: dict[str, tuple[str, float]], s: Series,
+                      index: str = "_i") -> DataFrame:
+    """Adjusted exponential averages: ``sum w^(t-i) x_i / sum w^(t-i)`` over non-null rows,
+    for each ``out: (x, alpha)`` pair of ``averages``.
 
     ``index`` is the row position (null rows count). Null before the first non-null
     value; a null row repeats the previous average.
     """
-    rate = -math.log1p(-alpha)
-    e = f"(CAST({index} AS DOUBLE) * {rate!r})"
-    ratios = []
-    for k in range(_anchor_count(rate, max_rows)):
-        weight = f"exp({e} - {k * ANCHOR_SPAN!r})"
-        num = f"sum(CASE WHEN {x} IS NOT NULL THEN {x} * {weight} END) {s.running()}"
-        den = f"sum(CASE WHEN {x} IS NOT NULL THEN {weight} END) {s.running()}"
-        ratios.append(f"({num}) / ({den})")
-    return _pick_anchor(f"floor({e} / {ANCHOR_SPAN!r})", ratios, "exponential average")
-
-
-def with_ewm_adjusted(df: DataFrame, x: str, alpha: float, out: str, s: Series,
-                      index: str = "_i", max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
-    return add(df, {out: ewm_adjusted_sql(x, alpha, s, index, max_rows)})
+    rates = {out: -math.log1p(-alpha) for out, (_, alpha) in averages.items()}
+    rows = max(1, int(BLOCK_SPAN / max(rates.values())))
+    if rows * min(rates.values()) < 40:
+        raise ValueError("these decay rates differ too much to share blocks; average them in separate calls")
+    df = add(df, {"_block": f"CAST(floor({index} / {rows}) AS BIGINT)"})
+    own = {}
+    for out, (x, _) in averages.items():
+        exponent, span = f"{index} * {rates[out]!r}D", rows * rates[out]
+        num = _weighted_sum(x, exponent, "_block", span, s)
+        den = _weighted_sum(f"CASE WHEN {x} IS NOT NULL THEN 1.0D END", exponent, "_block", span, s)
+        own[out] = f"CASE WHEN {x} IS NOT NULL THEN {num} / {den} END"
+    return add(add(df, own), {out: ffill(out, s) for out in averages}).drop("_block")
 
 
 def with_ewm_recursive(df: DataFrame, xs: dict[str, str], alpha: float, s: Series,
-                       index: str = "_i", max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+                       index: str = "_i") -> DataFrame:
     """Recursive exponential smoothing seeded with the first non-null value, for each
-    ``out: x`` pair of ``xs``.
+    ``out: x`` pair of ``xs``. The columns ``x`` must be null on the same rows.
 
     At a non-null ``x`` that follows the previous non-null value by ``g`` rows:
     ``y = (w^g y_prev + a x) / (w^g + a)``; on a null row ``y`` keeps its value.
@@ -133,23 +122,15 @@ def with_ewm_recursive(df: DataFrame, xs: dict[str, str], alpha: float, s: Serie
     ``a / (w^g + a)`` after it.
     """
     rate = -math.log1p(-alpha)
-    anchors = _anchor_count(rate, max_rows)
-    stage1, stage2, stage3, temps = {}, {}, {}, []
-    for out, x in xs.items():
-        prev, q, coef = f"_{out}_prev", f"_{out}_q", f"_{out}_c"
-        temps += [prev, q, coef]
-        stage1[prev] = f"last(CASE WHEN {x} IS NOT NULL THEN {index} END, true) {s.before()}"
-        gap = f"CAST({index} - {prev} AS DOUBLE)"
-        w_g = f"exp(-{gap} * {rate!r})"
-        stage2[coef] = (f"CASE WHEN {x} IS NOT NULL AND {prev} IS NULL THEN 1.0 "
-                        f"WHEN {x} IS NOT NULL THEN {alpha!r} / ({w_g} + {alpha!r}) END")
-        step = f"CASE WHEN {x} IS NOT NULL AND {prev} IS NOT NULL THEN ln({w_g} + {alpha!r}) + {gap} * {rate!r} END"
-        stage2[q] = f"coalesce(sum({step}) {s.running()}, 0.0)"
-        values = []
-        for k in range(anchors):
-            a = k * ANCHOR_SPAN
-            total = f"sum(CASE WHEN {x} IS NOT NULL THEN {coef} * {x} * exp({q} - {a!r}) END) {s.running()}"
-            values.append(f"({total}) * exp({a!r} - {q})")
-        stage3[out] = _pick_anchor(f"floor({q} / {ANCHOR_SPAN!r})", values, "recursive average")
-    df = add(add(add(df, stage1), stage2), stage3)
-    return df.drop(*temps)
+    x = next(iter(xs.values()))
+    df = add(df, {"_prev": f"last(CASE WHEN {x} IS NOT NULL THEN {index} END, true) {s.before()}"})
+    gap = f"CAST({index} - _prev AS DOUBLE)"
+    w_g = f"exp(-{gap} * {rate!r}D)"
+    step = f"CASE WHEN {x} IS NOT NULL AND _prev IS NOT NULL THEN ln({w_g} + {alpha!r}D) + {gap} * {rate!r}D END"
+    df = add(df, {"_coef": f"CASE WHEN {x} IS NULL THEN NULL WHEN _prev IS NULL THEN 1.0D "
+                           f"ELSE {alpha!r}D / ({w_g} + {alpha!r}D) END",
+                  "_q": f"coalesce(sum({step}) {s.running()}, 0.0D)"})
+    df = add(df, {"_block": f"CAST(floor(_q / {BLOCK_SPAN!r}D) AS BIGINT)"})
+    df = add(df, {out: f"{_weighted_sum(f'_coef * {x}', '_q', '_block', BLOCK_SPAN, s)} "
+                       f"* exp(_block * {BLOCK_SPAN!r}D - _q)" for out, x in xs.items()})
+    return df.drop("_prev", "_coef", "_q", "_block")

@@ -23,11 +23,6 @@ INDEX_NAMES = {
 PANEL_ORDER = ["KOSPI", "SP500", "EXCHANGE_RATE", "VIX", "SOX_SEMI"]
 
 
-def index_name(code: str) -> F.Column:
-    mapping = F.create_map(*[F.lit(x) for kv in INDEX_NAMES.items() for x in kv])
-    return mapping[F.col(code)]
-
-
 def index_closes(feed: DataFrame) -> DataFrame:
     """One close per (index_name, date): the latest fetch wins, a real close over a missing one."""
     codes = ", ".join(f"'{c}'" for c in INDEX_NAMES)
