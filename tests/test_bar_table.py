@@ -29,14 +29,18 @@ def _closes(spark, path):
 
 
 def test_newer_fetch_replaces_and_older_is_ignored(spark):
-    base = tempfile.mkdtemp(prefix="bars-", dir="/tmp")
-    path, work = os.path.join(base, "bars"), os.path.join(base, "work")
-    merge_into_bars(spark, _feed(spark, [(1, 6, 10.0, 5), (1, 7, 11.0, 5)]), path, work)
+    path = os.path.join(tempfile.mkdtemp(prefix="bars-", dir="/tmp"), "bars")
+    merge_into_bars(_feed(spark, [(1, 6, 10.0, 5), (1, 7, 11.0, 5)]), path, "a")
     assert _closes(spark, path) == {6: 10.0, 7: 11.0}
-    merge_into_bars(spark, _feed(spark, [(2, 7, 12.0, 9)]), path, work)      # newer fetch
-    merge_into_bars(spark, _feed(spark, [(0, 6, 99.0, 1)]), path, work)      # older fetch, lands late
-    merge_into_bars(spark, _feed(spark, [(2, 7, 12.0, 9)]), path, work)      # replayed batch
+    merge_into_bars(_feed(spark, [(2, 7, 12.0, 9)]), path, "b")      # newer fetch
+    merge_into_bars(_feed(spark, [(0, 6, 99.0, 1)]), path, "c")      # older fetch, lands late
+    merge_into_bars(_feed(spark, [(2, 7, 12.0, 9)]), path, "b")      # replayed batch
+    merge_into_bars(_feed(spark, [(2, 7, 12.0, 9)]), path, "d")      # the same rows again
     assert _closes(spark, path) == {6: 10.0, 7: 12.0}
+    src.compact_bars(spark, path, path + "-compacted")
+    merge_into_bars(_feed(spark, [(3, 8, 13.0, 9)]), path + "-compacted", "e")
+    assert _closes(spark, path + "-compacted") == {6: 10.0, 7: 12.0, 8: 13.0}
+    assert spark.read.parquet(path + "-compacted").count() == 3
 
 
 def test_clean_bars_ignore_row_order_and_repeats(spark, data_root):
@@ -62,10 +66,19 @@ def test_unusable_prices_become_null(spark):
 def test_quarantine_sink_splits_rows(spark, data_root):
     base = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp")
     feed = feeds.bar_feed(spark, data_root)
-    fr.write_quarantine(feed, os.path.join(base, "quarantine"), os.path.join(base, "bars"))
+    fr.write_quarantine(feed, os.path.join(base, "quarantine"), os.path.join(base, "bars"), "all")
     bad = spark.read.parquet(os.path.join(base, "quarantine"))
     assert bad.count() == fr.bar_quarantine(feed).count() > 0
     valid, _ = fr.split_quarantine(feed)
     stored = current_bars(spark, os.path.join(base, "bars"))
     assert stored.exceptAll(src.clean_bars(valid)).count() == 0
     assert stored.where("close IS NULL OR open IS NULL").count() == 0
+
+
+def test_quarantine_sink_keeps_stored_bars_of_other_symbols(spark):
+    base = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp")
+    first = _feed(spark, [(1, 6, 10.0, 5)])
+    other = first.selectExpr("*").replace("ABCD", "WXYZ", "symbol")  # made-up tickers
+    for name, feed in (("first", first), ("second", other)):
+        fr.write_quarantine(feed, os.path.join(base, "quarantine"), os.path.join(base, "bars"), name)
+    assert {r.symbol for r in current_bars(spark, os.path.join(base, "bars")).collect()} == {"ABCD", "WXYZ"}

@@ -12,7 +12,7 @@ from tickwise.sources import feeds
 
 def test_features_from_the_stored_table(spark, data_root):
     path = os.path.join(tempfile.mkdtemp(prefix="bars-table-", dir="/tmp"), "bars")
-    src.write_bars(src.latest_fetch(feeds.bar_feed(spark, data_root), keep_fetch_id=True), path)
+    src.add_bars(src.latest_fetch(feeds.bar_feed(spark, data_root), keep_fetch_id=True), path, "first")
     from_feed = Folder(spark, data_root)
     from_table = Folder(spark, data_root, bars_path=path)
     for name in ("pullback_features", "direction_features", "return_features"):
@@ -21,4 +21,4 @@ def test_features_from_the_stored_table(spark, data_root):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         from_table.lookback("v3").explain("formatted")
-    assert any("PartitionFilters" in line and "date" in line for line in out.getvalue().splitlines())
+    assert any("PushedFilters" in line and "date" in line for line in out.getvalue().splitlines())

@@ -4,7 +4,7 @@ import json
 import os
 import tempfile
 
-from tickwise.plans import strategies
+from tickwise.plans import publish, strategies
 from tickwise.plans.datasets import Folder
 
 
@@ -22,3 +22,43 @@ def test_pullback_run_publishes_and_replaces(spark):
     assert status.where("status = 'ok'").count() == n
     docs = spark.read.json(os.path.join(out, "payloads")).collect()
     assert len(docs) == 1 and len(json.loads(docs[0].payload)) >= 1
+
+
+def test_sinks_store_the_direction_and_clear_earlier_rows(spark):
+    out = tempfile.mkdtemp(prefix="sinks-", dir="/tmp")
+    path, docs = os.path.join(out, "forecasts"), os.path.join(out, "payloads")
+    made_up = spark.createDataFrame(
+        [("v2", "ABCD", "up", 10.0, 0.01, 10.1, 0.7)],
+        "version string, symbol string, direction string, last_close double, expected_return double, "
+        "pred_price double, confidence double")
+    none = made_up.where("false")
+
+    def stored():
+        return [(r.version, r.symbol, r.direction, str(r.as_of)) for r in publish.read_forecasts(spark, path).collect()]
+
+    publish.write_forecasts(none, path, "v2", "2024-05-06")  # the first run has none
+    assert stored() == []
+    publish.write_forecasts(made_up, path, "v2", "2024-05-06")
+    publish.write_forecasts(none.drop("direction"), path, "v1", "2024-05-06")
+    publish.write_payload(made_up, docs, "v2")
+    assert stored() == [("v2", "ABCD", "up", "2024-05-06")]
+    assert spark.read.schema("payload string").json(docs).count() == 1
+    publish.write_forecasts(none, path, "v2", "2024-05-06")  # a rerun has none
+    publish.write_payload(none, docs, "v2")
+    assert stored() == [] and spark.read.schema("payload string").json(docs).count() == 0
+
+
+def test_scores_of_ready_members(spark):
+    # made-up predictions for the symbols with bars; one ensemble is incomplete
+    folder = Folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    closes = {r.symbol: r.close for r in folder.lookback("v1").where("close IS NOT NULL")
+              .groupBy("symbol").agg({"date": "max"}).withColumnRenamed("max(date)", "date")
+              .join(folder.lookback("v1"), ["symbol", "date"]).collect()}
+    whole, part = sorted(closes)[:2]
+    rows = [(whole, m, 0.01 * m, None) for m in range(5)] + [(part, m, 0.01, None) for m in range(4)] \
+        + [(part, 4, None, "training_failed")]
+    members = spark.createDataFrame(rows, "symbol string, member int, prediction double, error string")
+    got = strategies.forecast_return_ensemble(folder, members=members).collect()
+    assert [r.symbol for r in got] == [whole]
+    assert abs(got[0].expected_return - 0.02) < 1e-12  # percent
+    assert abs(got[0].pred_price - closes[whole] * 1.0002) < 1e-6

@@ -29,9 +29,6 @@ class Strategy:
     window: int
 
 
-# Largest ticker list joined by broadcast; longer lists take a shuffled semi-join.
-BROADCAST_LIST_ROWS = 100_000
-
 STRATEGIES = {
     "v1": Strategy("v1", 36, 50, 16, 15),
     "v2": Strategy("v2", 12, 100, 16, 15),
@@ -45,9 +42,9 @@ class Folder:
     ``cutoff`` restricts the feeds to what was known at an instant (bars landed and
     index closes fetched by then); ``universe`` (``ticker, symbol`` rows) restricts the
     bars to the listed tickers and their local-vendor codes. With ``bars_path`` the
-    bars come from a stored, date-partitioned bars table (as the streaming merge keeps
-    it) instead of the raw feed, so a lookback prunes date partitions at listing and
-    skips the latest-fetch aggregation.
+    bars come from a stored bars table (as the streaming merge keeps it) instead of
+    the raw feed; it holds few rows per bar, sorted by date, so a lookback skips the
+    others' row groups.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF, cutoff=None,
@@ -68,10 +65,9 @@ class Folder:
         return feed
 
     def _listed(self) -> DataFrame:
-        """The run's tickers and codes; broadcast when the list is small, as lists are."""
-        listed = self.universe.selectExpr("ticker AS symbol").unionByName(
+        """The run's tickers and codes."""
+        return self.universe.selectExpr("ticker AS symbol").unionByName(
             self.universe.selectExpr("symbol")).distinct()
-        return F.broadcast(listed) if listed.count() <= BROADCAST_LIST_ROWS else listed
 
     def _stored(self) -> DataFrame:
         bars = src.read_bars(self.spark, self.bars_path).select(*src.BAR_COLUMNS)
@@ -103,6 +99,10 @@ class Folder:
             self._closes = index_closes(feed)
         return self._closes
 
+    def has_index(self) -> bool:
+        """Whether any index close is known in the return ensemble's window."""
+        return not index_lookback(self.index_closes(), self.as_of, STRATEGIES["v1"].months).isEmpty()
+
     def lookback(self, version: str) -> DataFrame:
         s = STRATEGIES[version]
         if version == "v2":

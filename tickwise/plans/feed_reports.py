@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import finite_or_null, local_date
 from tickwise.sources import feeds
-from tickwise.sources.bars import CLEAN_BARS_SQL, clean_bars, latest_fetch, session_date, write_bars
+from tickwise.sources.bars import CLEAN_BARS_SQL, add_bars, clean_bars, latest_fetch, session_date
 
 PRICES = ["open", "high", "low", "close"]
 
@@ -75,11 +75,14 @@ def bar_quarantine(feed: DataFrame) -> DataFrame:
     return split_quarantine(feed)[1]
 
 
-def write_quarantine(feed: DataFrame, quarantine_path: str, bars_path: str) -> None:
-    """Write quarantined rows to their own table and the valid rows' clean bars to the bars table."""
+def write_quarantine(feed: DataFrame, quarantine_path: str, bars_path: str, batch: str) -> None:
+    """Write quarantined rows to their own table and add the valid rows' clean bars to the bars table.
+
+    Both go under the name ``batch``; stored rows of other batches stay.
+    """
     valid, bad = split_quarantine(feed)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    write_bars(latest_fetch(valid, keep_fetch_id=True), bars_path)
+    bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch}")
+    add_bars(latest_fetch(valid, keep_fetch_id=True), bars_path, batch)
 
 
 def provisional_bars(bars: DataFrame) -> DataFrame:

@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import scoring as sc
 from tickwise.plans import strategies as st
-from tickwise.plans.datasets import BROADCAST_LIST_ROWS, Folder
+from tickwise.plans.datasets import Folder
 from tickwise.plans.runs import run_day_gate, run_universe
 from tickwise.sources import feeds
 from tickwise.sources.bars import sql_local_date
 
-FORECASTS = {
-    "v1": st.forecast_return_ensemble,
-    "v2": st.forecast_direction,
-    "v3": st.forecast_pullback,
-}
-
-
 def latest_scheduled_run(runs: DataFrame) -> DataFrame:
     """The most recent scheduled run that passes the weekday gate (one row)."""
     gated = run_day_gate(runs).join(runs.select("run_id", "trigger_kind"), "run_id")
@@ -26,13 +19,13 @@ def latest_scheduled_run(runs: DataFrame) -> DataFrame:
 
 
 def scheduled_forecast_run(spark: SparkSession, root: str, run_id: int | None = None,
-                           epochs: int | None = None) -> DataFrame:
+                           epochs: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Forecast and publish one run: ``run_id, version, started_at, symbols, payload``.
 
     A run outside Monday to Friday in Korea produces no row, and so does a run whose
     universe yields no forecast. The run's strategy reads only the bars landed and
     index closes fetched before it started, over its lookback ending on the run's
-    UTC date.
+    UTC date. With ``out_dir`` the run also stores its forecasts, skip reasons and payload there.
     """
     runs = feeds.bot_runs(spark, root)
     lists = feeds.ticker_lists(spark, root)
@@ -46,12 +39,13 @@ def scheduled_forecast_run(spark: SparkSession, root: str, run_id: int | None =
     started = runs.where(F.col("run_id") == run["run_id"]).select(
         F.date_format("started_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("t")).first()["t"]
     folder = Folder(spark, root, as_of=run["d"], cutoff=started, universe=universe)
-    forecasts = FORECASTS[run["version"]](folder, epochs)
+    if out_dir is None:
+        forecasts = st.FORECASTS[run["version"]](folder, epochs)
+    else:
+        forecasts = st.run_strategy(folder, run["version"], out_dir, epochs)
     # v1 and v3 name symbols by global ticker, v2 by the normalized symbol.
     key = "symbol" if run["version"] == "v2" else "ticker"
     listed = universe.select(F.col(key).alias("symbol")).distinct()
-    if listed.count() <= BROADCAST_LIST_ROWS:
-        listed = F.broadcast(listed)
     forecasts = forecasts.join(listed, "symbol", "left_semi")
     entries = sc.payload_entries(forecasts.select("version", "symbol", "pred_price", "expected_return", "confidence"))
     docs = entries.groupBy("version").agg(sc.payload_document().alias("payload"),

@@ -117,17 +117,21 @@ def forecast_direction_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- v1: return ensemble -------------------------------------------------------------
 
+def _return_features(folder: Folder) -> DataFrame:
+    return folder.return_features() if folder.has_index() else folder.return_features_no_index()
+
+
 def attention_members(folder: Folder, epochs: int | None = None) -> DataFrame:
+    """Five regressors per symbol; without any index close, the market features are left out."""
     s = STRATEGIES["v1"]
-    feats = cut_lineage(folder.return_features())
-    cols = fx.RETURN_FEATURES + ["target"]
-    z = ds.standardize(feats, cols)
-    seqs = ds.sliding_windows(z, fx.RETURN_FEATURES, "target", s.window)
+    names = fx.RETURN_FEATURES if folder.has_index() else fx.RETURN_PRICE_FEATURES
+    feats = cut_lineage(_return_features(folder))
+    z = ds.standardize(feats, names + ["target"])
+    seqs = ds.sliding_windows(z, names, "target", s.window)
     split = ds.chronological_split(feats, s.window).where(F.col("is_train")).select("symbol", "date")
     train = seqs.join(split, ["symbol", "date"], "left_semi")
-    query = ds.last_window(z, fx.RETURN_FEATURES, s.window)
-    members = train_members(train, query, lstm.ATTENTION_REGRESSOR, 5, s.window, len(fx.RETURN_FEATURES),
-                            seed=1, epochs=epochs)
+    query = ds.last_window(z, names, s.window)
+    members = train_members(train, query, lstm.ATTENTION_REGRESSOR, 5, s.window, len(names), seed=1, epochs=epochs)
     return _unscale(members, _label_stats(feats, "target"))
 
 
@@ -139,9 +143,8 @@ def attention_regressor_members_job(spark: SparkSession, root: str) -> DataFrame
 def forecast_return_ensemble(folder: Folder, epochs: int | None = None,
                              members: DataFrame | None = None) -> DataFrame:
     members = members if members is not None else attention_members(folder, epochs)
-    good = add(members, {"_ok": "count(prediction) OVER (PARTITION BY symbol)"}).where("_ok = 5")
     bars = folder.lookback("v1").select("symbol", "date", "close")
-    scored = sc.return_ensemble_scores(good, sc.last_close(bars))
+    scored = sc.return_ensemble_scores(members, sc.last_close(bars))
     return scored.select(F.lit("v1").alias("version"), "symbol", "last_close", "expected_return",
                          "pred_price", "confidence")
 
@@ -165,8 +168,8 @@ def symbol_status(folder: Folder) -> DataFrame:
             window = folder.lookback_unfiltered(version)
             universe = bars.where(F.col("vendor") == "global").select("symbol").distinct()
         counts = window.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"))
-        feats = {"v1": folder.return_features, "v2": folder.direction_features,
-                 "v3": folder.pullback_features}[version]()
+        feats = {"v1": _return_features, "v2": Folder.direction_features,
+                 "v3": Folder.pullback_features}[version](folder)
         ready = feats.select("symbol").distinct().withColumn("_ready", F.lit(True))
         st = universe.join(counts, "symbol", "left").join(ready, "symbol", "left")
         st = st.withColumn("bars", F.coalesce("bars", F.lit(0)).cast("long"))
@@ -220,19 +223,18 @@ def run_strategy(folder: Folder, version: str, out_dir: str, epochs: int | None
     """Train, score and publish one strategy under ``out_dir``.
 
     Member predictions are written first and read back, so training runs once and
-    later stages never recompute it. Forecasts and skip reasons replace only the
-    partitions of this version and ``as_of``; the payload of the version is rewritten.
+    later stages never recompute it. Forecasts and skip reasons replace only those of this
+    version and ``as_of``; the payload of the version is rewritten.
     """
-    spark = folder.spark
-    members_path = f"{out_dir.rstrip('/')}/members/version={version}/as_of={folder.as_of}"
-    MEMBERS[version](folder, epochs).write.mode("overwrite").parquet(members_path)
-    members = spark.read.parquet(members_path)
+    spark, out = folder.spark, out_dir.rstrip("/")
+    members_path = f"{out}/members/version={version}/as_of={folder.as_of}"
+    trained = MEMBERS[version](folder, epochs)
+    trained.write.mode("overwrite").parquet(members_path)
+    members = spark.read.schema(trained.schema).parquet(members_path)
     forecasts = FORECASTS[version](folder, epochs, members=members)
-    forecasts_path = f"{out_dir.rstrip('/')}/forecasts"
-    publish.write_forecasts(forecasts, forecasts_path, folder.as_of)
-    written = spark.read.parquet(forecasts_path).where(
+    publish.write_forecasts(forecasts, f"{out}/forecasts", version, folder.as_of)
+    written = publish.read_forecasts(spark, f"{out}/forecasts").where(
         (F.col("version") == version) & (F.col("as_of") == F.lit(str(folder.as_of)).cast("date")))
-    publish.write_status(skip_reasons(folder, version, members, written), f"{out_dir.rstrip('/')}/status",
-                         folder.as_of)
-    publish.write_payloads(written, f"{out_dir.rstrip('/')}/payloads")
+    publish.write_status(skip_reasons(folder, version, members, written), f"{out}/status", version, folder.as_of)
+    publish.write_payload(written, f"{out}/payloads", version)
     return written

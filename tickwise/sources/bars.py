@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,76 +142,52 @@ def routed(bars: DataFrame, as_of=DEFAULT_AS_OF, kr_days: int = 400, other_month
     ticker = "CASE WHEN symbol RLIKE '^[0-9]+$' THEN concat(symbol, '.KS') ELSE symbol END"
     named = bars.withColumn("_sym", F.expr(f"replace({ticker}, '.KS', '')"))
     named = named.withColumn("is_korean", F.expr("coalesce(_sym RLIKE '^[0-9]+$', false)"))
-    korean = named.where(f"vendor = 'kr_local' AND is_korean AND {in_lookback('date', as_of, days=kr_days)}")
-    other = named.where(f"vendor = 'global' AND NOT is_korean AND {in_lookback('date', as_of, months=other_months)}")
-    both = korean.unionByName(other).withColumn("symbol", F.col("_sym"))
+    both = named.where(
+        f"vendor = 'kr_local' AND is_korean AND {in_lookback('date', as_of, days=kr_days)} OR "
+        f"vendor = 'global' AND NOT is_korean AND {in_lookback('date', as_of, months=other_months)}"
+    ).withColumn("symbol", F.col("_sym"))
     kept = with_min_history(both, ["symbol"], min_bars)
     return kept.select("symbol", "is_korean", "date", "open", "close", "volume")
 
 
 # ---- stored bars table ---------------------------------------------------------------
+#
+# The table is a folder of batches. A merge only adds its own batch, and readers keep the
+# newest fetch of each bar over all batches, so the order of batches does not matter and
+# one that was cut short can simply be written again.
 
 STORED_COLUMNS = BAR_COLUMNS + ("fetch_id", "bar_ts")
 
 
-def write_bars(bars: DataFrame, path: str) -> None:
-    """Write a bars table partitioned by session date, one file per date."""
-    (bars.select(*STORED_COLUMNS).repartition("date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
-
-
-def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    schema = schemas.STORED_BARS
-    return spark.read.schema(schema).parquet(path).select(*STORED_COLUMNS)
-
-
 def newest(rows: DataFrame) -> DataFrame:
     """Per (vendor, symbol, date) keep the row with the greatest (fetched_at, fetch_id, bar_ts)."""
-    payload = F.struct(*[F.col(c) for c in STORED_COLUMNS])
+    payload = F.struct(*[F.col(c) for c in STORED_COLUMNS if c not in ("vendor", "symbol", "date")])
     rank = F.struct("fetched_at", "fetch_id", "bar_ts")
     picked = rows.groupBy("vendor", "symbol", "date").agg(F.max_by(payload, rank).alias("b"))
-    return picked.select(*[F.col(f"b.{c}").alias(c) for c in STORED_COLUMNS])
+    return picked.select("vendor", "symbol", "date", "b.*").select(*STORED_COLUMNS)
+
 
+def add_bars(bars: DataFrame, path: str, batch: str) -> None:
+    """Add bars, one row per (vendor, symbol, date), to the stored table as the batch named ``batch``.
 
-# Most session dates listed literally for partition pruning (about 270 years of days);
-# a batch touching more dates joins against them instead.
-MAX_LISTED_DATES = 100_000
+    A batch written again under its name replaces only itself.
+    """
+    (bars.select(*STORED_COLUMNS).sortWithinPartitions("date")
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch}"))
 
 
-def stored_bars(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored bars table at ``path``, or None when nothing is stored there yet."""
-    try:
-        return read_bars(spark, path).select(*STORED_COLUMNS)
-    except AnalysisException:
-        return None
+def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The current bars of the stored table; filters on date, vendor and symbol reach the files."""
+    return newest(spark.read.schema(schemas.STORED_BARS).parquet(path).select(*STORED_COLUMNS))
 
 
-def upsert_bars(spark: SparkSession, path: str, candidates: DataFrame, work_dir: str) -> None:
-    """Merge candidate bars into the stored table: a newer fetch replaces, an older is ignored.
+def compact_bars(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the current bars of ``path`` as the first batch of a new table, laid out by date.
 
-    Only the date partitions the candidates touch are read and rewritten. Those dates
-    are bounded by the calendar (one per session day), so up to ``MAX_LISTED_DATES`` of
-    them come to the driver and prune the stored partitions at file listing; beyond
-    that the stored table is semi-joined with them. The merged rows are staged in
-    ``work_dir/staging`` (shared storage, rewritten by each merge) because a job cannot
-    overwrite the files it reads.
+    Run it now and then, when a table has gathered many batches, while no batch is being
+    added; later batches and readers then use ``new_path``. The old table stays as it is.
     """
-    candidates = candidates.select(*STORED_COLUMNS)
-    dates = candidates.select("date").distinct()
-    touched = [r["date"] for r in dates.limit(MAX_LISTED_DATES + 1).collect()]
-    if not touched:
-        return
-    stored = stored_bars(spark, path)
-    if stored is None:
-        merged = newest(candidates)
-    elif len(touched) <= MAX_LISTED_DATES:
-        merged = newest(stored.where(F.col("date").isin(touched)).unionByName(candidates))
-    else:
-        merged = newest(stored.join(dates, "date", "left_semi").unionByName(candidates))
-    staging = f"{work_dir.rstrip('/')}/staging"
-    merged.write.mode("overwrite").parquet(staging)
-    write_bars(spark.read.schema(schemas.STORED_BARS).parquet(staging), path)
+    add_bars(read_bars(spark, path).repartitionByRange("date", "symbol"), new_path, "compacted")
 
 
 def clean_bars_job(spark: SparkSession, root: str) -> DataFrame:
