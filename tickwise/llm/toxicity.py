@@ -119,12 +119,16 @@ class ToxicityModel:
     voters: dict[str, int]
     weights: np.ndarray
 
+    def __post_init__(self) -> None:
+        self.beginnings = {term[:STARTS[0]] for term in self.voters if term.endswith("*")}
+
     def votes(self, text: str) -> np.ndarray:
         fired, lower = np.zeros(len(self.voters) + len(PATTERNS)), text.lower()
-        for word in set(re.findall(r"\w+", lower)):
-            for term in (word, *(f"{word[:n]}*" for n in STARTS)):
-                if term in self.voters:
-                    fired[self.voters[term]] = 1
+        words = set(re.findall(r"\w+", lower))
+        # Few words begin like a voter; only theirs are cut to every length.
+        begun = {f"{w[:n]}*" for w in words if w[:STARTS[0]] in self.beginnings for n in STARTS}
+        for term in self.voters.keys() & (words | begun if begun else words):
+            fired[self.voters[term]] = 1
         fired[len(self.voters):] = [re.search(p, lower) is not None for p in PATTERNS]
         return fired
 
