@@ -26,9 +26,9 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
-#: A text without any of these holds no notice: each stands in the middle of its notices, where
+#: A text or window without any of these holds no notice: each stands in the middle of its notices, where
 #: a missing word costs more shingles than ``containment`` allows.
-SIGNS = "licen[cs]e|free of charge|redistribut"
+SIGNS = r"licen[cs]e|free\s+of\s+charge|redistribut"
 SHINGLE_WORDS = 5
 #: One MinHash value per band: at a similarity of 0.5 a pair is missed once in 16 million.
 BANDS = 24
@@ -64,8 +64,9 @@ def license_matches(docs: DataFrame, notices: dict[str, str] = NOTICES, containm
     starts = " ,".join(f"transform(sequence(1, greatest(size(words) - {w} + {max(1, w // 8)}, 1), {max(1, w // 8)}), "
                        f"i -> named_struct('word', i - 1, 'held', slice(words, i, {w + w // 8})))" for w in widths)
     windows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-               .where(F.expr(f"lower(text) rlike '{SIGNS}'")).select("id", F.expr(words("text")).alias("words"))
+               .where(F.lower("text").rlike(SIGNS)).select("id", F.expr(words("text")).alias("words"))
                .select("id", F.explode(F.expr(f"concat({starts})")).alias("window"))
+               .where(F.array_join("window.held", " ").rlike(SIGNS))
                .select("id", "window.word", F.expr(shingles("window.held")).alias("held")))
     found = (windows.withColumn("band", F.explode(F.expr(f"array_distinct({bands('held')})")))
              .join(F.broadcast(known), "band")
