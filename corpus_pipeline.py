@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import near_copies, personal_data, quality, toxicity
+from tickwise.llm import near_copies, packing, personal_data, quality, toxicity
 from tickwise.llm.frames import stored, table
-from tickwise.llm.queries import packed_documents
+from tickwise.llm.queries import document_pieces
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,8 +37,12 @@ def redact(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token pieces of all documents with their places in sequences of 1,024 tokens."""
-    return packed_documents(docs)
+    """Token pieces of all documents with their places in sequences of 1,024 tokens.
+
+    ``ids`` holds the tokens themselves, as little-endian unsigned 32-bit ids.
+    """
+    return (packing.pack_pieces(document_pieces(docs))
+            .select(F.col("id").alias("doc_id"), "start", "length", "ids", "doc_tokens", "sequence_id", "offset"))
 
 
 STAGES = [("quality", keep_good), ("toxicity", keep_civil), ("near_copies", keep_one_copy),

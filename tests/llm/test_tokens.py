@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickwise.llm import packing, sentence_pieces
 from tickwise.llm.cutting_stock import cutting_plan
 
@@ -60,6 +61,15 @@ def test_packed_pieces_hold_every_id_once(spark, folder):
     assert zlib.crc32(b"") == 0 and packing.pack_pieces(packing.token_pieces(frame(spark, TEXTS).limit(0), path)).count() == 0
 
 
+def test_packed_corpus_gives_every_text_back(spark, folder):
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a short text", "café 中文", "word " * 3_000]
+    found = dict.fromkeys(range(len(texts)), b"")
+    for r in corpus_pipeline.pack(spark, frame(spark, texts), "").orderBy("doc_id", "start").collect():
+        found[r["doc_id"]] += r["ids"]
+    assert [tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for ids in found.values()] == texts
+
+
 @pytest.mark.parametrize("most, rows", [(1, 40), (30, 400), (5_000, 1_000)])
 def test_plan_places_every_piece_with_little_padding(most, rows):
     rng = np.random.default_rng(most)

@@ -106,7 +106,7 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = 1024) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the tokens before it in its sequence.
 
     Needs the columns ``id, start, length`` and keeps all others, which travel through one
-    shuffle: drop ``ids``, or reduce them to what is needed, before packing.
+    shuffle: drop those that the result does not need before packing.
     """
     pieces = stored(pieces, "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

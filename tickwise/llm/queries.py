@@ -29,17 +29,16 @@ def sharding_job(spark: SparkSession, root: str) -> DataFrame:
                          sharding.shard_of(F.col("doc_id"), 17).alias("grown_shard"))
 
 
-def packed_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Pieces of all documents' tokens, placed in sequences of 1,024, with each piece's checksum."""
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return (packing.pack_pieces(pieces)
-            .select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
+def document_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """All documents' tokens in pieces of at most 1,024."""
+    return packing.token_pieces(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def packing_job(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return packed_documents(table(spark, root, "documents"))
+    """Pieces of all documents' tokens, placed in sequences of 1,024, with each piece's checksum."""
+    pieces = document_pieces(table(spark, root, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return (packing.pack_pieces(pieces)
+            .select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 
 
 def sentence_pieces_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
