@@ -3,7 +3,6 @@
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from tickwise.llm import licenses, personal_data, winnowing
@@ -93,9 +92,21 @@ def test_edited_texts_take_from_the_next_document(spark):
         assert 0 <= rows[i]["near_next"] <= 1 and (cut or rows[i]["near_edited"] == 1)
 
 
-@pytest.mark.parametrize("name", list(licenses.NOTICES))
-def test_every_notice_holds_a_sign_and_five_words(name):
-    assert re.search(licenses.SIGNS, licenses.NOTICES[name].lower()) and len(licenses.NOTICES[name].split()) >= 5
+def test_every_wording_has_five_words_and_no_match_lacks_the_needed_ones():
+    notices = [re.findall(r'[^\s,;:()"]*[^\s,;:.()"]', text.lower()) for texts in licenses.KNOWN.values() for text in texts]
+    needed = licenses.needed_words(notices, 0.8)
+    for notice in notices:
+        shingles = {tuple(notice[i:i + 5]) for i in range(len(notice) - 4)}
+        without = [s for s in shingles if not any(n in w for n in needed for w in s)]
+        assert shingles and len(without) < 0.8 * len(shingles), notice
+
+
+def test_altered_notices_and_a_callers_own_are_found(spark):
+    bsd = "use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    texts = [f"Some words before it: {start}{bsd}. And some after it" for start in ("Re-distribution and ", "")]
+    assert {(r["id"], r["license"]) for r in licenses.license_matches(frame(spark, texts)).collect()} == {(0, "BSD"), (1, "BSD")}
+    own = {"own": "anybody may copy these pages for the use of their own school"}
+    assert [r["id"] for r in licenses.license_matches(frame(spark, ["no", f"Note: {own['own']}!"]), own).collect()] == [1]
 
 
 def test_notices_are_found_anywhere_and_nothing_else(spark):

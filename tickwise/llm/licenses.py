@@ -1,13 +1,17 @@
 """License notices inside texts, in SQL functions only.
 
-Texts that speak of licences are cut into overlapping windows about as long as the notices
-looked for. Windows and notices that share one of ``BANDS`` MinHash values are compared
-exactly: a notice counts as found when the window holds at least ``containment`` of its
-shingles of five words.
+Texts are cut into overlapping windows about as long as the notices looked for. Windows and
+notices that share one of ``BANDS`` MinHash values are compared exactly: a notice counts as
+found when the window holds at least ``containment`` of its shingles of five words. Texts and
+windows that hold too few words or shingles of the notices for that are passed over.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +30,7 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
-#: A text or window without any of these holds no notice: each stands in the middle of its notices, where
-#: a missing word costs more shingles than ``containment`` allows.
-SIGNS = r"licen[cs]e|free\s+of\s+charge|redistribut"
+KNOWN = {name: [text] for name, text in NOTICES.items()}
 SHINGLE_WORDS = 5
 #: One MinHash value per band: at a similarity of 0.5 a pair is missed once in 16 million.
 BANDS = 24
@@ -47,27 +49,62 @@ def bands(shingles: str) -> str:
     return f"transform(sequence(1, {BANDS}), b -> xxhash64(b, array_min(transform({shingles}, s -> xxhash64(s, b)))))"
 
 
-def license_matches(docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = 0.8,
+def needed_words(notices: Sequence[Sequence[str]], containment: float) -> list[str]:
+    """Words of which every text that holds ``containment`` of a notice's shingles has one.
+
+    The shingles of a notice that hold none of its needed words are too few for a match.
+    Words about licences are taken first, then long ones, as other texts seldom have them.
+    """
+    needed: list[str] = []
+    for notice in notices:
+        left = {tuple(notice[i:i + SHINGLE_WORDS]) for i in range(max(1, len(notice) - SHINGLE_WORDS + 1))}
+        enough = math.ceil(containment * len(left) - 1e-9)
+        for word in sorted(set(notice), key=lambda w: (w not in needed, "licen" not in w, -len(w), w)):
+            if len(left) < max(1, enough):
+                break
+            rest = {s for s in left if word not in s}
+            if len(rest) < len(left):
+                left, needed = rest, needed if word in needed else [*needed, word]
+    return [w for w in needed if not any(o != w and o in w for o in needed)]
+
+
+def window_widths(lengths: Sequence[int]) -> dict[int, int]:
+    """The longest notice of each window width, with the shortest: no notice is under four fifths of its window."""
+    widths: dict[int, int] = {}
+    for n in sorted(set(lengths), reverse=True):
+        widths[next((w for w in widths if w <= 1.25 * n), n)] = n
+    return widths
+
+
+def license_matches(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] = KNOWN, containment: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, license, containment, word``: the best match of every notice in every document.
+    """``id, license, containment, word``: the best match of every license in every document.
 
-    ``word`` is the number of words before the matching window. Texts without a notice,
-    null and empty ones give no row; repeated rows count once per id. Every notice needs at
-    least five words and one of the ``SIGNS``. The notices are few and given by the
-    caller, so they are broadcast.
+    ``notices`` gives one or several wordings for each license; every wording needs at least
+    five words. ``word`` is the number of words before the matching window. Texts without a
+    notice, null and empty ones give no row; repeated rows count once per id. The notices are
+    few and given by the caller, so they are broadcast.
     """
-    known = (docs.sparkSession.createDataFrame(list(notices.items()), "license string, text string")
+    wordings = [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    known = (docs.sparkSession.createDataFrame(wordings, "license string, text string")
              .withColumn("words", F.expr(words("text"))).withColumn("notice", F.expr(f"array_distinct({shingles('words')})")))
-    lengths = sorted({len(r["words"]) for r in known.select("words").collect()})
-    widths = [w for w, longer in zip(lengths, [*lengths[1:], 10**9]) if longer > 1.25 * w or w == lengths[-1]]
+    rows = known.select("words", "notice").collect()
+    needed = "|".join(map(re.escape, needed_words([r["words"] for r in rows], containment)))
+    hashes = ", ".join(f"bigint('{h}')" for h in sorted({h for r in rows for h in r["notice"]}))
+    starts = []
+    for width, shortest in window_widths([len(r["words"]) for r in rows]).items():
+        least = min(math.ceil(containment * len(r["notice"]) - 1e-9) for r in rows if shortest <= len(r["words"]) <= width)
+        step, size = max(1, width // 8), max(1, width + width // 8 - SHINGLE_WORDS + 1)
+        starts.append(f"transform(filter(sequence(1, greatest(size(s) + {SHINGLE_WORDS - 1 - width + step}, 1), {step}), "
+                      f"i -> size(array_compact(slice(marks, i, {size}))) >= {max(1, least)}), "
+                      f"i -> named_struct('word', i - 1, 'held', slice(s, i, {size})))")
     known = known.select("license", "notice", F.size("notice").alias("shingles"), F.explode(F.expr(bands("notice"))).alias("band"))
-    starts = " ,".join(f"transform(sequence(1, greatest(size(words) - {w} + {max(1, w // 8)}, 1), {max(1, w // 8)}), "
-                       f"i -> named_struct('word', i - 1, 'held', slice(words, i, {w + w // 8})))" for w in widths)
+    # Windows are cut only from texts that hold a shingle of some notice, and kept if they hold enough of them for a match.
+    cut = (f"transform(array({shingles('words')}), s -> transform(array(transform(s, h -> if(h in ({hashes}), h, null))), marks -> "
+           f"if(exists(marks, m -> m is not null), concat({', '.join(starts)}), array()))[0])[0]")
     windows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-               .where(F.lower("text").rlike(SIGNS)).select("id", F.expr(words("text")).alias("words"))
-               .select("id", F.explode(F.expr(f"concat({starts})")).alias("window"))
-               .where(F.array_join("window.held", " ").rlike(SIGNS))
-               .select("id", "window.word", F.expr(shingles("window.held")).alias("held")))
+               .where(F.lower("text").rlike(needed)).select("id", F.expr(words("text")).alias("words"))
+               .select("id", F.explode(F.expr(cut)).alias("window")).select("id", "window.word", "window.held"))
     found = (windows.withColumn("band", F.explode(F.expr(f"array_distinct({bands('held')})")))
              .join(F.broadcast(known), "band")
              .withColumn("containment", F.expr("size(array_intersect(notice, held)) / shingles"))
