@@ -109,6 +109,16 @@ def test_altered_notices_and_a_callers_own_are_found(spark):
     assert [r["id"] for r in licenses.license_matches(frame(spark, ["no", f"Note: {own['own']}!"]), own).collect()] == [1]
 
 
+def test_common_wordings_are_found(spark):
+    cases = [("Licensed under the MIT License", "MIT"), ("Licensed under the Apache License 2.0", "Apache-2.0"),
+             ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+             ("under the GNU General Public License, version 2", "GPL-2.0"),
+             ("under the terms of the GNU Lesser General Public License", "LGPL")]
+    texts = [f"some words before it {text}. And some words after it" for text, _ in cases]
+    found = {(r["id"], r["license"]) for r in licenses.license_matches(frame(spark, texts)).collect()}
+    assert found == {(i, name) for i, (_, name) in enumerate(cases)}
+
+
 def test_notices_are_found_anywhere_and_nothing_else(spark):
     rng = random.Random(9)
     noise = lambda n: " ".join(f"word{rng.randrange(500)}" for _ in range(n))

@@ -21,16 +21,82 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                 "documentation files, to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-           "License as published by the Free Software Foundation",
+    "GPL-3.0": "under the GNU General Public License, version 3",
+    "GPL": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+           "Free Software Foundation",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
            "following conditions are met",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
-KNOWN = {name: [text] for name, text in NOTICES.items()}
+GPL_TERMS = "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+#: Further wordings of the same and of other licenses, and passages of the license texts themselves. Versions of a
+#: license differ in one word, so a wording that names one is short enough for that word to count. ``GPL`` is any version.
+WORDINGS = {
+    "Apache-2.0": [
+        "under the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 License",
+        "licensed under the Apache-2.0 license", "under the terms of the Apache License, Version 2.0",
+        "Apache License Version 2.0, January 2004",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable "
+        "copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and "
+        "distribute the Work and such Derivative Works in Source or Object form"],
+    "MIT": [
+        "licensed under the MIT License", "licensed under the MIT licence", "is licensed under the MIT", "available under the MIT License",
+        "distributed under the MIT License", "under the terms of the MIT License", "governed by an MIT-style license",
+        "The MIT License (MIT) Copyright"],
+    "MIT-text": [
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation '
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        'modify, merge, publish, distribute, sublicense, and/or sell copies of the Software'],
+    "ISC": [
+        "licensed under the ISC License", "released under the ISC License", "under the terms of the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies"],
+    "BSD": [
+        "licensed under the BSD License", "released under the BSD License", "distributed under the BSD License",
+        "under the terms of the BSD License", "governed by a BSD-style license", "under the BSD 3-Clause License",
+        "under the BSD 2-Clause License", "under the 3-Clause BSD License", "under the 2-Clause BSD License",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
+    "GPL-2.0": [
+        "under the GNU General Public License, version 2", "under the GNU General Public License v2",
+        "under the GNU General Public License v2.0", "under the GNU GPL version 2",
+        GPL_TERMS + "either version 2 of the License",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-3.0": [
+        "under the GNU General Public License v3", "under the GNU General Public License v3.0", "under the GNU GPL version 3",
+        "under the GNU GPL v3", GPL_TERMS + "either version 3 of the License",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works"],
+    "GPL": ["under the terms of the GNU General Public License", "licensed under the GNU General Public License"],
+    "LGPL": [
+        "under the terms of the GNU Lesser General Public License", "under the GNU Lesser General Public License",
+        "under the GNU Library General Public License", "GNU LESSER GENERAL PUBLIC LICENSE Version",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU "
+        "General Public License"],
+    "AGPL-3.0": [
+        "under the GNU Affero General Public License", "under the terms of the GNU Affero General Public License",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works"],
+    "MPL-2.0": [
+        "under the Mozilla Public License 2.0", "under the Mozilla Public License, version 2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    **{f"CC-{short}-4.0": [
+        f"under a Creative Commons {name} 4.0", f"under the Creative Commons {name} 4.0", f"Creative Commons {name} 4.0 International",
+        f"licensed under CC {short} 4.0", f"available under CC {short} 4.0", f"under the CC {short} 4.0", f"under a CC {short} 4.0"]
+       for short, name in {
+           "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+           "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+           "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()},
+    "CC0-1.0": [
+        "Creative Commons CC0 1.0 Universal", "under the CC0 1.0 Universal", "released under CC0 1.0 Universal", "licensed under the CC0 1.0",
+        "has waived all copyright and related or neighboring rights to",
+        "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+}
+KNOWN = {name: [*([NOTICES[name]] if name in NOTICES else []), *WORDINGS.get(name, [])] for name in {**NOTICES, **WORDINGS}}
 SHINGLE_WORDS = 5
 #: One MinHash value per band: at a similarity of 0.5 a pair is missed once in 16 million.
 BANDS = 24
