@@ -50,15 +50,24 @@ def choose_pivots(sample: np.ndarray, pivots: int) -> np.ndarray:
     return sample[chosen]
 
 
-def search_index(x: np.ndarray, ids: np.ndarray, pivot: np.ndarray, radius: np.ndarray, pivots: np.ndarray,
-                 queries: np.ndarray, bound: np.ndarray, k: int, reach: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield ``(query, id, score)`` arrays that hold the ``k`` best rows of ``x`` for every query.
+def id_scores(queries: np.ndarray, own: np.ndarray, x: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in order, and each query's highest score with their rows; none with its ``own`` id."""
+    order = np.argsort(ids, kind="stable")
+    ids, starts = np.unique(ids[order], return_index=True)
+    scores = np.maximum.reduceat(queries @ x[order].T, starts, axis=1)
+    scores[own[:, None] == ids] = -np.inf
+    return ids, scores
+
+
+def search_index(x: np.ndarray, ids: np.ndarray, pivot: np.ndarray, radius: np.ndarray, pivots: np.ndarray, queries: np.ndarray,
+                 own_ids: np.ndarray, bound: np.ndarray, k: int, reach: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield ``(query, id, score)`` arrays that hold the ``k`` best other ids of ``x`` for every query.
 
     ``bound`` is a score that each query's ``k`` best surely reach; it rises on the way.
     ``reach`` is the squared length that all augmented vectors share.
     """
     lengths = (queries ** 2).sum(axis=1)
-    best = np.full((len(queries), k), -np.inf)
+    best, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
     order = np.lexsort((radius, pivot))
     for p in np.unique(pivot):
         own = order[pivot[order] == p]
@@ -70,24 +79,28 @@ def search_index(x: np.ndarray, ids: np.ndarray, pivot: np.ndarray, radius: np.n
             near = np.flatnonzero((lengths + reach - gap ** 2) / 2 >= bound - 0.5)
             if not len(near):
                 continue
-            rows = rows[np.argsort(ids[rows], kind="stable")]
-            scores = queries[near] @ x[rows].T
+            found, scores = id_scores(queries[near], own_ids[near], x[rows], ids[rows])
             top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            scores = np.take_along_axis(scores, top, axis=1)
-            best[near] = -np.sort(-np.c_[best[near], scores], axis=1)[:, :k]
+            scores, found = np.take_along_axis(scores, top, axis=1), found[top]
+            # An id that is among the best already keeps one place, with its higher score.
+            same = (best_ids[near][:, :, None] == found[:, None, :]) & np.isfinite(best[near])[:, :, None]
+            held = np.maximum(best[near], np.where(same, scores[:, None, :], -np.inf).max(axis=2))
+            both, both_ids = np.c_[held, np.where(same.any(axis=1), -np.inf, scores)], np.c_[best_ids[near], found]
+            first = np.argsort(-both, axis=1, kind="stable")[:, :k]
+            best[near], best_ids[near] = np.take_along_axis(both, first, axis=1), np.take_along_axis(both_ids, first, axis=1)
             bound = np.maximum(bound, best[:, -1])
-            good = scores >= bound[near][:, None]
-            yield np.repeat(near, good.sum(axis=1)), ids[rows][top[good]], scores[good]
+            good = (scores >= bound[near][:, None]) & np.isfinite(scores)
+            yield np.repeat(near, good.sum(axis=1)), found[good], scores[good]
 
 
 def top_scores(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256,
                id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``query_id, rank, id, score``: for each query its ``k`` best other rows.
+    """``query_id, rank, id, score``: for each query its ``k`` best other ids.
 
     Components become ``floor(scale * x)``; the score is the inner product, ties go to the
     smaller id. ``is_query`` is an SQL condition on the input that marks the queries. Rows
-    with a null id, a null or empty vector, or a null or non-finite component take no part. A repeated id counts
-    as its query's own row wherever it stands. Pivots come from a bounded sample; the index
+    with a null id, a null or empty vector, or a null or non-finite component take no part. A repeated id
+    is asked and ranked once, with the highest score of its vectors. Pivots come from a bounded sample; the index
     holds every row, and queries go to it in blocks of ``QUERY_ROWS``.
     """
     spark = vectors.sparkSession
@@ -102,8 +115,8 @@ def top_scores(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256,
     schema = "query_id long, rank int, id long, score long"
     if not asked:
         return spark.createDataFrame([], schema)
-    sample = whole.where(F.pmod(F.xxhash64("id"), F.lit(max(1, total // SAMPLE_ROWS))) == 0).select("x").limit(2 * SAMPLE_ROWS)
-    sample = matrix(sample.toArrow()["x"].combine_chunks(), size)
+    sample = whole.where(F.pmod(F.xxhash64("id"), F.lit(max(1, total // SAMPLE_ROWS))) == 0).select("id", "x").limit(2 * SAMPLE_ROWS).toArrow()
+    sample_ids, sample = sample["id"].to_numpy(), matrix(sample["x"].combine_chunks(), size)
     known = np.unique(sample, axis=0)
     augment = lambda x: np.c_[x, np.sqrt(np.maximum(most - (x ** 2).sum(axis=1), 0))]
     pivots = choose_pivots(augment(known), PIVOTS) if len(known) else np.zeros((1, size + 1))
@@ -120,14 +133,14 @@ def top_scores(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256,
                    .repartition(max(8, total // 20_000)).sortWithinPartitions("pivot", "radius"), "pivot-index")
     blocks, found = asked // QUERY_ROWS + 1, None
     for block in range(blocks):
-        asks = whole.where(F.col("is_query") & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).select("id", "x").toArrow()
+        asks = whole.where(F.col("is_query") & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).select("id", "x").distinct().toArrow()
         if not len(asks):
             continue
-        queries = matrix(asks["x"].combine_chunks(), size)
+        queries, own_ids = matrix(asks["x"].combine_chunks(), size), asks["id"].to_numpy()
         first = np.full(len(queries), -np.inf)
-        if len(known) > k:  # one more than k, as a query's own row may be among them
-            first = np.partition(queries @ known.T, -k - 1, axis=1)[:, -k - 1]
-        shared = spark.sparkContext.broadcast((asks["id"].to_numpy(), queries, first))
+        if len(np.unique(sample_ids)) >= k:
+            first = np.partition(id_scores(queries, own_ids, sample, sample_ids)[1], -k, axis=1)[:, -k]
+        shared = spark.sparkContext.broadcast((own_ids, queries, first))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked_ids, asked_x, bound = shared.value
@@ -136,12 +149,13 @@ def top_scores(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256,
                     continue
                 radius, pivot = batch["radius"].to_numpy(), batch["pivot"].to_numpy()
                 for query, row, score in search_index(matrix(batch["x"], size), batch["id"].to_numpy(), pivot, radius,
-                                                      pivots[:, :size], asked_x, bound, k + 1, most):
+                                                      pivots[:, :size], asked_x, asked_ids, bound, k, most):
                     yield pa.RecordBatch.from_arrays([pa.array(asked_ids[query]), pa.array(row),
                                                       pa.array(score.astype(np.int64))], names=["query_id", "id", "score"])
 
-        near = index.mapInArrow(search, "query_id long, id long, score long").where("query_id != id")
+        near = index.mapInArrow(search, "query_id long, id long, score long")
         near = stored(near, "near-vectors")
         found = near if found is None else found.union(near)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
