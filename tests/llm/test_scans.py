@@ -60,9 +60,10 @@ def test_labelers_gain_trust_from_agreement():
 
 def test_fingerprints_keep_each_windows_rightmost_smallest_hash(spark):
     rng = random.Random(4)
-    texts = ["", "a", "a b", "a " * 300, "x" * 10_000] + [" ".join(rng.choice("abcdefgh") for _ in range(n)) for n in (3, 4, 11, 12, 200)]
+    texts = ["", " \n", "a", "a b", "a " * 300, "a\tb\nc  d\r\n" * 40, "\u4e2d\u6587\u5b57" * 30 + " a b", "x" * 10_000] + [" ".join(rng.choice("abcdefgh") for _ in range(n)) for n in (3, 4, 11, 12, 200)]
     df = frame(spark, texts)
-    hashed = df.select("doc_id", gram_hashes("text")).collect()
+    words = spark.createDataFrame([(i, plain_words(t)) for i, t in enumerate(texts)], "doc_id long, words array<string>")
+    hashed = words.select("doc_id", gram_hashes("words")).collect()
     prints = {r["doc_id"]: [tuple(f) for f in r["print"]] for r in df.select("doc_id", winnowing.winnow("text").alias("print")).collect()}
     for row in hashed:
         grams, kept = row["grams"], []
@@ -73,12 +74,25 @@ def test_fingerprints_keep_each_windows_rightmost_smallest_hash(spark):
         assert prints[row["doc_id"]] == kept, texts[row["doc_id"]][:80]
 
 
-def gram_hashes(text):
-    n = winnowing.GRAM
-    words = f"transform(split({text}, ' '), w -> xxhash64(w))"
-    gram = ", ".join(f"get({words}, i + {k})" for k in range(n))
-    return F.expr(f"transform(sequence(0, greatest(size(split({text}, ' ')) - {n}, 0)), "
-                  f"i -> cast(shiftrightunsigned(xxhash64({gram}), 33) as int))").alias("grams")
+def plain_words(text):
+    runs = text.split()
+    return [w for run in runs for w in ([run] if len(run) <= winnowing.WORD_CHARS else run)] or [text]
+
+
+def gram_hashes(words):
+    gram = ", ".join(f"get(hashed, i + {k})" for k in range(winnowing.GRAM))
+    return F.expr(f"transform(array(transform({words}, w -> xxhash64(w))), hashed -> transform(sequence(0, greatest(size(hashed) - "
+                  f"{winnowing.GRAM}, 0)), i -> cast(shiftrightunsigned(xxhash64({gram}), 33) as int)))[0]").alias("grams")
+
+
+def test_texts_without_spaces_share_their_unchanged_passages(spark):
+    rng = random.Random(6)
+    signs = "".join(chr(rng.randrange(0x4e00, 0x9fa0)) for _ in range(900))
+    lines = "\n".join(str(rng.random()) for _ in range(900))
+    for text in (signs, lines):
+        pair = spark.createDataFrame([(text, "new start " + text[7:2 * len(text) // 3])], "a string, b string")
+        prints = pair.select(winnowing.winnow("a").alias("a"), winnowing.winnow("b").alias("b"))
+        assert prints.select(winnowing.likeness("a", "b")).first()[0] > 0.5
 
 
 def test_edited_texts_take_from_the_next_document(spark):

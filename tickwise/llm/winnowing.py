@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.frames import stored
 
+#: White space of all scripts, as the inside of a character class.
+SPACE = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: A longer run without white space, as in Chinese or minified code, counts each character as a word: so a passage
+#: gives the same words wherever it stands in its run.
+WORD_CHARS = 32
+WORD = f"(?<![^{SPACE}])[^{SPACE}]{{1,{WORD_CHARS}}}+(?![^{SPACE}])|[^{SPACE}]|^[{SPACE}]*+$"
 GRAM = 4
 #: Hashes per window, a power of two.
 WINDOW = 8
@@ -22,13 +28,15 @@ PLACE_BITS = 30
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> Column:
     """SQL for the fingerprint of a text: ``array<struct<hash int, position int>>`` by position.
 
-    Words are what stands between spaces, and positions count them from 0. Texts with fewer
+    Words are what stands between white space, or single characters in runs of more than
+    ``WORD_CHARS``, and positions count them from 0. Texts with fewer
     words than ``gram``, the empty one included, are one gram; fewer hashes than a window
     give the smallest.
     """
     last = (1 << PLACE_BITS) - 1
     following = "".join(f", get(words, i + {n})" for n in range(1, gram))
-    keys = (f"transform(array(transform(split({text}, ' '), w -> xxhash64(w))), words -> slice(transform(words, (w, i) -> "
+    words = "regexp_extract_all({}, '{}', 0)".format(text, WORD.replace("\\", "\\\\"))
+    keys = (f"transform(array(transform({words}, w -> xxhash64(w))), words -> slice(transform(words, (w, i) -> "
             f"shiftleft(shiftrightunsigned(xxhash64(w{following}), 33), {PLACE_BITS}) + {last} - i), 1, "
             f"greatest(size(words) - {gram - 1}, 1)))")
     # After steps of 1, 2, 4 ... each place holds the smallest key of the window that starts there.
