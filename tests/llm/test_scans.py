@@ -53,6 +53,13 @@ def test_redaction_replaces_spans_by_their_kind(spark):
     assert rows[2]["text"] is None and rows[3]["text"] == "nothing here"
 
 
+def test_named_secrets_are_taken_whole(spark):
+    # Made-up secrets: a long value, three parts with dots as in signed web tokens, and padding.
+    secrets = ["a1B2" * 100, f"{'eyJh' * 9}.{'eyJz' * 90}.{'s_-G' * 11}", "QUJDREVGR0g=", "x9" * 30_000]
+    rows = personal_data.redacted(frame(spark, [f"session_token={s}. Then more" for s in secrets])).collect()
+    assert [r["text"] for r in rows] == ["session_<other>. Then more"] * len(secrets)
+
+
 def test_labelers_gain_trust_from_agreement():
     votes = personal_data.accepted_votes({0b111: 300, 0b000: 500, 0b001: 60, 0b110: 20})
     assert 0b111 in votes and 0 not in votes and personal_data.accepted_votes({}) == []

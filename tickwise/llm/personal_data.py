@@ -22,7 +22,10 @@ EMAIL = rf"(?:\G|(?<!{RUN})){RUN}++@{LABEL}++\.(?={LABEL})(?:(?!\.(?!{LABEL}))[A
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:(?![ -](?![0-9]))[0-9 -])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-CANDIDATE = (r"(?i:password|passwd|secret|token|api_?key|iban|ssn)[\"' ]{0,3}[=:][\"' ]{0,3}[A-Za-z0-9_/+-]{6,200}"
+#: A secret of six characters or more, to its end: dots and padding signs belong to it, but not a full stop after it.
+PART = "[A-Za-z0-9_/+-]"
+SECRET = rf"(?=[A-Za-z0-9_/+.=-]{{5}}\.*+[A-Za-z0-9_/+=-])(?!=)(?:[.=]*+{PART}++)++=*+"
+CANDIDATE = (rf"(?i:password|passwd|secret|token|api_?key|iban|ssn)[\"' ]{{0,3}}[=:][\"' ]{{0,3}}{SECRET}"
              r"|[(+]?[0-9][0-9 ().-]{5,40}[0-9]")
 
 BYTE_PART = "0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
