@@ -17,7 +17,9 @@ SPACE = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f
 #: A longer run without white space, as in Chinese or minified code, counts each character as a word: so a passage
 #: gives the same words wherever it stands in its run.
 WORD_CHARS = 32
-WORD = f"(?<![^{SPACE}])[^{SPACE}]{{1,{WORD_CHARS}}}+(?![^{SPACE}])|[^{SPACE}]|^[{SPACE}]*+$"
+#: Printable ASCII stands first, as most characters then need one comparison.
+CHAR = f"[!-~[^{SPACE}]]"
+WORD = f"(?<!{CHAR}){CHAR}{{1,{WORD_CHARS}}}+(?!{CHAR})|{CHAR}|^[{SPACE}]*+$"
 GRAM = 4
 #: Hashes per window, a power of two.
 WINDOW = 8
