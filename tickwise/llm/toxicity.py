@@ -38,67 +38,88 @@ PATTERNS = [r"\b(?:you|u)(?: are|'re| r) (?:an? |such |so |all )?(?:\w+ )?(?:idi
             r"\b(?:[a-z][*.@_-]){3,}[a-z]\b", r"\b(?:go|just) (?:die|away|to hell)\b"]
 #: Lengths of word starts that may become voters.
 STARTS = range(4, 8)
+#: Distinct words with the same start that a voter may ask for, at most.
+FAMILY = 3
+#: Distinct words up to which a text is full evidence for a term; longer texts hold many terms by chance.
+USUAL_WORDS = 200
+#: How often a toxic and a clean text are labelled toxic, as far as labels are trusted.
+LABELLED_TOXIC = 0.95, 0.02
+
+
+def word_terms(words: set[str]) -> set[str]:
+    """Starts of words, marked with one ``*`` for each distinct word that has them, up to ``FAMILY``.
+
+    Inflected insults seldom repeat word for word; a text that holds several words on one stem shows them.
+    """
+    counts = Counter(w[:n] for w in words for n in STARTS if len(w) >= n)
+    return {start + "*" * n for start, count in counts.items() for n in range(1, min(count, FAMILY) + 1)}
 
 
 def terms(text: str) -> set[str]:
-    """Distinct lower-case words of a text, and their starts marked with ``*``."""
+    """Distinct lower-case words of a text, and its marked word starts."""
     words = set(re.findall(r"\w+", text.lower()))
-    return words | {f"{w[:n]}*" for w in words for n in STARTS if len(w) >= n}
+    return words | word_terms(words)
 
 
 def copy_key(text: str) -> int:
     """Equal for most copies and near-copies: the smallest hash of three words in a row."""
     words = text.split()
-    return min((xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))))
+    return min((xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2)))) >> 1
 
 
-def found_terms(known: DataFrame, most: int = 200) -> list[str]:
-    """Terms that at least 1 % of the toxic texts hold, and nearly no clean one.
+def one_of_copies(known: DataFrame) -> DataFrame:
+    """``text, label`` with one text for each label and group of near-copies, so that no widely copied text decides."""
+    key = F.pandas_udf(lambda texts: pd.Series([copy_key(t) for t in texts], dtype="int64"), "long")
+    return known.groupBy("label", key("text").alias("copy")).agg(F.min_by("text", "id").alias("text")).drop("copy")
 
-    Near-copies count as one text, so a widely copied document makes no voter alone. Of
-    terms that start alike the shortest is taken.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(copy_key(t), sorted(terms(t))) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([k >> 1 for k, _ in rows], pa.int64()),
-                                              pa.array([t for _, t in rows], pa.list_(pa.string()))], names=["copy", "terms"])
-
-    def texts_with(rows: DataFrame) -> DataFrame:
-        return rows.select("copy", F.explode("terms").alias("term")).distinct().groupBy("term").count()
 
-    toxic = stored(known.where("label = 1").mapInArrow(count, "copy long, terms array<string>"), "toxic-terms")
-    total = toxic.select("copy").distinct().count()
-    often = {r["term"]: r["count"] for r in texts_with(toxic).where(F.col("count") >= max(3, total // 100)).collect()}
+def found_terms(known: DataFrame, most: int = 200) -> list[str]:
+    """Terms that at least 1 % of the toxic texts hold, at ten times the rate of clean ones.
 
-    def clean_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                seen.update(t for t in terms(text) if t in often)
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
-                                         names=["term", "n"])
-
-    clean = known.where("label = 0").mapInArrow(clean_counts, "term string, n long")
-    seen = {r["term"]: r["n"] for r in clean.groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    chosen: list[str] = []
-    sure = [t for t in often if often[t] >= 9 * seen.get(t, 0)]
-    for term in sorted(sure, key=lambda t: (len(t.rstrip("*")), not t.endswith("*"), t)):
-        if not any(c.endswith("*") and term.startswith(c[:-1]) for c in chosen):
-            chosen.append(term)
-    return sorted(chosen, key=lambda t: (-often[t], t))[:most]
-
-
-def label_model(votes: np.ndarray, label: np.ndarray, turns: int = 20) -> np.ndarray:
-    """Posterior probability that each row is toxic, from its votes and its given label.
-
-    The given label is one more voter. Each voter has a rate of firing on toxic and on clean
-    rows; voters that fire together more than the class explains share their weight.
+    Rates within each class count, so it does not matter how rare toxic labels are. A text
+    beyond ``USUAL_WORDS`` counts in part. Of terms that start alike the one that tells most
+    is taken.
+    """
+    texts = stored(one_of_copies(known), "distinct-texts")
+    sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    toxic, clean = sizes.get(1.0, 0), sizes.get(0.0, 0)
+
+    def counted(label: int, wanted: dict[str, float] | None = None) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = Counter()
+            for batch in batches:
+                for text in batch["text"].to_pylist():
+                    found = terms(text)
+                    part = min(1.0, USUAL_WORDS / max(1, sum("*" not in t for t in found)))
+                    for term in found if wanted is None else found & wanted.keys():
+                        seen[term] += part
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.float64())],
+                                             names=["term", "n"])
+        rows = texts.where(F.col("label") == label).mapInArrow(count, "term string, n double")
+        return rows.groupBy("term").agg(F.sum("n").alias("n"))
+
+    often = {r["term"]: r["n"] for r in counted(1).where(F.col("n") >= max(3, toxic // 100)).collect()}
+    seen = {r["term"]: r["n"] for r in counted(0, often).collect()}
+    ratio = {t: (n + 0.5) / (toxic + 1) * (clean + 1) / (seen.get(t, 0) + 0.5) for t, n in often.items()}
+    told = {t: often[t] * np.log(ratio[t]) for t in often if ratio[t] >= 10}
+    chosen: dict[str, str] = {}
+    for term in sorted(told, key=lambda t: (-told[t], "*" in t, -len(t), t)):
+        start = term.rstrip("*")[:STARTS[0]]
+        chosen.setdefault(start, term)
+    return list(chosen.values())[:most]
+
+
+def label_model(votes: np.ndarray, label: np.ndarray, turns: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """Posterior probability that each row is toxic, and how much likelier toxic rows make each voter fire.
+
+    A voter that does not fire abstains: texts of one language say nothing about voters for
+    another. Voters that fire together more than the class explains share their weight. The
+    given label is a voter of known reliability.
     """
-    votes = np.c_[votes, label]
-    posterior = np.clip(0.8 * label + 0.2 * (votes[:, :-1].sum(axis=1) > 0), 0.02, 0.98)
+    given = np.where(label > 0, np.log(LABELLED_TOXIC[0] / LABELLED_TOXIC[1]), np.log((1 - LABELLED_TOXIC[0]) / (1 - LABELLED_TOXIC[1])))
+    posterior = np.clip(label, 0.02, 0.98)
     for _ in range(turns):
-        share = posterior.mean()
+        share = np.clip(posterior.mean(), 0.001, 0.999)
         on = (posterior @ votes + 0.1) / (posterior.sum() + 1)
         off = ((1 - posterior) @ votes + 0.01) / ((1 - posterior).sum() + 1)
         rest = votes - np.outer(posterior, on) - np.outer(1 - posterior, off)
@@ -107,9 +128,9 @@ def label_model(votes: np.ndarray, label: np.ndarray, turns: int = 20) -> np.nda
         overlap = np.clip(covariance / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(overlap, 1)
         weight = 1 / np.where(overlap > 0.1, overlap, 0).sum(axis=1).clip(1)
-        odds = votes @ (weight * np.log(on / off)) + (1 - votes) @ (weight * np.log((1 - on) / (1 - off)))
-        posterior = 1 / (1 + np.exp(-np.clip(odds + np.log(share / (1 - share)), -30, 30)))
-    return posterior
+        odds = given + votes @ (weight * np.log(on / off)) + np.log(share / (1 - share))
+        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    return posterior, on / off
 
 
 @dataclass
@@ -118,6 +139,8 @@ class ToxicityModel:
 
     voters: dict[str, int]
     weights: np.ndarray
+    #: 1 for voters that tell toxic texts from clean ones, 0 for those that fire on both.
+    telling: np.ndarray
 
     def __post_init__(self) -> None:
         self.beginnings = {term[:STARTS[0]] for term in self.voters if term.endswith("*")}
@@ -126,14 +149,14 @@ class ToxicityModel:
         fired, lower = np.zeros(len(self.voters) + len(PATTERNS)), text.lower()
         words = set(re.findall(r"\w+", lower))
         # Few words begin like a voter; only theirs are cut to every length.
-        begun = {f"{w[:n]}*" for w in words if w[:STARTS[0]] in self.beginnings for n in STARTS}
+        begun = word_terms({w for w in words if w[:STARTS[0]] in self.beginnings})
         for term in self.voters.keys() & (words | begun if begun else words):
             fired[self.voters[term]] = 1
         fired[len(self.voters):] = [re.search(p, lower) is not None for p in PATTERNS]
         return fired
 
-    @staticmethod
-    def features(votes: np.ndarray) -> np.ndarray:
+    def features(self, votes: np.ndarray) -> np.ndarray:
+        votes = votes * self.telling
         return np.c_[votes, np.minimum(votes.sum(axis=1), 3), votes.any(axis=1), np.ones(len(votes))]
 
     def scores(self, votes: np.ndarray) -> np.ndarray:
@@ -167,7 +190,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     """
     known = stored(labelled_texts(docs, labels, label, rows), "labelled-texts")
     voters = {t: i for i, t in enumerate(dict.fromkeys([*INSULTS, *found_terms(known)]))}
-    model = ToxicityModel(voters, np.r_[np.zeros(len(voters) + len(PATTERNS) + 1), 4.0, -2.0])
+    count = len(voters) + len(PATTERNS)
+    model = ToxicityModel(voters, np.r_[np.zeros(count + 1), 4.0, -2.0], np.ones(count))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,5 +202,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     fired = known.mapInArrow(vote, "votes binary").collect()  # at most ``rows``
     if fired:
         table = np.stack([np.frombuffer(r["votes"], np.int8) for r in fired]).astype(float)
-        model.weights = fit_linear(model.features(table[:, :-1]), label_model(table[:, :-1], table[:, -1]))
+        posterior, ratio = label_model(table[:, :-1], table[:, -1])
+        model.telling = (ratio > 3).astype(float)
+        model.weights = fit_linear(model.features(table[:, :-1]), posterior)
     return model
