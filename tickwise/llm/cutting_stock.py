@@ -60,13 +60,15 @@ def fill(room: int, left: dict[int, int]) -> list[int]:
     return chosen
 
 
-def first_basis(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def first_basis(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Patterns and times to start from: the longest piece left, filled up, while its pieces last.
 
-    Each pattern uses up a length that no later one holds, so the patterns form a basis.
+    Each pattern uses up a length that no later one holds, so the patterns form a basis, and
+    its inverse, the first value returned, follows row by row.
     """
     left, row = dict(zip(lengths.tolist(), demand.tolist())), {n: k for k, n in enumerate(lengths.tolist())}
     basis, times = np.zeros((len(lengths), len(lengths))), np.zeros(len(lengths))
+    inverse = np.eye(len(lengths))
     while left:
         longest = max(left)
         pattern = Counter({longest: 1})
@@ -80,8 +82,12 @@ def first_basis(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[np.
         times[row[used_up[0]]] = often
         for n in used_up[1:]:
             basis[row[n], row[n]] = size // n
+        for k in (row[n] for n in used_up):
+            earlier = np.flatnonzero(basis[k])
+            earlier = earlier[earlier != k]
+            inverse[k] = (inverse[k] - basis[k, earlier] @ inverse[earlier]) / basis[k, k]
         left = {n: c for n, c in left.items() if n not in used_up}
-    return basis, times
+    return inverse, basis, times
 
 
 def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +98,7 @@ def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[
     plan is close to one without padding; any stop on the way leaves a valid plan.
     """
     m = len(lengths)
-    basis, times = first_basis(lengths, demand, size)
-    inverse = np.linalg.inv(basis)
+    inverse, basis, times = first_basis(lengths, demand, size)
     price = inverse.sum(axis=0)
     for _ in range(TURNS):
         if times.sum() <= (1 + GAP) * (lengths @ demand) / size:
