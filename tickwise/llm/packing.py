@@ -31,6 +31,8 @@ WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 SPACED_WORD = rf"[{WHITE_SPACE}]*[^\W\d_]+(?!\w)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
 #: How byte-level vocabularies split text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Fillings (length to count) with how often each occurs, for a histogram of lengths and the room in a sequence.
+Plan = Callable[[dict[int, int], int], list[tuple[dict[int, int], int]]]
 #: Documents that pass from Python to Spark at once.
 BATCH_DOCS = 512
 #: Pieces of one length that are ranked together.
@@ -68,11 +70,11 @@ def encoder(text: str) -> Callable[[str], list[int]]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 1024, end_id: int = 0,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", short_first: bool = False) -> DataFrame:
     """``id, start, length, doc_tokens, ids``: every document's tokens in pieces.
 
     ``end_id`` closes each document, so null and empty texts give one piece of one id. All
-    pieces but a document's last fill a sequence. ``ids`` holds little-endian unsigned
+    pieces but a document's last (with ``short_first``, its first) fill a sequence. ``ids`` holds little-endian unsigned
     32-bit ids. Repeated rows are tokenized each; other columns are not read.
     ``tokenizer_path`` is a file on the machine that starts the job.
     """
@@ -88,8 +90,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 10
             for at in range(0, batch.num_rows, BATCH_DOCS):
                 part = batch.slice(at, BATCH_DOCS)
                 ids = [table.ids(t.as_py() or "") + end for t in part.column(1)]
-                rows = [(k, s, len(i) // 4, i[4 * s:4 * (s + sequence_tokens)])
-                        for k, i in enumerate(ids) for s in range(0, len(i) // 4, sequence_tokens)]
+                early = [-(len(i) // 4) % sequence_tokens * short_first for i in ids]
+                rows = [(k, max(s, 0), len(i) // 4, i[4 * max(s, 0):4 * (s + sequence_tokens)])
+                        for k, i in enumerate(ids) for s in range(-early[k], len(i) // 4, sequence_tokens)]
                 doc, start, total, piece = zip(*rows)
                 length = pa.array([len(p) // 4 for p in piece], pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -102,9 +105,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 10
     return rows.mapInArrow(cut, f"id {kind}, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, sequence_tokens: int = 1024) -> DataFrame:
+def pack_pieces(pieces: DataFrame, sequence_tokens: int = 1024, plan: Plan = cutting_plan) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the tokens before it in its sequence.
 
+    ``plan`` turns the histogram of lengths into fillings of a sequence and how often each occurs.
+
     Needs the columns ``id, start, length`` and keeps all others, which travel through one
     shuffle: drop those that the result does not need before packing.
     """
@@ -112,7 +117,7 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = 1024) -> DataFrame:
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     firsts, tables = 0, {}
     used = dict.fromkeys(counts, 0)
-    for pattern, times in cutting_plan(counts, sequence_tokens):
+    for pattern, times in plan(counts, sequence_tokens):
         offset = 0
         for length, copies in pattern.items():
             tables.setdefault(length, []).append((used[length], copies, firsts, offset))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (licenses, near_copies, packing, personal_data, quality, sentence_pieces, sharding, toxicity,
+from tickwise.llm import (best_fit, licenses, near_copies, packing, personal_data, quality, sentence_pieces, sharding, toxicity,
                           vector_search, winnowing)
 from tickwise.llm.frames import stored, table
 from tickwise.llm.labelled import held_out
@@ -41,6 +41,16 @@ def packing_job(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 
 
+def best_fit_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents in as few sequences of 2,048 tokens as possible; only longer documents are cut."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(table(spark, root, "documents"), path, 2048, short_first=True)
+    pieces = pieces.select("id", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return (packing.pack_pieces(pieces, 2048, best_fit.grouped_plan)
+            .select(F.col("id").alias("doc_id"), F.ceil(F.col("start") / 2048).cast("int").alias("piece"),
+                    "start", "length", "ids_crc32", "sequence_id", "offset"))
+
+
 def sentence_pieces_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids and the text they decode to, as digests."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
