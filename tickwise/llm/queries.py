@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (best_fit, licenses, near_copies, packing, personal_data, quality, sentence_pieces, sharding, toxicity,
-                          vector_search, winnowing)
+from tickwise.llm import (best_fit, collocations, licenses, near_copies, packing, personal_data, quality, sentence_pieces,
+                          sharding, toxicity, vector_search, winnowing)
 from tickwise.llm.frames import stored, table
 from tickwise.llm.labelled import held_out
 from tickwise.session import fresh_folder
@@ -76,6 +76,11 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 
 
+def collocation_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language in all documents."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
 def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     found = vector_search.top_scores(table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
