@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["bar_feed", "index_feed", "bot_runs", "ticker_lists"]
+TABLES = ["bar_feed", "index_feed", "bot_runs", "ticker_lists", "uploads"]
 
 
 def data_dir(scale: str) -> str:

@@ -12,7 +12,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table (``bar_feed``, ``index_feed``, ``bot_runs``, ``ticker_lists``)."""
+    """One raw table (``bar_feed``, ``index_feed``, ``bot_runs``, ``ticker_lists``, ``uploads``)."""
     return spark.read.schema(schemas.FEEDS[name]).parquet(table_path(root, name))
 
 
@@ -30,3 +30,7 @@ def bot_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_lists(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "ticker_lists")
+
+
+def uploads(spark: SparkSession, root: str) -> DataFrame:
+    return read_feed(spark, root, "uploads")

@@ -40,6 +40,13 @@ TICKER_LISTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+UPLOADS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 BARS = T.StructType([
     T.StructField("vendor", T.StringType()),
     T.StructField("symbol", T.StringType()),
@@ -63,6 +70,7 @@ FEEDS = {
     "index_feed": INDEX_FEED,
     "bot_runs": BOT_RUNS,
     "ticker_lists": TICKER_LISTS,
+    "uploads": UPLOADS,
 }
 
 # The stored bars table also keeps the winning fetch and session start, so that later
