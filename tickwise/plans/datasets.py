@@ -6,6 +6,7 @@ that each job reads as a chain of operators over the clean bars.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tickwise.operators import dataset as ds
 from tickwise.operators import features as fx
 from tickwise.operators import scoring as sc
 from tickwise.operators.market import market_regime, market_returns
+from tickwise.session import fresh_folder
+from tickwise.plans import publish
 from tickwise.sources import bars as src
 from tickwise.sources import feeds
 from tickwise.sources.indices import INDEX_CLOSES_SQL, index_closes, index_lookback
@@ -44,18 +47,30 @@ class Folder:
     bars to the listed tickers and their local-vendor codes. With ``bars_path`` the
     bars come from a stored bars table (as the streaming merge keeps it) instead of
     the raw feed; it holds few rows per bar, sorted by date, so a lookback skips the
-    others' row groups.
+    others' row groups. ``with_index=False`` leaves out all index data.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of=src.DEFAULT_AS_OF, cutoff=None,
-                 universe: DataFrame | None = None, bars_path: str | None = None):
+                 universe: DataFrame | None = None, bars_path: str | None = None, with_index: bool = True):
         if bars_path is not None and cutoff is not None:
             raise ValueError("a stored bars table holds current bars only; use the feed for a cutoff")
         self.spark, self.root, self.as_of = spark, root, as_of
         self.cutoff, self.universe, self.bars_path = cutoff, universe, bars_path
+        self.with_index = with_index
+        self._reduced = None
         self._bars = None
         self._closes = None
 
+    def reduced(self) -> Folder:
+        """This folder with its feed reduced to clean bars once and stored, for jobs that cut several windows."""
+        if self.bars_path or self._reduced is not None:
+            return self
+        path, bars = fresh_folder(self.spark, "clean-bars"), src.clean_bars(self.feed())
+        bars.sortWithinPartitions("date").write.parquet(path)
+        folder = copy(self)
+        folder._bars = folder._reduced = self.spark.read.schema(bars.schema).parquet(path)
+        return folder
+
     def feed(self) -> DataFrame:
         feed = feeds.bar_feed(self.spark, self.root)
         if self.cutoff is not None:
@@ -70,6 +85,8 @@ class Folder:
             self.universe.selectExpr("symbol")).distinct()
 
     def _stored(self) -> DataFrame:
+        if self._reduced is not None:
+            return self._reduced
         bars = src.read_bars(self.spark, self.bars_path).select(*src.BAR_COLUMNS)
         if self.universe is not None:
             bars = bars.join(self._listed(), "symbol", "left_semi")
@@ -83,7 +100,7 @@ class Folder:
     def window_bars(self, version: str) -> DataFrame:
         """Clean bars that can fall in the strategy's window."""
         s = STRATEGIES[version]
-        if self.bars_path:
+        if self.bars_path or self._reduced is not None:
             start = src.window_start(self.as_of, days=src.ROUTED_SPAN_DAYS) if version == "v2" \
                 else src.window_start(self.as_of, months=s.months)
             return self._stored().where(f"date >= DATE'{start}' AND date <= DATE'{self.as_of}'")
@@ -101,7 +118,7 @@ class Folder:
 
     def has_index(self) -> bool:
         """Whether any index close is known in the return ensemble's window."""
-        return not index_lookback(self.index_closes(), self.as_of, STRATEGIES["v1"].months).isEmpty()
+        return self.with_index and not index_lookback(self.index_closes(), self.as_of, STRATEGIES["v1"].months).isEmpty()
 
     def lookback(self, version: str) -> DataFrame:
         s = STRATEGIES[version]
@@ -239,13 +256,16 @@ def stand_in_members_job(spark: SparkSession, root: str) -> DataFrame:
     return sc.with_probability(members)
 
 
-def return_ensemble_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    series = _global_series(_folder(spark, root))
+def return_ensemble_scores(folder: Folder) -> DataFrame:
+    series = _global_series(folder)
     return sc.return_ensemble_scores(sc.tail_members(series, 5), sc.last_close(series))
 
 
-def direction_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = _folder(spark, root)
+def return_ensemble_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    return return_ensemble_scores(_folder(spark, root))
+
+
+def direction_scores(folder: Folder) -> DataFrame:
     routed = folder.lookback("v2").select("symbol", "date", "close")
     members = sc.with_probability(sc.tail_members(routed, 3))
     feats = folder.direction_features()
@@ -253,24 +273,34 @@ def direction_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return sc.direction_scores(members, sc.last_close(routed), sc.class_mean_return(feats))
 
 
-def pullback_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = _folder(spark, root)
+def direction_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    return direction_scores(_folder(spark, root).reduced())
+
+
+def pullback_scores(folder: Folder) -> DataFrame:
     members = sc.tail_members(_global_series(folder), 1).where(F.col("member") == 0)
     watch = fx.pullback_watch(folder.lookback("v3"))
     return sc.pullback_scores(watch, members.select("symbol", "prediction"), folder.regime())
 
 
-def stand_in_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast rows of all three strategies scored from the stand-in members."""
-    v1 = return_ensemble_scores_job(spark, root).select(F.lit("v1").alias("version"), "*")
-    v2 = direction_scores_job(spark, root).select(F.lit("v2").alias("version"), "*")
-    v3 = pullback_scores_job(spark, root).select(F.lit("v3").alias("version"), "*")
-    cols = ["version", "symbol", "pred_price", "expected_return", "confidence"]
-    return v1.select(*cols).unionByName(v2.select(*cols)).unionByName(v3.select(*cols))
+def pullback_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    return pullback_scores(_folder(spark, root).reduced())
+
+
+def stand_in_forecasts(folder: Folder) -> dict[str, DataFrame]:
+    """Forecast rows of each strategy, scored from the stand-in members over one set of reduced bars."""
+    folder = folder.reduced()
+    scored = {"v1": return_ensemble_scores(folder), "v2": direction_scores(folder), "v3": pullback_scores(folder)}
+    return {v: rows.select(F.lit(v).alias("version"), "symbol", "pred_price", "expected_return", "confidence")
+            for v, rows in scored.items()}
 
 
-def forecast_payload_job(spark: SparkSession, root: str) -> DataFrame:
-    return sc.payloads(stand_in_forecasts(spark, root))
+def forecast_payload_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the payload of every strategy under ``out_dir`` (else a new folder) and return what was published."""
+    out = out_dir or fresh_folder(spark, "payloads")
+    for version, forecasts in stand_in_forecasts(_folder(spark, root)).items():
+        publish.write_payload(forecasts, out, version)
+    return spark.read.schema("payload string, version string").json(out).select("version", "payload")
 
 
 # ---- reference SQL (DuckDB) ----------------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import finite_or_null, local_date
+from tickwise.session import fresh_folder
 from tickwise.sources import feeds
 from tickwise.sources.bars import CLEAN_BARS_SQL, add_bars, clean_bars, latest_fetch, session_date
 
@@ -138,8 +139,11 @@ def fetch_load_by_symbol_job(spark: SparkSession, root: str) -> DataFrame:
     return fetch_load_by_symbol(feeds.bar_feed(spark, root))
 
 
-def bar_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    return bar_quarantine(feeds.bar_feed(spark, root))
+def bar_quarantine_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Store unusable rows apart from the clean bars of the valid ones, under ``out_dir`` or a new folder; return the former."""
+    out, feed = out_dir or fresh_folder(spark, "quarantine"), feeds.bar_feed(spark, root)
+    write_quarantine(feed, f"{out}/quarantine", f"{out}/bars", "feed")
+    return spark.read.schema(bar_quarantine(feed).schema).parquet(f"{out}/quarantine/batch=feed")
 
 
 def index_revisions_job(spark: SparkSession, root: str) -> DataFrame:

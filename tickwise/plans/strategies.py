@@ -13,6 +13,8 @@ an executor lost during the CPU-heavy training stage does not recompute the feat
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tickwise.operators.training import train_members
 from tickwise.operators.windows import add
 from tickwise.plans import publish
 from tickwise.plans.datasets import STRATEGIES, Folder
+from tickwise.session import fresh_folder
 from tickwise.sources.bars import universe_of_feed
 
 
@@ -74,8 +77,8 @@ def forecast_pullback(folder: Folder, epochs: int | None = None, members: DataFr
                          "pred_price", "confidence")
 
 
-def forecast_pullback_job(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_pullback(Folder(spark, root))
+def forecast_pullback_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return publish_strategy(Folder(spark, root), "v3", out_dir)
 
 
 # ---- v2: direction classifier --------------------------------------------------------
@@ -111,8 +114,8 @@ def forecast_direction(folder: Folder, epochs: int | None = None, members: DataF
                          "expected_return", "pred_price", "confidence")
 
 
-def forecast_direction_job(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_direction(Folder(spark, root))
+def forecast_direction_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return publish_strategy(Folder(spark, root), "v2", out_dir)
 
 
 # ---- v1: return ensemble -------------------------------------------------------------
@@ -121,16 +124,22 @@ def _return_features(folder: Folder) -> DataFrame:
     return folder.return_features() if folder.has_index() else folder.return_features_no_index()
 
 
-def attention_members(folder: Folder, epochs: int | None = None) -> DataFrame:
-    """Five regressors per symbol; without any index close, the market features are left out."""
+def attention_members(folder: Folder, epochs: int | None = None, feats: DataFrame | None = None,
+                          held_out: bool = False) -> DataFrame:
+    """Five regressors per symbol; without any index close, the market features are left out.
+
+    They predict from each symbol's last window or, with ``held_out``, for every ``date``
+    of the last fifth of its windows, which training leaves out.
+    """
     s = STRATEGIES["v1"]
     names = fx.RETURN_FEATURES if folder.has_index() else fx.RETURN_PRICE_FEATURES
-    feats = cut_lineage(_return_features(folder))
+    feats = feats if feats is not None else cut_lineage(_return_features(folder))
     z = ds.standardize(feats, names + ["target"])
     seqs = ds.sliding_windows(z, names, "target", s.window)
-    split = ds.chronological_split(feats, s.window).where(F.col("is_train")).select("symbol", "date")
-    train = seqs.join(split, ["symbol", "date"], "left_semi")
-    query = ds.last_window(z, names, s.window)
+    split = ds.chronological_split(feats, s.window).select("symbol", "date", "is_train")
+    seqs = seqs.join(split, ["symbol", "date"])
+    train = seqs.where("is_train")
+    query = seqs.where("NOT is_train").select("symbol", "date", "x") if held_out else ds.last_window(z, names, s.window)
     members = train_members(train, query, lstm.ATTENTION_REGRESSOR, 5, s.window, len(names), seed=1, epochs=epochs)
     return _unscale(members, _label_stats(feats, "target"))
 
@@ -149,17 +158,46 @@ def forecast_return_ensemble(folder: Folder, epochs: int | None = None,
                          "pred_price", "confidence")
 
 
-def forecast_return_ensemble_job(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_return_ensemble(Folder(spark, root))
+def forecast_return_ensemble_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return publish_strategy(Folder(spark, root), "v1", out_dir)
+
+
+def forecast_return_no_index_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return publish_strategy(Folder(spark, root, with_index=False), "v1", out_dir)
+
+
+def holdout_accuracy(folder: Folder, epochs: int | None = None) -> DataFrame:
+    """How well the return ensemble forecasts the last fifth of each symbol's history, next to always forecasting 0.
+
+    The last row's target is only carried forward from the row before, so it is no test.
+    Symbols without a training or a test window are absent.
+    """
+    feats = cut_lineage(_return_features(folder))
+    last = feats.groupBy("symbol").agg(F.max("date").alias("_last"))
+    actual = (feats.join(last, "symbol").where("date < _last")
+              .select("symbol", "date", F.col("target").alias("actual")))
+    forecasts = (attention_members(folder, epochs, feats, held_out=True).groupBy("symbol", "date")
+                 .agg(F.avg("prediction").alias("forecast"), F.count_if(F.col("prediction").isNull()).alias("_failed"))
+                 .where("_failed = 0"))
+    rows = forecasts.join(actual, ["symbol", "date"])
+    return rows.groupBy("symbol").agg(
+        F.count("*").alias("windows"), F.expr("avg(abs(forecast - actual))").alias("mae"),
+        F.expr("avg(abs(actual))").alias("zero_mae"),
+        F.expr("avg(CAST((forecast > 0) = (actual > 0) AS DOUBLE))").alias("hit_rate"),
+        F.expr("avg(CAST(actual > 0 AS DOUBLE))").alias("up_rate"))
+
+
+def holdout_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
+    return holdout_accuracy(Folder(spark, root).reduced())
 
 
 # ---- skip reasons --------------------------------------------------------------------
 
-def symbol_status(folder: Folder) -> DataFrame:
+def symbol_status(folder: Folder, versions: tuple[str, ...] = ("v1", "v2", "v3")) -> DataFrame:
     """For every strategy and symbol: 'ok', or the first reason it does not reach training."""
     bars = folder.bars()
     out = []
-    for version in ("v1", "v2", "v3"):
+    for version in versions:
         s = STRATEGIES[version]
         if version == "v2":
             window = folder.lookback_unfiltered("v2")
@@ -183,7 +221,7 @@ def symbol_status(folder: Folder) -> DataFrame:
         out.append(st.select(F.lit(version).alias("version"), "symbol", "bars",
                              F.when(F.col("reason").isNull(), "ok").otherwise("skipped").alias("status"),
                              "reason"))
-    return out[0].unionByName(out[1]).unionByName(out[2])
+    return reduce(DataFrame.unionByName, out)
 
 
 def _routed_universe(bars: DataFrame) -> DataFrame:
@@ -191,8 +229,7 @@ def _routed_universe(bars: DataFrame) -> DataFrame:
 
 
 def symbol_status_job(spark: SparkSession, root: str) -> DataFrame:
-    return symbol_status(Folder(spark, root))
-
+    return symbol_status(Folder(spark, root).reduced())
 
 
 # ---- a full strategy run -------------------------------------------------------------
@@ -204,16 +241,18 @@ FORECASTS = {"v1": forecast_return_ensemble, "v2": forecast_direction, "v3": for
 def skip_reasons(folder: Folder, version: str, members: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every symbol of the strategy's universe: 'ok', or the first reason it has no forecast.
 
-    Reasons before training come from ``symbol_status``; after it, a failed or
-    non-finite model, or a forecast left out for a missing price, is reported too.
+    Reasons before training come from ``symbol_status``. After it, ``no_price`` means that the
+    last bar has no close, and ``model_failed`` that a member ended in an error or the
+    forecast is not finite.
     """
-    before = symbol_status(folder).where(F.col("version") == version)
-    failed = members.where(F.col("error").isNotNull()).groupBy("symbol").agg(F.min("error").alias("_err"))
-    scored = forecasts.select("symbol", F.lit(True).alias("_scored"))
-    st = before.join(failed, "symbol", "left").join(scored, "symbol", "left")
+    before = symbol_status(folder, (version,))
+    failed = members.where(F.col("error").isNotNull()).select("symbol", F.lit(True).alias("_failed")).distinct()
+    priced = sc.last_close(folder.lookback_unfiltered(version))
+    scored = forecasts.where(sc.finite_scores()).select("symbol", F.lit(True).alias("_scored"))
+    st = before.join(priced, "symbol", "left").join(failed, "symbol", "left").join(scored, "symbol", "left")
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-              .when(F.col("_err").isNotNull(), F.col("_err"))
-              .when(F.col("_scored").isNull(), F.lit("no_forecast")))
+              .when(F.col("last_close").isNull(), F.lit("no_price"))
+              .when(F.col("_failed").isNotNull() | F.col("_scored").isNull(), F.lit("model_failed")))
     st = st.withColumn("reason", reason)
     return st.select("version", "symbol", "bars",
                      F.when(F.col("reason").isNull(), "ok").otherwise("skipped").alias("status"), "reason")
@@ -226,7 +265,7 @@ def run_strategy(folder: Folder, version: str, out_dir: str, epochs: int | None
     later stages never recompute it. Forecasts and skip reasons replace only those of this
     version and ``as_of``; the payload of the version is rewritten.
     """
-    spark, out = folder.spark, out_dir.rstrip("/")
+    folder, spark, out = folder.reduced(), folder.spark, out_dir.rstrip("/")
     members_path = f"{out}/members/version={version}/as_of={folder.as_of}"
     trained = MEMBERS[version](folder, epochs)
     trained.write.mode("overwrite").parquet(members_path)
@@ -238,3 +277,20 @@ def run_strategy(folder: Folder, version: str, out_dir: str, epochs: int | None
     publish.write_status(skip_reasons(folder, version, members, written), f"{out}/status", version, folder.as_of)
     publish.write_payload(written, f"{out}/payloads", version)
     return written
+
+
+def publish_strategy(folder: Folder, version: str, out_dir: str | None = None) -> DataFrame:
+    """Carry out a strategy run under ``out_dir``, or a new folder, and return its stored forecasts."""
+    written = run_strategy(folder, version, out_dir or fresh_folder(folder.spark, f"run-{version}"))
+    return written.select("version", "symbol", *["direction"] * (version == "v2"), "last_close", "expected_return",
+                          "pred_price", "confidence")
+
+
+def strategy_skip_reasons_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                              epochs: int | None = None) -> DataFrame:
+    """Carry out all strategies and return the symbols that each leaves without a forecast, with the first reason."""
+    folder, out = Folder(spark, root).reduced(), out_dir or fresh_folder(spark, "strategies")
+    for version in MEMBERS:
+        run_strategy(folder, version, out, epochs)
+    status = publish.read_status(spark, f"{out}/status").where(F.col("as_of") == F.lit(str(folder.as_of)).cast("date"))
+    return status.where("reason IS NOT NULL").select("version", "symbol", "reason")
