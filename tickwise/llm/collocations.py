@@ -98,8 +98,8 @@ def common_parts(parts: DataFrame, length: int) -> np.ndarray:
         place = f"(shiftrightunsigned({place}, 3) ^ {key})"
     rows = (parts.select(F.expr(f"{place} & {PART_BITS - 1}").alias("place"))
             .groupBy(F.expr("shiftright(place, 6)").alias("row")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")))
-    table, found = np.zeros(PART_BITS // 64, np.int64), rows.toPandas()  # at most PART_BITS / 64 rows
-    table[found["row"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    table, found = np.zeros(PART_BITS // 64, np.int64), rows.toArrow()  # at most PART_BITS / 64 rows
+    table[found["row"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint64)
 
 
