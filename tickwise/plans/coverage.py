@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickwise.plans.runs import LIST_STATE_SQL, UNIVERSE_CTES_SQL, run_universe
 from tickwise.sources import feeds
-from tickwise.sources.bars import session_date, sql_local_date
+from tickwise.sources.bars import CLEAN_BARS_SQL, clean_bars, session_date, sql_local_date
 
 # Window kinds: (months back, days back) of each strategy's bar window.
 WINDOWS = {"m36": (36, None), "m24": (24, None), "m12": (12, None), "d400": (None, 400)}
@@ -114,14 +114,46 @@ def universe_bar_coverage_job(spark: SparkSession, root: str) -> DataFrame:
                                  feeds.bar_feed(spark, root))
 
 
+def run_last_prices(runs: DataFrame, lists: DataFrame, feed: DataFrame) -> DataFrame:
+    """The newest close that each run could see for each listed symbol, beside that session's final close.
+
+    What a run saw is the greatest (session, fetch) among the rows landed by its start. That
+    is a running maximum, taken over whole days first and then within the run's own day, so
+    neither a run nor a partition meets a series' whole history of fetches.
+    """
+    queries = run_queries(runs, lists)
+    rows = (session_date(feed).withColumnRenamed("symbol", "code")
+            .join(queries.select("vendor", "code").distinct(), ["vendor", "code"], "left_semi")
+            # A run does not look past its own UTC day, so a later session counts from its date on.
+            .selectExpr("vendor", "code", "greatest(landed_at, timestamp_micros(unix_date(date) * 86400000000L)) AS t",
+                        "struct(date, fetched_at, fetch_id, bar_ts, close) AS seen")
+            .withColumn("d", F.expr(sql_local_date("t", "'UTC'"))))
+    daily = rows.groupBy("vendor", "code", "d").agg(F.max("seen").alias("seen"))
+    days = daily.unionByName(queries.select("vendor", "code", "d").distinct(), allowMissingColumns=True)
+    before = (days.groupBy("vendor", "code", "d").agg(F.max("seen").alias("seen"))
+              .withColumn("earlier", F.expr("max(seen) OVER (PARTITION BY vendor, code ORDER BY d "
+                                            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")).drop("seen"))
+    asks = queries.selectExpr("vendor", "code", "d", "started_at AS t", "run_id", "symbol", "kind")
+    known = (rows.unionByName(asks, allowMissingColumns=True)
+             .withColumn("today", F.expr("max(seen) OVER (PARTITION BY vendor, code, d ORDER BY t, run_id IS NOT NULL "
+                                         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"))
+             .where("run_id IS NOT NULL").drop("seen").join(before, ["vendor", "code", "d"])
+             .withColumn("last", F.greatest("earlier", "today"))
+             .withColumn("last", F.expr(f"CASE WHEN last.date >= {_per_kind('kind', lambda k: _window_start(k, 'd'))} THEN last END")))
+    final = clean_bars(feed, values=("close",)).selectExpr("vendor", "symbol AS code", "date AS last_date", "close AS final_close")
+    seen = known.selectExpr("run_id", "symbol", "vendor", "code", "last.date AS last_date",
+                            "CASE WHEN NOT isnan(last.close) AND last.close > 0 THEN last.close END AS seen_close")
+    return seen.join(final, ["vendor", "code", "last_date"], "left").selectExpr(
+        "run_id", "symbol", "last_date", "seen_close", "final_close", "100 * (final_close / seen_close - 1) AS revision")
+
+
+def run_last_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    return run_last_prices(feeds.bot_runs(spark, root), feeds.ticker_lists(spark, root), feeds.bar_feed(spark, root))
+
+
 # ---- reference SQL (DuckDB): the direct pairing of runs with bars --------------------
 
-UNIVERSE_BAR_COVERAGE_SQL_TAIL = """,
-bars AS (
-  SELECT vendor, symbol AS code, CAST(timezone(COALESCE(tz, 'UTC'), bar_ts) AS DATE) AS date,
-         MIN(landed_at) AS landed
-  FROM bar_feed GROUP BY ALL
-),
+_QUERIES_SQL = """,
 q AS (
   SELECT u.run_id, u.symbol, r.version, r.started_at, CAST(timezone('UTC', r.started_at) AS DATE) AS d,
          CASE WHEN r.version = 'v2' AND u.is_korean THEN 'kr_local' ELSE 'global' END AS vendor,
@@ -132,6 +164,14 @@ q AS (
               ELSE CAST(timezone('UTC', r.started_at) AS DATE) - INTERVAL 12 MONTH END AS lo
   FROM universe u JOIN bot_runs r USING (run_id)
 )
+"""
+
+UNIVERSE_BAR_COVERAGE_SQL_TAIL = _QUERIES_SQL + """,
+bars AS (
+  SELECT vendor, symbol AS code, CAST(timezone(COALESCE(tz, 'UTC'), bar_ts) AS DATE) AS date,
+         MIN(landed_at) AS landed
+  FROM bar_feed GROUP BY ALL
+)
 SELECT q.run_id, q.symbol, q.version,
        CAST(COUNT(b.date) AS BIGINT) AS bars,
        COUNT(b.date) >= CASE q.version WHEN 'v1' THEN 50 WHEN 'v2' THEN 100 ELSE 60 END AS enough
@@ -142,3 +182,17 @@ GROUP BY q.run_id, q.symbol, q.version
 
 
 UNIVERSE_BAR_COVERAGE_SQL = LIST_STATE_SQL + UNIVERSE_CTES_SQL + UNIVERSE_BAR_COVERAGE_SQL_TAIL
+
+RUN_LAST_PRICES_SQL = LIST_STATE_SQL + UNIVERSE_CTES_SQL + _QUERIES_SQL + f""",
+clean AS ({CLEAN_BARS_SQL}),
+feed AS (SELECT *, CAST(timezone(COALESCE(tz, 'UTC'), bar_ts) AS DATE) AS date FROM bar_feed),
+seen AS (
+  SELECT q.run_id, q.symbol, q.vendor, q.code, f.date AS last_date,
+         CASE WHEN isnan(f.close) OR f.close <= 0 THEN NULL ELSE f.close END AS seen_close
+  FROM q LEFT JOIN feed f ON f.vendor = q.vendor AND f.symbol = q.code AND f.date BETWEEN q.lo AND q.d AND f.landed_at <= q.started_at
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY q.run_id, q.symbol
+                             ORDER BY f.date DESC NULLS LAST, f.fetched_at DESC, f.fetch_id DESC, f.bar_ts DESC) = 1
+)
+SELECT s.run_id, s.symbol, s.last_date, s.seen_close, c.close AS final_close, 100 * (c.close / s.seen_close - 1) AS revision
+FROM seen s LEFT JOIN clean c ON c.vendor = s.vendor AND c.symbol = s.code AND c.date = s.last_date
+"""

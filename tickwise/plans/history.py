@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import all_digits
+from tickwise.plans.runs import LIST_STATE_SQL, UNIVERSE_CTES_SQL, run_day_gate, run_universe
 from tickwise.session import fresh_folder
 from tickwise.sources import bars as src
 from tickwise.sources import feeds
@@ -113,6 +114,32 @@ def confidence_calibration(outcomes: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("expected_return") - F.col("actual_return"))).alias("mean_abs_error"))
 
 
+def run_delivery_report(runs: DataFrame, lists: DataFrame, uploads: DataFrame) -> DataFrame:
+    """For every run, what became of its upload, how long it took and how many listed symbols it covered."""
+    entries, aside = upload_entries(uploads, runs)
+    failed = aside.where("symbol IS NULL").groupBy("run_id").agg(F.min("reason").alias("_failed"))
+    listed = run_universe(runs, lists).select("run_id", "symbol")
+    sizes = listed.groupBy("run_id").agg(F.count("*").alias("_listed"))
+    covered = (listed.join(entries.select("run_id", "symbol").distinct(), ["run_id", "symbol"], "left_semi")
+               .groupBy("run_id").agg(F.count("*").alias("_published")))
+    sent = uploads.dropDuplicates(["run_id"]).select("run_id", "sent_at", "http_status")
+    gated = run_day_gate(runs).select("run_id", F.lit(True).alias("_weekday"))
+    rows = runs
+    for part in (sent, failed, sizes, covered, gated):
+        rows = rows.join(part, "run_id", "left")
+    status = (F.when(F.col("sent_at").isNull(), F.when(F.col("_weekday"), "not_sent").otherwise("weekend"))
+              .when(F.col("http_status").isNull(), "unanswered")
+              .otherwise(F.coalesce("_failed", F.lit("accepted"))))
+    seconds = "CAST(floor((unix_micros(sent_at) - unix_micros(started_at)) / 1000000) AS BIGINT) AS seconds_to_send"
+    return rows.select("run_id", "version", status.alias("status"), F.expr(seconds),
+                       F.coalesce("_listed", F.lit(0)).cast("long").alias("listed"),
+                       F.coalesce("_published", F.lit(0)).cast("long").alias("published"))
+
+
+def run_delivery_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return run_delivery_report(feeds.bot_runs(spark, root), feeds.ticker_lists(spark, root), feeds.uploads(spark, root))
+
+
 def _entries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return upload_entries(feeds.uploads(spark, root), feeds.bot_runs(spark, root))
 
@@ -156,8 +183,9 @@ typed AS (
          TRY_CAST(regexp_replace(e, '[$,%점]', '', 'g') AS DOUBLE) AS expected_return,
          TRY_CAST(regexp_replace(c, '[$,%점]', '', 'g') AS DOUBLE) AS confidence FROM raw
 ),
+valid AS (SELECT * FROM typed WHERE isfinite(pred_price) AND isfinite(expected_return) AND isfinite(confidence)),
 picked AS (
-  SELECT * FROM typed WHERE isfinite(pred_price) AND isfinite(expected_return) AND isfinite(confidence)
+  SELECT * FROM valid
   QUALIFY ROW_NUMBER() OVER (PARTITION BY version, as_of, symbol ORDER BY sent_at DESC, run_id DESC) = 1
 )
 """
@@ -202,3 +230,14 @@ SELECT version, CAST(floor(confidence / 10) * 10 AS INT) AS band, COUNT(*) AS fo
        AVG(confidence) AS mean_confidence, AVG(abs(expected_return - actual_return)) AS mean_abs_error
 FROM outcomes WHERE hit IS NOT NULL GROUP BY ALL
 """
+
+RUN_DELIVERY_REPORT_SQL = LIST_STATE_SQL + UNIVERSE_CTES_SQL + ",\n" + _HISTORY.strip().removeprefix("WITH ") + """
+SELECT r.run_id, r.version,
+       CASE WHEN u.run_id IS NULL THEN CASE WHEN isodow(timezone('UTC', r.started_at) + INTERVAL 9 HOUR) > 5 THEN 'weekend' ELSE 'not_sent' END
+            WHEN u.http_status IS NULL THEN 'unanswered' WHEN u.http_status <> 200 THEN 'refused'
+            WHEN ok.run_id IS NULL THEN 'unreadable' ELSE 'accepted' END AS status,
+       CAST(floor((epoch_us(u.sent_at) - epoch_us(r.started_at)) / 1000000) AS BIGINT) AS seconds_to_send,
+       (SELECT COUNT(*) FROM universe l WHERE l.run_id = r.run_id) AS listed,
+       (SELECT COUNT(DISTINCT l.symbol) FROM universe l JOIN valid v USING (run_id, symbol) WHERE l.run_id = r.run_id) AS published
+FROM bot_runs r LEFT JOIN up u USING (run_id) LEFT JOIN ok USING (run_id)
+"""
