@@ -110,7 +110,8 @@ def confidence_calibration(outcomes: DataFrame) -> DataFrame:
     known = outcomes.where("hit IS NOT NULL").withColumn("band", (F.floor(F.col("confidence") / 10) * 10).cast("int"))
     return known.groupBy("version", "band").agg(
         F.count("*").alias("forecasts"), F.avg(F.col("hit").cast("double")).alias("hit_rate"),
-        F.avg("confidence").alias("mean_confidence"),
+        # Published confidences are decimals; summed as such, the mean does not depend on the order of rows.
+        F.expr("CAST(sum(CAST(confidence AS DECIMAL(18, 6))) AS DOUBLE) / count(1)").alias("mean_confidence"),
         F.avg(F.abs(F.col("expected_return") - F.col("actual_return"))).alias("mean_abs_error"))
 
 
@@ -227,7 +228,7 @@ FORECAST_OUTCOMES_SQL = _OUTCOMES + "SELECT * FROM outcomes"
 
 CONFIDENCE_CALIBRATION_SQL = _OUTCOMES + """
 SELECT version, CAST(floor(confidence / 10) * 10 AS INT) AS band, COUNT(*) AS forecasts, AVG(CAST(hit AS INT)) AS hit_rate,
-       AVG(confidence) AS mean_confidence, AVG(abs(expected_return - actual_return)) AS mean_abs_error
+       CAST(SUM(CAST(confidence AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(*) AS mean_confidence, AVG(abs(expected_return - actual_return)) AS mean_abs_error
 FROM outcomes WHERE hit IS NOT NULL GROUP BY ALL
 """
 
