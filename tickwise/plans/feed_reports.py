@@ -86,16 +86,20 @@ def write_quarantine(feed: DataFrame, quarantine_path: str, bars_path: str, batc
     add_bars(latest_fetch(valid, keep_fetch_id=True), bars_path, batch)
 
 
-def provisional_bars(bars: DataFrame) -> DataFrame:
-    """Current bars whose latest fetch came before their session closed."""
+def session_close() -> F.Column:
+    """The instant a bar's session closes, from its ``vendor``, ``date`` and zone ``_tz``; null in an unknown zone."""
     zone = (F.when(F.col("vendor") == "kr_local", F.lit("Asia/Seoul"))
             .otherwise(F.col("_tz")))
     hour = F.when(zone == "Asia/Seoul", 15).when(zone == "America/New_York", 16)
     minute = F.when(zone == "Asia/Seoul", 30).when(zone == "America/New_York", 0)
     wall_clock = F.timestamp_micros(
         F.unix_date("date").cast("long") * 86_400_000_000 + (hour * 3600 + minute * 60).cast("long") * 1_000_000)
-    close_at = F.to_utc_timestamp(wall_clock, zone)
-    out = bars.withColumn("_close", close_at).where(F.col("fetched_at") < F.col("_close"))
+    return F.to_utc_timestamp(wall_clock, zone)
+
+
+def provisional_bars(bars: DataFrame) -> DataFrame:
+    """Current bars whose latest fetch came before their session closed."""
+    out = bars.withColumn("_close", session_close()).where(F.col("fetched_at") < F.col("_close"))
     early = F.floor((F.unix_micros("_close") - F.unix_micros("fetched_at")) / 60_000_000)
     return out.select("vendor", "symbol", "date", "fetched_at", early.cast("long").alias("minutes_early"))
 
