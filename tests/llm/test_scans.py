@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tickwise.llm import licenses, personal_data, winnowing
+from tickwise.llm import licenses, personal_data, span_sql, winnowing
 
 SCHEMA = "doc_id long, text string, n_chars long, base string"
 
@@ -61,8 +61,44 @@ def test_named_secrets_are_taken_whole(spark):
 
 
 def test_labelers_gain_trust_from_agreement():
-    votes = personal_data.accepted_votes({0b111: 300, 0b000: 500, 0b001: 60, 0b110: 20})
-    assert 0b111 in votes and 0 not in votes and personal_data.accepted_votes({}) == []
+    sure = personal_data.beliefs({0b111: 300, 0b000: 500, 0b001: 60, 0b110: 20})
+    assert sure[0b111] > 0.9 and sure[0b110] > 0.5 and sure[0] < 0.1 and personal_data.beliefs({}) == {}
+
+
+def test_the_classifier_learns_traits_from_votes():
+    # Spans with the first trait mostly got all votes; one of them got none and is accepted all the same.
+    weights = personal_data.trait_weights({(0b111, 0b001): 90, (0b000, 0b001): 1, (0b000, 0b010): 200, (0b001, 0b010): 9})
+    assert weights[0] + weights[1] > 0 > weights[0] + weights[2]
+    assert personal_data.trait_weights({})[0] < 0
+
+
+def test_many_spans_in_one_text(spark):
+    # Made-up addresses between made-up numbers, far more than one block of spans.
+    text = "a@b.cd 1234567890123 \U0001f600 10.0.0.1, " * 30_000
+    df = frame(spark, [text])
+    (row,) = personal_data.personal_spans(df).collect()
+    assert [(s["start"], s["end"]) for s in row["base"] if s["kind"] == "email"] == [(m.start(), m.end()) for m in re.finditer("a@b.cd", text)]
+    assert personal_data.redacted(df).first()["text"] == "<email> 1234567890123 \U0001f600 <ip>, " * 30_000
+
+
+def test_overlapping_spans_are_replaced_once_and_candidates_keep_clear(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(200):
+        text = "".join(rng.choice("ab\u00e9\U0001f600\n") for _ in range(rng.choice([0, 5, 1024, 2048, 3000])))
+        spans = [sorted(rng.sample(range(len(text) + 1), 2)) for _ in range(rng.randint(0, 90) if text else 0)]
+        rows.append((text, [("k", a, b) for a, b in spans[::2]], [("k", a, b) for a, b in spans[1::2]]))
+    fields = "array<struct<kind:string,start:int,end:int>>"
+    df = spark.createDataFrame(rows, f"text string, spans {fields}, known {fields}")
+    got = df.selectExpr("*", f"{span_sql.replaced('text', 'spans')} AS new", f"{span_sql.apart('spans', 'known')} AS clear").collect()
+    for row in got:
+        parts, at = [], 0
+        for _, start, end in sorted(row["spans"], key=lambda s: s[1:]):
+            parts += [row["text"][at:start], "<k>"] if start >= at else []
+            at = max(at, end)
+        assert row["new"] == "".join(parts) + row["text"][at:]
+        clear = [s for s in row["spans"] if not any(k["start"] < s["end"] and s["start"] < k["end"] for k in row["known"])]
+        assert sorted(row["clear"]) == sorted(clear)
 
 
 def test_fingerprints_keep_each_windows_rightmost_smallest_hash(spark):

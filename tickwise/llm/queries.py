@@ -93,7 +93,7 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
     joined = "array_join(transform({0}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(F.expr(joined.format("base")), 256).alias("base_sha256"),
-                        F.expr(joined.format("spans")).alias("spans"))
+                        F.expr(joined.format("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def fingerprint_job(spark: SparkSession, root: str) -> DataFrame:
