@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
-from tickwise.operators.windows import Series
+from tickwise.operators.windows import Series, dealt_by
 from tickwise.sources.bars import CLEAN_BARS_SQL, clean_series
+from tickwise.sources.feeds import bar_feed
 
 SERIES_KEY = ["vendor", "symbol"]
 
@@ -20,7 +21,7 @@ SERIES = Series(SERIES_KEY)
 
 
 def _bars(spark: SparkSession, root: str, *values: str) -> DataFrame:
-    return clean_series(spark, root, *values)
+    return dealt_by(clean_series(spark, root, *values), bar_feed(spark, root).count(), *SERIES_KEY)
 
 
 def _out(df: DataFrame, *cols: str) -> DataFrame:
