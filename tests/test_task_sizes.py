@@ -26,6 +26,6 @@ def root(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [series.macd_job])
+@pytest.mark.parametrize("job", [series.macd_job, series.rsi_adjusted_job])
 def test_series_are_dealt_over_tasks_by_rows(spark, root, job):
     assert job(spark, root).rdd.getNumPartitions() == 12
