@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tickwise.operators import windows
-from tickwise.plans import series
+from tickwise.plans import refetch, series
 from tickwise.sources import schemas
 
 UTC = dt.timezone.utc
@@ -26,6 +26,6 @@ def root(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [series.macd_job, series.rsi_adjusted_job])
+@pytest.mark.parametrize("job", [series.macd_job, series.rsi_adjusted_job, refetch.refetch_ranges_job])
 def test_series_are_dealt_over_tasks_by_rows(spark, root, job):
     assert job(spark, root).rdd.getNumPartitions() == 12

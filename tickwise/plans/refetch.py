@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.windows import dealt_by
 from tickwise.plans.feed_reports import PROVISIONAL_BARS_SQL, session_close
 from tickwise.sources import feeds
 from tickwise.sources.bars import CLEAN_BARS_SQL, latest_fetch
@@ -12,13 +13,14 @@ from tickwise.sources.bars import CLEAN_BARS_SQL, latest_fetch
 MARKET = "if(coalesce(symbol rlike '^[0-9]+$|[.](KS|KQ)$', false), 'KR', 'US')"
 
 
-def refetch_ranges(bars: DataFrame) -> DataFrame:
+def refetch_ranges(bars: DataFrame, table_rows: int | None = None) -> DataFrame:
     """Each series' longest stretches of faulty sessions, from its first bar to its last.
 
     ``bars`` are current bars with ``close``, ``fetched_at`` and their zone ``_tz``. A market's
     sessions are the weekdays on which any of its series has a bar. They are numbered, so a
     stretch is what lies between the numbers of two sound bars that follow each other, and no
     series is filled up with the sessions it lacks. Bars on weekends only bound a series.
+    ``table_rows``, the size of the table behind ``bars``, sets the number of tasks.
     """
     bars = bars.select("vendor", "symbol", "date", F.expr(MARKET).alias("market"),
                        F.coalesce(F.col("fetched_at") < session_close(), F.lit(False)).alias("provisional"),
@@ -30,6 +32,8 @@ def refetch_ranges(bars: DataFrame) -> DataFrame:
     sessions = dates.where("session").select("market", "number", "date")
 
     sound = "session AND NOT provisional AND NOT no_close"
+    if table_rows is not None:
+        bars = dealt_by(bars, table_rows, "vendor", "symbol")
     parts = (bars.join(F.broadcast(dates), ["market", "date"])
              .withColumn("part", F.expr(f"count_if({sound}) OVER (PARTITION BY vendor, symbol ORDER BY date)"))
              .groupBy("vendor", "symbol", "market", "part").agg(
@@ -47,8 +51,9 @@ def refetch_ranges(bars: DataFrame) -> DataFrame:
 
 
 def refetch_ranges_job(spark: SparkSession, root: str) -> DataFrame:
-    bars = latest_fetch(feeds.bar_feed(spark, root), carry=("tz",), values=("close",))
-    return refetch_ranges(bars.withColumnRenamed("tz", "_tz"))
+    feed = feeds.bar_feed(spark, root)
+    bars = latest_fetch(feed, carry=("tz",), values=("close",))
+    return refetch_ranges(bars.withColumnRenamed("tz", "_tz"), feed.count())
 
 
 # Pairs every series with its market's sessions and names each one's fault.
