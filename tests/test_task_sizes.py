@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 
 from tickwise.operators import windows
-from tickwise.plans import refetch, series
-from tickwise.sources import schemas
+from tickwise.plans import refetch, runs, series
+from tickwise.sources import feeds, schemas
 
 UTC = dt.timezone.utc
 
@@ -29,3 +29,10 @@ def root(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("job", [series.macd_job, series.rsi_adjusted_job, refetch.refetch_ranges_job])
 def test_series_are_dealt_over_tasks_by_rows(spark, root, job):
     assert job(spark, root).rdd.getNumPartitions() == 12
+
+
+def test_lists_are_taken_apart_in_tasks_by_rows(spark, root):
+    lists = feeds.ticker_lists(spark, root)
+    universe = runs.run_universe(feeds.bot_runs(spark, root), lists, lists.count())
+    assert universe.count() == 200
+    assert universe.rdd.getNumPartitions() == 100 * runs.LIST_TICKERS // 100

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.windows import dealt_by
 from tickwise.plans.runs import LIST_STATE_SQL, UNIVERSE_CTES_SQL, run_universe
 from tickwise.sources import feeds
 from tickwise.sources.bars import CLEAN_BARS_SQL, clean_bars, session_date, sql_local_date
@@ -57,9 +58,12 @@ def landed_bars(feed: DataFrame) -> DataFrame:
     return bars.withColumn("landed_day", F.expr(sql_local_date("landed", "'UTC'")))
 
 
-def run_queries(runs: DataFrame, lists: DataFrame) -> DataFrame:
-    """One row per run and listed symbol, with the bar series and window it reads."""
-    universe = run_universe(runs, lists).join(runs.select("run_id", "version", "started_at"), "run_id")
+def run_queries(runs: DataFrame, lists: DataFrame, list_rows: int | None = None) -> DataFrame:
+    """One row per run and listed symbol, with the bar series and window it reads.
+
+    ``list_rows``, the number of lists, sets the number of tasks that take them apart.
+    """
+    universe = run_universe(runs, lists, list_rows).join(runs.select("run_id", "version", "started_at"), "run_id")
     korean_local = "version = 'v2' AND is_korean"
     return universe.selectExpr(
         "run_id", "symbol", "version", "started_at",
@@ -121,7 +125,7 @@ def run_last_prices(runs: DataFrame, lists: DataFrame, feed: DataFrame) -> DataF
     is a running maximum, taken over whole days first and then within the run's own day, so
     neither a run nor a partition meets a series' whole history of fetches.
     """
-    queries = run_queries(runs, lists)
+    queries = run_queries(runs, lists, lists.count())
     rows = (session_date(feed).withColumnRenamed("symbol", "code")
             .join(queries.select("vendor", "code").distinct(), ["vendor", "code"], "left_semi")
             # A run does not look past its own UTC day, so a later session counts from its date on.
@@ -134,7 +138,7 @@ def run_last_prices(runs: DataFrame, lists: DataFrame, feed: DataFrame) -> DataF
               .withColumn("earlier", F.expr("max(seen) OVER (PARTITION BY vendor, code ORDER BY d "
                                             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")).drop("seen"))
     asks = queries.selectExpr("vendor", "code", "d", "started_at AS t", "run_id", "symbol", "kind")
-    known = (rows.unionByName(asks, allowMissingColumns=True)
+    known = (dealt_by(rows.unionByName(asks, allowMissingColumns=True), feed.count(), "vendor", "code", "d")
              .withColumn("today", F.expr("max(seen) OVER (PARTITION BY vendor, code, d ORDER BY t, run_id IS NOT NULL "
                                          "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"))
              .where("run_id IS NOT NULL").drop("seen").join(before, ["vendor", "code", "d"])
