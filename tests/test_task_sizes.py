@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tickwise.operators import windows
-from tickwise.plans import refetch, runs, series
+from tickwise.plans import datasets, refetch, runs, series
 from tickwise.sources import feeds, schemas
 
 UTC = dt.timezone.utc
@@ -31,6 +31,12 @@ def test_series_are_dealt_over_tasks_by_rows(spark, root, job):
     assert job(spark, root).rdd.getNumPartitions() == 12
 
 
+def test_strategy_windows_are_dealt_over_tasks_by_rows(spark, root):
+    folder = datasets.Folder(spark, root)
+    for version in ("v1", "v2", "v3"):
+        assert folder.lookback(version).rdd.getNumPartitions() == 12
+
+
 def test_lists_are_taken_apart_in_tasks_by_rows(spark, root):
     lists = feeds.ticker_lists(spark, root)
     universe = runs.run_universe(feeds.bot_runs(spark, root), lists, lists.count())
