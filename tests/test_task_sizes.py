@@ -7,6 +7,7 @@ import pytest
 from tickwise.operators import windows
 from tickwise.plans import datasets, refetch, runs, series
 from tickwise.sources import feeds, schemas
+from tickwise.streaming.bar_merge import current_bars, merge_into_bars
 
 UTC = dt.timezone.utc
 
@@ -42,3 +43,11 @@ def test_lists_are_taken_apart_in_tasks_by_rows(spark, root):
     universe = runs.run_universe(feeds.bot_runs(spark, root), lists, lists.count())
     assert universe.count() == 200
     assert universe.rdd.getNumPartitions() == 100 * runs.LIST_TICKERS // 100
+
+
+def test_merged_bars_are_dealt_over_tasks_by_rows(spark, root, tmp_path):
+    table = str(tmp_path / "bars")
+    merge_into_bars(feeds.bar_feed(spark, root), table, "first")
+    assert len(list((tmp_path / "bars" / "batch=first").glob("*.parquet"))) == 12
+    bars = current_bars(spark, table)
+    assert bars.count() == 1200 and bars.rdd.getNumPartitions() == 12

@@ -18,8 +18,8 @@ from tickwise.sources.bars import BAR_COLUMNS, add_bars, latest_fetch, read_bars
 
 
 def merge_into_bars(rows: DataFrame, bars_path: str, batch: str) -> None:
-    """Merge raw feed rows into the stored bars table at ``bars_path``."""
-    add_bars(latest_fetch(rows, keep_fetch_id=True), bars_path, batch)
+    """Merge raw feed rows into the stored bars table at ``bars_path``, over tasks that do not grow with the batch."""
+    add_bars(latest_fetch(rows, keep_fetch_id=True, table_rows=rows.count()), bars_path, batch)
 
 
 def start_bar_merge(spark: SparkSession, feed_dir: str, bars_path: str, checkpoint_path: str,
